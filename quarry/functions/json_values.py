@@ -45,32 +45,22 @@ def whole_number(v: Column) -> Column:
     """
     kind = F.schema_of_variant(v)
     exact = F.try_variant_get(v, "$", "decimal(38,0)")
-    precise = F.try_variant_get(v, "$", "decimal(38,18)")
+    as_double = F.try_variant_get(v, "$", "double")
     is_int = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-    is_fraction = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
-    numeric = F.when(
-        is_int, F.try_variant_get(v, "$", "bigint")
-    ).when(
-        is_fraction & (precise == exact), F.try_cast(exact, "bigint")
-    )
-    # Large doubles do not fit decimal(38,18); they are whole if the 0-scale read agrees.
-    numeric = F.coalesce(
-        numeric,
-        F.when(
-            kind.isin("DOUBLE", "FLOAT") & precise.isNull(),
-            F.when(
-                F.try_variant_get(v, "$", "double") == exact.cast("double"),
-                F.try_cast(exact, "bigint"),
-            ),
-        ),
+    # Variant decimals are stored without trailing zeros (5.0 becomes DECIMAL(1,0)),
+    # so a decimal is whole exactly when its scale is 0.
+    whole_decimal = kind.startswith("DECIMAL") & kind.endswith(",0)")
+    whole_double = kind.isin("DOUBLE", "FLOAT") & (as_double == F.floor(as_double))
+    numeric = (
+        F.when(is_int, F.try_variant_get(v, "$", "bigint"))
+        .when(whole_decimal | whole_double, exact.try_cast("bigint"))
     )
     boolean = F.when(kind == F.lit("BOOLEAN"), F.variant_get(v, "$", "boolean").cast("bigint"))
     text = F.regexp_replace(F.variant_get(v, "$", "string"), _TRIM, "")
     from_text = F.when(
         (kind == F.lit("STRING")) & text.rlike(_INTEGER_TEXT),
-        F.try_cast(
-            F.try_cast(F.regexp_replace(F.replace(text, F.lit("_"), F.lit("")), r"\.0*$", ""), "decimal(38,0)"),
-            "bigint",
-        ),
+        F.regexp_replace(F.replace(text, F.lit("_"), F.lit("")), r"\.0*$", "")
+        .try_cast("decimal(38,0)")
+        .try_cast("bigint"),
     )
     return F.coalesce(numeric, boolean, from_text)
