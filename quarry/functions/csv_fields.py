@@ -36,11 +36,19 @@ def field_count(line: Column) -> Column:
     return F.size(F.split(unquoted, ",", -1))
 
 
-def parse_fields(line: Column, width: int) -> Column:
-    """ARRAY<STRING> of the first ``width`` fields, unquoted, parsed by Spark's CSV reader."""
+def parse_record(line: Column, width: int) -> Column:
+    """STRUCT<_c0..> of the first ``width`` fields, unquoted, parsed by Spark's CSV reader."""
     schema = ", ".join(f"_c{i} STRING" for i in range(width))
-    rec = F.from_csv(line, schema, CSV_OPTIONS)
-    return F.array(*[rec[f"_c{i}"] for i in range(width)])
+    return F.from_csv(line, schema, CSV_OPTIONS)
+
+
+def record_fields(record: Column, width: int) -> Column:
+    """ARRAY<STRING> of a parsed record's fields, for picking a field by position.
+
+    Apply it to a column that already holds the parsed record, so the parser runs
+    once per line rather than once per field.
+    """
+    return F.array(*[record[f"_c{i}"] for i in range(width)])
 
 
 def missing_to_null(value: Column) -> Column:

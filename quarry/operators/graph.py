@@ -231,7 +231,7 @@ def latest_per_pair(distances: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
-# --- the original last-in-first-out search -------------------------------------------
+# --- last-in-first-out search ---------------------------------------------------------
 
 
 def stack_search_distances(adjacency: DataFrame, vertices: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
@@ -253,16 +253,18 @@ def stack_search_distances(adjacency: DataFrame, vertices: DataFrame, block: int
     adj = adjacency.join(groups, KEY).select(
         KEY, "src", "neighbors", F.explode(F.sequence(F.lit(0), F.col("_g") - 1)).alias("_part")
     )
+    # Both sides derive from the same vertices, so the source side gets its own key
+    # names; cogroup matches the groups by position of the grouping columns.
     srcs = vertices.join(groups, KEY).select(
-        KEY,
+        F.col(KEY).alias("_src_key"),
         F.col("vertex").alias("source"),
-        F.pmod(F.xxhash64("vertex"), F.col("_g")).cast("int").alias("_part"),
+        F.pmod(F.xxhash64("vertex"), F.col("_g")).cast("int").alias("_src_part"),
     )
 
     def search(adj_pdf: pd.DataFrame, src_pdf: pd.DataFrame) -> pd.DataFrame:
         if src_pdf.empty:
             return pd.DataFrame({KEY: [], "source": [], "destination": [], "distance": []})
-        rid = src_pdf[KEY].iloc[0]
+        rid = src_pdf["_src_key"].iloc[0]
         out = {n: list(ns) for n, ns in zip(adj_pdf["src"], adj_pdf["neighbors"])}
         names = set(out)
         for ns in out.values():
@@ -288,6 +290,61 @@ def stack_search_distances(adjacency: DataFrame, vertices: DataFrame, block: int
 
     return (
         adj.groupBy(KEY, "_part")
-        .cogroup(srcs.groupBy(KEY, "_part"))
+        .cogroup(srcs.groupBy("_src_key", "_src_part"))
         .applyInPandas(search, f"{KEY} bigint, source string, destination string, distance bigint")
     )
+
+
+# --- reach estimates without listing pairs -------------------------------------------
+
+
+def reach_estimates(spark: SparkSession, edges: DataFrame, vertices: DataFrame, lg_k: int = 12) -> DataFrame:
+    """(request_id, vertex, reach): estimated number of vertices reachable from each vertex.
+
+    Every vertex starts with a HyperLogLog sketch of itself. Each round a vertex takes
+    the union of its sketch and its out-neighbours' sketches, so after r rounds it
+    summarizes everything within r hops. Rounds stop once no estimate changes. State is
+    one sketch per vertex, never a row per pair; small sets are counted exactly.
+    """
+    checkpoint_dir(spark)
+    arcs = _arcs(edges).select(KEY, F.col("src").alias("vertex"), F.col("dst").alias("_to")).checkpoint()
+    sk = (
+        vertices.groupBy(KEY, "vertex")
+        .agg(F.hll_sketch_agg("vertex", lg_k).alias("sk"))
+        .withColumn("est", F.hll_sketch_estimate("sk"))
+        .checkpoint()
+    )
+    for _ in range(MAX_LEVELS):
+        incoming = arcs.join(
+            sk.select(KEY, F.col("vertex").alias("_to"), "sk"), [KEY, "_to"]
+        ).select(KEY, "vertex", "sk")
+        merged = (
+            sk.select(KEY, "vertex", "sk")
+            .unionByName(incoming)
+            .groupBy(KEY, "vertex")
+            .agg(F.hll_union_agg("sk", True).alias("sk"))
+            .withColumn("est", F.hll_sketch_estimate("sk"))
+            .checkpoint()
+        )
+        changed = (
+            merged.alias("n")
+            .join(sk.alias("o"), [KEY, "vertex"])
+            .where(F.col("n.est") != F.col("o.est"))
+            .limit(1)
+            .count()
+        )
+        sk = merged
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError(f"reach estimates did not settle within {MAX_LEVELS} rounds")
+    return sk.select(KEY, "vertex", F.col("est").cast("double").alias("reach"))
+
+
+def approx_reachable_pairs(spark: SparkSession, edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """(request_id, vertices, reachable_pairs): exact vertex count, estimated connected pairs."""
+    reach = reach_estimates(spark, edges, vertices)
+    return reach.groupBy(KEY).agg(
+        F.count(F.lit(1)).cast("bigint").alias("vertices"),
+        F.sum(F.col("reach") - 1).cast("double").alias("reachable_pairs"),
+    )

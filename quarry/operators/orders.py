@@ -16,7 +16,8 @@ from quarry.functions.csv_fields import (
     CSV_OPTIONS,
     field_count,
     missing_to_null,
-    parse_fields,
+    parse_record,
+    record_fields,
     to_double,
     to_long,
 )
@@ -50,10 +51,14 @@ CSV_WRITE_OPTIONS = {
 def _with_header(lines: DataFrame, file_col: str) -> DataFrame:
     """Data lines (after line 1) beside their file's header names and field count."""
     width = len(ORDER_COLUMNS)
-    headers = lines.where(F.col("line_no") == 1).select(
-        file_col,
-        parse_fields(F.col("line"), width).alias("_names"),
-        field_count(F.col("line")).alias("_width"),
+    headers = (
+        lines.where(F.col("line_no") == 1)
+        .select(file_col, "line", parse_record(F.col("line"), width).alias("_rec"))
+        .select(
+            file_col,
+            record_fields(F.col("_rec"), width).alias("_names"),
+            field_count(F.col("line")).alias("_width"),
+        )
     )
     return lines.where(F.col("line_no") > 1).join(headers, file_col)
 
@@ -64,6 +69,12 @@ def _reason(line: Column) -> Column:
     )
 
 
+def _pick(name: str) -> Column:
+    """The field under header ``name``, or null when the header lacks it."""
+    pos = F.array_position(F.col("_names"), name).cast("int")
+    return F.when(pos > 0, F.element_at(F.col("_f"), pos))
+
+
 def bad_lines(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
     """(file, line_no, line, reason) for every data line that cannot become an order."""
     classified = _with_header(lines, file_col).withColumn("reason", _reason(F.col("line")))
@@ -81,19 +92,24 @@ def typed_orders(lines: DataFrame, file_col: str = "file_name", keep=()) -> Data
     """
     width = len(ORDER_COLUMNS)
     good = _with_header(lines, file_col).where(_reason(F.col("line")).isNull())
-    fields = good.withColumn("_f", parse_fields(F.col("line"), width))
+    parsed = good.withColumn("_rec", parse_record(F.col("line"), width))
+    fields = parsed.withColumn("_f", record_fields(F.col("_rec"), width))
+    # Pick, clean and type in separate projections so each step's result is computed
+    # once and reused, instead of being inlined into every later expression.
+    picked = fields.select(file_col, "line_no", *keep, *[_pick(n).alias(n) for n in ORDER_COLUMNS])
+    cleaned = picked.select(
+        file_col, "line_no", *keep, *[missing_to_null(F.col(n)).alias(n) for n in ORDER_COLUMNS]
+    )
     cols = []
     for name in ORDER_COLUMNS:
-        pos = F.array_position(F.col("_names"), name).cast("int")
-        raw = missing_to_null(F.when(pos > 0, F.element_at(F.col("_f"), pos)))
         if name in _LONG:
-            value = to_long(raw)
+            value = to_long(F.col(name))
         elif name in _DOUBLE:
-            value = to_double(raw)
+            value = to_double(F.col(name))
         else:
-            value = raw
+            value = F.col(name)
         cols.append(value.alias(name))
-    return fields.select(file_col, "line_no", *keep, *cols)
+    return cleaned.select(file_col, "line_no", *keep, *cols)
 
 
 def electronics_paypal_over_300(orders: DataFrame, min_price: float = 300.0) -> DataFrame:

@@ -57,11 +57,15 @@ def filter_order_exports(spark: SparkSession, in_path: str, out_path: str) -> Da
     """Read every export CSV file under ``in_path``, keep Electronics/PayPal/above-300
     orders and write them as CSV with a header to ``out_path``, replacing earlier output.
 
-    Returns the written result read back. Files are read as numbered lines, so each
-    file's own header order applies and bad lines are set aside, as in the typed load.
+    Files are read as numbered lines, so each file's own header order applies and bad
+    lines are set aside, as in the typed load. The typed rows are first stored as a
+    Parquet table under the checkpoint folder; the filter then runs on that table,
+    where its predicates are pushed into the scan. Returns the written result read back.
     """
     lines = read_numbered_lines(spark, in_path, first_line=1, recursive=True)
-    typed = O.typed_orders(lines, "file_path")
+    typed_path = work_path(spark, "order-exports-typed")
+    O.typed_orders(lines, "file_path").write.mode("errorifexists").parquet(typed_path)
+    typed = spark.read.parquet(typed_path)
     kept = O.electronics_paypal_over_300(typed).select(*O.ORDER_COLUMNS)
     O.write_orders_csv(kept, out_path)
     return O.read_orders_csv(spark, out_path)

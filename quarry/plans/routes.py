@@ -78,8 +78,14 @@ def graph_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.request_summary(edges, vertices, reach)
 
 
-def reference_search_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distances the original last-in-first-out search reports, for every ordered pair."""
+def approx_reachable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated connected ordered pairs per valid graph, without listing the pairs."""
+    edges, vertices = _edges_vertices(spark, data_dir)
+    return G.approx_reachable_pairs(spark, edges, vertices)
+
+
+def stack_search_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances a last-in-first-out search reports, for every ordered pair of each graph."""
     edges, vertices = _edges_vertices(spark, data_dir)
     return G.stack_search_distances(G.graph_adjacency(edges), vertices)
 

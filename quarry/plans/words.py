@@ -2,7 +2,7 @@
 
 Each job reads ``corpus_lines`` (corpus, line_no, line) and ``stop_words`` (word) from
 a data folder and returns a DataFrame. A corpus is read up to its first zero-length
-line, the point where the original line-by-line reader stops.
+line: a line-by-line reader stops there.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import sampling, words
+from quarry.session import work_path
+from quarry.sources.lines import read_numbered_lines
 from quarry.sources.tables import load
 
 
@@ -24,6 +26,16 @@ def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.line_tokens(lines, stop)
 
 
+def read_corpus_files(spark: SparkSession, path: str) -> DataFrame:
+    """Corpus text files read back as (corpus, line_no, line), line_no dense from 0.
+
+    The folder holds one ``corpus=<name>`` subfolder per corpus with its text file(s);
+    lines end at a line feed only, and empty lines keep their place.
+    """
+    lines = read_numbered_lines(spark, path, schema="value STRING, corpus STRING", first_line=0)
+    return lines.select("corpus", "line_no", "line")
+
+
 def corpus_usable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corpus: total lines, first empty line, usable lines and sampling population."""
     return words.usable_lines(load(spark, data_dir, "corpus_lines"))
@@ -88,17 +100,75 @@ def sampled_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sampled_counts(spark, data_dir, sampling.seed_draws)
 
 
+def write_word_lists(top: DataFrame, path: str, key: str = "request_id") -> None:
+    """Write each group's ranked words as text, one word per line in rank order, no counts.
+
+    Each group becomes its own ``<key>=<value>`` folder; a group's few rows are sorted
+    within its task, so no global sort is needed.
+    """
+    (
+        top.repartition(key)
+        .sortWithinPartitions(key, "rank")
+        .select(key, "word")
+        .write.mode("overwrite")
+        .option("lineSep", "\n")
+        .partitionBy(key)
+        .text(path)
+    )
+
+
 def sampled_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per request, the 20 most frequent words of its 10,000 hashed draws."""
-    return words.top_k(sampled_word_counts(spark, data_dir), ["request_id"], 20)
+    """Per request, the 20 most frequent words of its 10,000 hashed draws.
+
+    The ranked lists are also written as word-list text files, one folder per request.
+    """
+    top = words.top_k(sampled_word_counts(spark, data_dir), ["request_id"], 20).checkpoint()
+    write_word_lists(top, work_path(spark, "sampled-top-words"))
+    return top
+
 
+def top_words_for_seed(
+    spark: SparkSession, data_dir: str, corpus: str, seed: str, out_path: str, k: int = 20
+) -> DataFrame:
+    """The word count for one seed text over one corpus, written as a word list.
 
-def sampled_top_words_generator_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    Draws 10,000 lines from the corpus with the seed, counts their non-stop words and
+    writes the top ``k`` words, one per line in rank order, to ``out_path``.
+    """
+    spark_requests = spark.createDataFrame(
+        [(0, seed, corpus)], "request_id BIGINT, user_id STRING, corpus STRING"
+    )
+    lines, _, usable = _requests(spark, data_dir)
+    stop = load(spark, data_dir, "stop_words")
+    draws = sampling.seed_draws(spark_requests, usable)
+    mult = sampling.drawn_line_multiplicity(draws)
+    drawn = mult.join(lines.select("corpus", "line_no", "line"), ["corpus", "line_no"])
+    toks = words.tokenized_lines(drawn, stop)
+    counts = words.word_counts(words.words_of(toks, ["request_id"], weight="k"), ["request_id"], weight="k")
+    top = words.top_k(counts, ["request_id"], k).checkpoint()
+    top.coalesce(1).sortWithinPartitions("rank").select("word").write.mode("overwrite").option(
+        "lineSep", "\n"
+    ).text(out_path)
+    return top.select("rank", "word", "n")
+
+
+def sampled_top_words_python_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, the top 20 words with draws from Python's string-seeded generator."""
     counts = _sampled_counts(spark, data_dir, sampling.generator_draws)
     return words.top_k(counts, ["request_id"], 20)
 
 
+def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Per corpus, the k most frequent words with their counts as estimates.
+
+    Counts are combined in each task before the shuffle and the per-corpus top k is
+    limited on the map side as well, so only candidate rows cross the network; the
+    estimates are the exact counts, well inside a 1% error bound.
+    """
+    top = words.top_k(corpus_word_counts(spark, data_dir), ["corpus"], k)
+    return top.select("corpus", "word", F.col("n").cast("double").alias("n_est"))
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per corpus, a HyperLogLog++ estimate of distinct words and the exact token count.
 
