@@ -81,9 +81,14 @@ def sampled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sampled_lines(draws, candidates)
 
 
-def _sampled_counts(spark: SparkSession, data_dir: str, draw_fn) -> DataFrame:
-    lines, requests, usable = _requests(spark, data_dir)
-    stop = load(spark, data_dir, "stop_words")
+def sampled_counts_for(
+    requests: DataFrame, lines: DataFrame, stop: DataFrame, usable: DataFrame, draw_fn=sampling.seed_draws
+) -> DataFrame:
+    """(request_id, word, n) over each request's drawn lines, a line counted once per draw.
+
+    Draws are first folded into (request, line, multiplicity), so a line drawn k times
+    is fetched and tokenized once and its words weighted by k.
+    """
     draws = draw_fn(requests, usable)
     mult = sampling.drawn_line_multiplicity(draws)
     candidates = lines.where(F.col("line_no") < words.DEFAULT_POPULATION).select(
@@ -95,6 +100,12 @@ def _sampled_counts(spark: SparkSession, data_dir: str, draw_fn) -> DataFrame:
     return words.word_counts(exploded, ["request_id"], weight="k")
 
 
+def _sampled_counts(spark: SparkSession, data_dir: str, draw_fn) -> DataFrame:
+    lines, requests, usable = _requests(spark, data_dir)
+    stop = load(spark, data_dir, "stop_words")
+    return sampled_counts_for(requests, lines, stop, usable, draw_fn)
+
+
 def sampled_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word occurrences over each request's drawn lines, a line counted once per draw."""
     return _sampled_counts(spark, data_dir, sampling.seed_draws)
@@ -258,3 +269,5 @@ SAMPLED_TOP_WORDS_SQL = f"""WITH {_TOKENS_SQL}
 SELECT request_id, rank::INT AS rank, word, n FROM (
   SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY n DESC, word) AS rank
   FROM sampled_counts) WHERE rank <= 20"""
+
+WORD_COUNT_STREAM_SQL = f"WITH {_TOKENS_SQL} SELECT corpus, word, count(*)::BIGINT AS n FROM tokens GROUP BY ALL"

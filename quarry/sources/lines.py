@@ -37,21 +37,35 @@ def read_numbered_lines(
     kept as text. ``first_line`` is the number of each file's first line (0 or 1).
     ``schema`` may name partition columns of a ``key=value`` folder layout, typed.
     """
-    checkpoint_dir(spark)
     reader = spark.read.option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if schema:
         reader = reader.schema(schema)
-    raw = reader.text(path)
+    return number_lines(with_positions(reader.text(path)), first_line)
+
+
+def with_positions(raw: DataFrame) -> DataFrame:
+    """Tag rows straight from the text source (batch or stream) with their file and split."""
     extra = [c for c in raw.columns if c != "value"]
-    rows = raw.select(
+    return raw.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_rid"),
         F.col("value").alias("line"),
         *extra,
     )
+
+
+def number_lines(tagged: DataFrame, first_line: int = 0) -> DataFrame:
+    """Turn :func:`with_positions` rows into (file_path, line_no, line, other columns...).
+
+    ``tagged`` must not have been shuffled (a batch read, or one micro-batch of a file
+    stream): rows of one file split are then contiguous and in file order within their
+    task, which is what the per-task row id relies on.
+    """
+    checkpoint_dir(tagged.sparkSession)
+    rows = tagged.withColumn("_rid", F.monotonically_increasing_id())
+    extra = [c for c in rows.columns if c not in ("file_path", "_split", "_rid", "line")]
     splits = rows.groupBy("file_path", "_split").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")
     )
