@@ -107,9 +107,84 @@ def _arcs(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select(KEY, "src", "dst").distinct()
 
 
-def hop_distances(spark: SparkSession, edges: DataFrame, sources: DataFrame) -> DataFrame:
+# Graphs with at most this many vertices are searched whole by a per-graph helper
+# (at most this many squared pairs per task); larger graphs use the join rounds.
+SMALL_GRAPH_VERTICES = 1000
+
+
+def hop_distances(
+    spark: SparkSession, edges: DataFrame, sources: DataFrame, small_graph_vertices: int = SMALL_GRAPH_VERTICES
+) -> DataFrame:
     """Fewest directed edges from each source to every vertex it reaches.
 
+    ``sources`` holds (request_id, source). Returns (request_id, source, destination,
+    distance) for reachable pairs, including (source, source, 0) for every source.
+
+    Graphs are split by size. A graph of at most ``small_graph_vertices`` vertices is
+    one bounded group: its arcs and sources meet in one task, where a breadth-first
+    search per source runs in a few microseconds per arc. Larger graphs are traversed by
+    :func:`hop_distances_by_joins`, which spreads one graph over the whole cluster.
+    Both give the same exact distances; the split only avoids a round of jobs per hop
+    level for the many small graphs.
+    """
+    sizes = graph_vertices(edges).groupBy(KEY).agg(F.count(F.lit(1)).alias("_v")).checkpoint()
+    small = sizes.where(F.col("_v") <= small_graph_vertices).select(KEY)
+    large = sizes.where(F.col("_v") > small_graph_vertices).select(KEY)
+    result = _bfs_per_graph(
+        edges.join(small, KEY, "left_semi"), sources.join(small, KEY, "left_semi")
+    )
+    if not large.isEmpty():
+        result = result.unionByName(
+            hop_distances_by_joins(
+                spark, edges.join(large, KEY, "left_semi"), sources.join(large, KEY, "left_semi")
+            )
+        )
+    return result
+
+
+def _bfs_per_graph(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Breadth-first search from every source of a bounded graph, one graph per group."""
+    arcs = _arcs(edges)
+    srcs = sources.select(F.col(KEY).alias("_src_key"), "source").distinct()
+
+    def search(arc_pdf: pd.DataFrame, src_pdf: pd.DataFrame) -> pd.DataFrame:
+        if src_pdf.empty:
+            return pd.DataFrame({KEY: [], "source": [], "destination": [], "distance": []})
+        rid = src_pdf["_src_key"].iloc[0]
+        out = {}
+        for a, b in zip(arc_pdf["src"], arc_pdf["dst"]):
+            out.setdefault(a, []).append(b)
+        col_s, col_t, col_d = [], [], []
+        for s in src_pdf["source"]:
+            dist = {s: 0}
+            level = [s]
+            depth = 0
+            while level:
+                depth += 1
+                nxt = []
+                for v in level:
+                    for w in out.get(v, ()):
+                        if w not in dist:
+                            dist[w] = depth
+                            nxt.append(w)
+                level = nxt
+            col_s.extend([s] * len(dist))
+            col_t.extend(dist.keys())
+            col_d.extend(dist.values())
+        return pd.DataFrame(
+            {KEY: [rid] * len(col_s), "source": col_s, "destination": col_t, "distance": col_d}
+        )
+
+    return (
+        arcs.groupBy(KEY)
+        .cogroup(srcs.groupBy("_src_key"))
+        .applyInPandas(search, f"{KEY} bigint, source string, destination string, distance bigint")
+    )
+
+
+def hop_distances_by_joins(spark: SparkSession, edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Fewest directed edges from each source to every vertex it reaches, by join rounds.
+
     ``sources`` holds (request_id, source). Returns (request_id, source, destination,
     distance) for reachable pairs, including (source, source, 0) for every source.
     Level k+1 is the set of arcs leaving level k, minus anything the source reached

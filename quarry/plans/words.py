@@ -86,17 +86,20 @@ def sampled_counts_for(
 ) -> DataFrame:
     """(request_id, word, n) over each request's drawn lines, a line counted once per draw.
 
-    Draws are first folded into (request, line, multiplicity), so a line drawn k times
-    is fetched and tokenized once and its words weighted by k.
+    Draws are folded into (request, line, multiplicity k). Each distinct drawn line is
+    fetched and tokenized once, however many requests drew it, and its words are
+    weighted by k when joined back to the requests.
     """
     draws = draw_fn(requests, usable)
     mult = sampling.drawn_line_multiplicity(draws)
+    drawn_keys = mult.select("corpus", "line_no").distinct()
     candidates = lines.where(F.col("line_no") < words.DEFAULT_POPULATION).select(
         "corpus", "line_no", "line"
     )
-    drawn = mult.join(candidates, ["corpus", "line_no"])
-    toks = words.tokenized_lines(drawn, stop)
-    exploded = words.words_of(toks, ["request_id"], weight="k")
+    drawn_lines = candidates.join(drawn_keys, ["corpus", "line_no"], "left_semi")
+    toks = words.tokenized_lines(drawn_lines, stop).select("corpus", "line_no", "words")
+    weighted = mult.join(toks, ["corpus", "line_no"])
+    exploded = words.words_of(weighted, ["request_id"], weight="k")
     return words.word_counts(exploded, ["request_id"], weight="k")
 
 

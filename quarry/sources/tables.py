@@ -16,8 +16,23 @@ from quarry.session import delete_path, path_exists, work_path
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read the table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``).
+
+    A table stored as fewer splits than the cluster has cores (one small file, one row
+    group) is spread round-robin over the cores, because the jobs parse text per row
+    (JSON, CSV, tokens) and would otherwise run in a single task. Large inputs already
+    scan in many splits and are left as they are.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
