@@ -175,13 +175,23 @@ def _bfs_per_graph(edges: DataFrame, sources: DataFrame) -> DataFrame:
             {KEY: [rid] * len(col_s), "source": col_s, "destination": col_t, "distance": col_d}
         )
 
+    # The search costs per arc, not per byte: spread graphs over the configured shuffle
+    # partitions instead of letting adaptive execution merge a few small inputs into
+    # one Python task.
+    n = _python_partitions(edges)
     return (
-        arcs.groupBy(KEY)
-        .cogroup(srcs.groupBy("_src_key"))
+        arcs.repartition(n, KEY)
+        .groupBy(KEY)
+        .cogroup(srcs.repartition(n, "_src_key").groupBy("_src_key"))
         .applyInPandas(search, f"{KEY} bigint, source string, destination string, distance bigint")
     )
 
 
+def _python_partitions(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def hop_distances_by_joins(spark: SparkSession, edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Fewest directed edges from each source to every vertex it reaches, by join rounds.
 
@@ -363,9 +373,11 @@ def stack_search_distances(adjacency: DataFrame, vertices: DataFrame, block: int
             {KEY: [rid] * len(col_s), "source": col_s, "destination": col_t, "distance": col_d}
         )
 
+    n = _python_partitions(adjacency)
     return (
-        adj.groupBy(KEY, "_part")
-        .cogroup(srcs.groupBy("_src_key", "_src_part"))
+        adj.repartition(n, KEY, "_part")
+        .groupBy(KEY, "_part")
+        .cogroup(srcs.repartition(n, "_src_key", "_src_part").groupBy("_src_key", "_src_part"))
         .applyInPandas(search, f"{KEY} bigint, source string, destination string, distance bigint")
     )
 

@@ -91,14 +91,18 @@ def sampled_counts_for(
     weighted by k when joined back to the requests.
     """
     draws = draw_fn(requests, usable)
-    mult = sampling.drawn_line_multiplicity(draws)
+    # Used twice below; stored once so the draws are not generated twice.
+    mult = sampling.drawn_line_multiplicity(draws).checkpoint()
     drawn_keys = mult.select("corpus", "line_no").distinct()
     candidates = lines.where(F.col("line_no") < words.DEFAULT_POPULATION).select(
         "corpus", "line_no", "line"
     )
     drawn_lines = candidates.join(drawn_keys, ["corpus", "line_no"], "left_semi")
     toks = words.tokenized_lines(drawn_lines, stop).select("corpus", "line_no", "words")
-    weighted = mult.join(toks, ["corpus", "line_no"])
+    # Both sides grow with the data (draws with requests, lines with corpora), and the
+    # optimizer cannot size a generated draw table; a shuffled hash join keeps either
+    # side off the driver.
+    weighted = mult.join(toks.hint("shuffle_hash"), ["corpus", "line_no"])
     exploded = words.words_of(weighted, ["request_id"], weight="k")
     return words.word_counts(exploded, ["request_id"], weight="k")
 
