@@ -17,6 +17,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # The parser allocates its input buffer for every record parsed; the default of a
+    # million characters per line is wasted on one-line records.
+    "inputBufferSize": "4096",
 }
 
 # Spellings read as a missing value (besides the empty field), as pandas reads them.

@@ -149,7 +149,7 @@ def _bfs_per_graph(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     def search(arc_pdf: pd.DataFrame, src_pdf: pd.DataFrame) -> pd.DataFrame:
         if src_pdf.empty:
-            return pd.DataFrame({KEY: [], "source": [], "destination": [], "distance": []})
+            return _no_distances()
         rid = src_pdf["_src_key"].iloc[0]
         out = {}
         for a, b in zip(arc_pdf["src"], arc_pdf["dst"]):
@@ -187,6 +187,18 @@ def _bfs_per_graph(edges: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
+def _no_distances() -> pd.DataFrame:
+    """An empty group result with the column types of a distance row."""
+    return pd.DataFrame(
+        {
+            KEY: pd.Series([], dtype="int64"),
+            "source": pd.Series([], dtype="object"),
+            "destination": pd.Series([], dtype="object"),
+            "distance": pd.Series([], dtype="int64"),
+        }
+    )
+
+
 def _python_partitions(df: DataFrame) -> int:
     spark = df.sparkSession
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -348,7 +360,7 @@ def stack_search_distances(adjacency: DataFrame, vertices: DataFrame, block: int
 
     def search(adj_pdf: pd.DataFrame, src_pdf: pd.DataFrame) -> pd.DataFrame:
         if src_pdf.empty:
-            return pd.DataFrame({KEY: [], "source": [], "destination": [], "distance": []})
+            return _no_distances()
         rid = src_pdf["_src_key"].iloc[0]
         out = {n: list(ns) for n, ns in zip(adj_pdf["src"], adj_pdf["neighbors"])}
         names = set(out)
