@@ -112,6 +112,14 @@ def _arcs(edges: DataFrame) -> DataFrame:
 SMALL_GRAPH_VERTICES = 1000
 
 
+def _split_by_size(edges: DataFrame, small_graph_vertices: int):
+    """Request ids of graphs with at most / more than ``small_graph_vertices`` vertices."""
+    sizes = graph_vertices(edges).groupBy(KEY).agg(F.count(F.lit(1)).alias("_v")).checkpoint()
+    small = sizes.where(F.col("_v") <= small_graph_vertices).select(KEY)
+    large = sizes.where(F.col("_v") > small_graph_vertices).select(KEY)
+    return small, large, not large.isEmpty()
+
+
 def hop_distances(
     spark: SparkSession, edges: DataFrame, sources: DataFrame, small_graph_vertices: int = SMALL_GRAPH_VERTICES
 ) -> DataFrame:
@@ -127,13 +135,11 @@ def hop_distances(
     Both give the same exact distances; the split only avoids a round of jobs per hop
     level for the many small graphs.
     """
-    sizes = graph_vertices(edges).groupBy(KEY).agg(F.count(F.lit(1)).alias("_v")).checkpoint()
-    small = sizes.where(F.col("_v") <= small_graph_vertices).select(KEY)
-    large = sizes.where(F.col("_v") > small_graph_vertices).select(KEY)
+    small, large, has_large = _split_by_size(edges, small_graph_vertices)
     result = _bfs_per_graph(
         edges.join(small, KEY, "left_semi"), sources.join(small, KEY, "left_semi")
     )
-    if not large.isEmpty():
+    if has_large:
         result = result.unionByName(
             hop_distances_by_joins(
                 spark, edges.join(large, KEY, "left_semi"), sources.join(large, KEY, "left_semi")
@@ -142,8 +148,12 @@ def hop_distances(
     return result
 
 
-def _bfs_per_graph(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search from every source of a bounded graph, one graph per group."""
+def _bfs_per_graph(edges: DataFrame, sources: DataFrame, every_pair: bool = False) -> DataFrame:
+    """Breadth-first search from every source of a bounded graph, one graph per group.
+
+    With ``every_pair`` the sources are all of the graph's vertices and every ordered
+    pair is emitted, unreachable ones with -1.
+    """
     arcs = _arcs(edges)
     srcs = sources.select(F.col(KEY).alias("_src_key"), "source").distinct()
 
@@ -154,6 +164,7 @@ def _bfs_per_graph(edges: DataFrame, sources: DataFrame) -> DataFrame:
         out = {}
         for a, b in zip(arc_pdf["src"], arc_pdf["dst"]):
             out.setdefault(a, []).append(b)
+        targets = list(src_pdf["source"])
         col_s, col_t, col_d = [], [], []
         for s in src_pdf["source"]:
             dist = {s: 0}
@@ -168,9 +179,14 @@ def _bfs_per_graph(edges: DataFrame, sources: DataFrame) -> DataFrame:
                             dist[w] = depth
                             nxt.append(w)
                 level = nxt
-            col_s.extend([s] * len(dist))
-            col_t.extend(dist.keys())
-            col_d.extend(dist.values())
+            if every_pair:
+                col_s.extend([s] * len(targets))
+                col_t.extend(targets)
+                col_d.extend(dist.get(t, -1) for t in targets)
+            else:
+                col_s.extend([s] * len(dist))
+                col_t.extend(dist.keys())
+                col_d.extend(dist.values())
         return pd.DataFrame(
             {KEY: [rid] * len(col_s), "source": col_s, "destination": col_t, "distance": col_d}
         )
@@ -274,13 +290,31 @@ def ordered_pairs(vertices: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     return src.join(dst, [KEY, "_part"]).select(KEY, "source", "destination")
 
 
-def all_pair_distances(spark: SparkSession, edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Every ordered pair with its hop distance, -1 when unreachable."""
-    reach = reachable_pairs(spark, edges, vertices)
-    pairs = ordered_pairs(vertices)
-    return pairs.join(reach, [KEY, "source", "destination"], "left").select(
-        KEY, "source", "destination", F.coalesce("distance", F.lit(-1)).cast("bigint").alias("distance")
+def all_pair_distances(
+    spark: SparkSession, edges: DataFrame, vertices: DataFrame, small_graph_vertices: int = SMALL_GRAPH_VERTICES
+) -> DataFrame:
+    """Every ordered pair with its hop distance, -1 when unreachable.
+
+    Small graphs emit their V*V rows straight from the per-graph search. For larger
+    graphs the pairs are generated in blocks (:func:`ordered_pairs`) and left-joined
+    with the reachable distances of the join rounds.
+    """
+    small, large, has_large = _split_by_size(edges, small_graph_vertices)
+    sources = vertices.select(KEY, F.col("vertex").alias("source"))
+    result = _bfs_per_graph(
+        edges.join(small, KEY, "left_semi"), sources.join(small, KEY, "left_semi"), every_pair=True
     )
+    if has_large:
+        big_edges = edges.join(large, KEY, "left_semi")
+        big_vertices = vertices.join(large, KEY, "left_semi")
+        reach = hop_distances_by_joins(spark, big_edges, sources.join(large, KEY, "left_semi"))
+        pairs = ordered_pairs(big_vertices)
+        result = result.unionByName(
+            pairs.join(reach, [KEY, "source", "destination"], "left").select(
+                KEY, "source", "destination", F.coalesce("distance", F.lit(-1)).cast("bigint").alias("distance")
+            )
+        )
+    return result
 
 
 def request_summary(edges: DataFrame, vertices: DataFrame, reach: DataFrame) -> DataFrame:

@@ -30,8 +30,9 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _edges_vertices(spark: SparkSession, data_dir: str):
-    edges = G.graph_edges(_valid(spark, data_dir))
-    return edges, G.graph_vertices(edges)
+    """Edges and vertices of every valid graph, stored once for the several steps using them."""
+    edges = G.graph_edges(_valid(spark, data_dir)).checkpoint()
+    return edges, G.graph_vertices(edges).checkpoint()
 
 
 def route_request_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,3 +191,17 @@ def test_join_rounds_and_per_graph_search_agree(spark):
     by_group = G.hop_distances(spark, edges, sources)
     by_joins = G.hop_distances(spark, edges, sources, small_graph_vertices=0)
     assert sorted(map(tuple, by_group.collect())) == sorted(map(tuple, by_joins.collect()))
+
+
+def test_all_pairs_same_for_small_and_large_graph_paths(spark):
+    rng = random.Random(9)
+    graphs = []
+    for _ in range(5):
+        names = [f"v{i}" for i in range(rng.randint(2, 10))]
+        graphs.append(",".join(f"{rng.choice(names)}->{rng.choice(names)}" for _ in range(rng.randint(1, 18))))
+    valid = R.validated_requests(requests_df(spark, graphs))
+    edges = G.graph_edges(valid)
+    verts = G.graph_vertices(edges)
+    small = G.all_pair_distances(spark, edges, verts)
+    large = G.all_pair_distances(spark, edges, verts, small_graph_vertices=0)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
