@@ -61,7 +61,8 @@ def corpus_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def _requests(spark: SparkSession, data_dir: str):
     lines = load(spark, data_dir, "corpus_lines")
     requests = load(spark, data_dir, "sample_requests")
-    usable = words.usable_lines(lines)
+    # One row per corpus, used by several steps: stored once.
+    usable = words.usable_lines(lines).checkpoint()
     return lines, requests, usable
 
 
