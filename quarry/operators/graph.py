@@ -240,11 +240,13 @@ def hop_distances_by_joins(spark: SparkSession, edges: DataFrame, sources: DataF
     levels = [level]
     reached = level.select(KEY, "source", "vertex")
     for depth in range(1, MAX_LEVELS + 1):
+        # Frontier, arcs and reached pairs all grow with the graphs, and the optimizer
+        # cannot size exploded edge rows: every join here is a shuffle, never a broadcast.
         step = (
-            level.join(arcs, [KEY, "vertex"])
+            level.join(arcs.hint("shuffle_hash"), [KEY, "vertex"])
             .select(KEY, "source", F.col("_next").alias("vertex"))
             .distinct()
-            .join(reached, [KEY, "source", "vertex"], "left_anti")
+            .join(reached.hint("shuffle_hash"), [KEY, "source", "vertex"], "left_anti")
             .withColumn("distance", F.lit(depth).cast("bigint"))
             .checkpoint()
         )
@@ -287,7 +289,8 @@ def ordered_pairs(vertices: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
         F.col("vertex").alias("destination"),
         F.explode(F.sequence(F.lit(0), F.col("_g") - 1)).alias("_part"),
     )
-    return src.join(dst, [KEY, "_part"]).select(KEY, "source", "destination")
+    # The repeated destination side comes out of an explode the optimizer cannot size.
+    return src.join(dst.hint("shuffle_hash"), [KEY, "_part"]).select(KEY, "source", "destination")
 
 
 def all_pair_distances(
@@ -310,7 +313,7 @@ def all_pair_distances(
         reach = hop_distances_by_joins(spark, big_edges, sources.join(large, KEY, "left_semi"))
         pairs = ordered_pairs(big_vertices)
         result = result.unionByName(
-            pairs.join(reach, [KEY, "source", "destination"], "left").select(
+            pairs.join(reach.hint("shuffle_hash"), [KEY, "source", "destination"], "left").select(
                 KEY, "source", "destination", F.coalesce("distance", F.lit(-1)).cast("bigint").alias("distance")
             )
         )
@@ -449,7 +452,7 @@ def reach_estimates(spark: SparkSession, edges: DataFrame, vertices: DataFrame,
     )
     for _ in range(MAX_LEVELS):
         incoming = arcs.join(
-            sk.select(KEY, F.col("vertex").alias("_to"), "sk"), [KEY, "_to"]
+            sk.select(KEY, F.col("vertex").alias("_to"), "sk").hint("shuffle_hash"), [KEY, "_to"]
         ).select(KEY, "vertex", "sk")
         merged = (
             sk.select(KEY, "vertex", "sk")

@@ -48,6 +48,11 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+# Header rows (one per file) are broadcast to the data lines up to this many files, so a
+# file holding a large share of all lines is never shuffled into one task by its name.
+MAX_BROADCAST_FILES = 1_000_000
+
+
 def _with_header(lines: DataFrame, file_col: str) -> DataFrame:
     """Data lines (after line 1) beside their file's header names and field count."""
     width = len(ORDER_COLUMNS)
@@ -60,6 +65,8 @@ def _with_header(lines: DataFrame, file_col: str) -> DataFrame:
             field_count(F.col("line")).alias("_width"),
         )
     )
+    if headers.count() <= MAX_BROADCAST_FILES:
+        headers = F.broadcast(headers)
     return lines.where(F.col("line_no") > 1).join(headers, file_col)
 
 
