@@ -220,6 +220,22 @@ def _python_partitions(df: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def expand_frontier(level: DataFrame, arcs: DataFrame, reached: DataFrame) -> DataFrame:
+    """(request_id, source, vertex): out-neighbours of the frontier not reached before.
+
+    ``level`` is the frontier (request_id, source, vertex), ``arcs`` the arcs as
+    (request_id, vertex, _next) and ``reached`` everything each source has reached.
+    Frontier, arcs and reached pairs all grow with the graphs, and the optimizer cannot
+    size exploded edge rows, so both joins are shuffles, never broadcasts.
+    """
+    return (
+        level.join(arcs.hint("shuffle_hash"), [KEY, "vertex"])
+        .select(KEY, "source", F.col("_next").alias("vertex"))
+        .distinct()
+        .join(reached.hint("shuffle_hash"), [KEY, "source", "vertex"], "left_anti")
+    )
+
+
 def hop_distances_by_joins(spark: SparkSession, edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Fewest directed edges from each source to every vertex it reaches, by join rounds.
 
@@ -240,13 +256,8 @@ def hop_distances_by_joins(spark: SparkSession, edges: DataFrame, sources: DataF
     levels = [level]
     reached = level.select(KEY, "source", "vertex")
     for depth in range(1, MAX_LEVELS + 1):
-        # Frontier, arcs and reached pairs all grow with the graphs, and the optimizer
-        # cannot size exploded edge rows: every join here is a shuffle, never a broadcast.
         step = (
-            level.join(arcs.hint("shuffle_hash"), [KEY, "vertex"])
-            .select(KEY, "source", F.col("_next").alias("vertex"))
-            .distinct()
-            .join(reached.hint("shuffle_hash"), [KEY, "source", "vertex"], "left_anti")
+            expand_frontier(level, arcs, reached)
             .withColumn("distance", F.lit(depth).cast("bigint"))
             .checkpoint()
         )

@@ -21,6 +21,7 @@ from quarry.functions.csv_fields import (
     to_double,
     to_long,
 )
+from quarry.functions.predicates import equals, filter_all, greater_than
 
 # The ten order columns, in the order results are written.
 ORDER_COLUMNS = [
@@ -125,11 +126,11 @@ def electronics_paypal_over_300(orders: DataFrame, min_price: float = 300.0) ->
     Comparisons are case- and space-sensitive; a null in any of the three fails. These
     are plain column predicates, so they reach a Parquet or CSV scan as pushed filters.
     """
-    return orders.where(
-        (F.col("Category") == F.lit("Electronics"))
-        & F.col("Price").isNotNull()
-        & (F.col("Price") > F.lit(min_price))
-        & (F.col("PaymentMethod") == F.lit("PayPal"))
+    return filter_all(
+        orders,
+        equals("Category", "Electronics"),
+        greater_than("Price", min_price),
+        equals("PaymentMethod", "PayPal"),
     )
 
 

@@ -92,6 +92,30 @@ def orders_merge_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*O.ORDER_COLUMNS, "exported_at")
 
 
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per OrderID, its statuses in export order, to audit how orders move between exports.
+
+    One row per OrderID: the statuses of its rows ordered by (exported_at, file_name,
+    line_no), how many export rows it has, its distinct statuses, and its first and
+    last export times. A group holds one order's exports only.
+    """
+    typed = typed_rows(load(spark, data_dir, "order_lines")).where(F.col("OrderID").isNotNull())
+    grouped = typed.groupBy("OrderID").agg(
+        F.sort_array(F.collect_list(F.struct("exported_at", "file_name", "line_no", "OrderStatus"))).alias("_h"),
+        F.count(F.lit(1)).cast("bigint").alias("exports"),
+        F.min("exported_at").alias("first_exported_at"),
+        F.max("exported_at").alias("last_exported_at"),
+    )
+    return grouped.select(
+        "OrderID",
+        F.col("_h.OrderStatus").alias("statuses"),
+        "exports",
+        F.size(F.array_distinct(F.array_compact(F.col("_h.OrderStatus")))).cast("bigint").alias("distinct_statuses"),
+        "first_exported_at",
+        "last_exported_at",
+    )
+
+
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the jobs above return. Fields are cut
 # with a quote-aware pattern and unquoted; each file's header gives column positions.
@@ -156,3 +180,9 @@ SELECT OrderID, CustomerID, ProductName, Category, Price, OrderDate, Quantity, C
        PaymentMethod, OrderStatus, exported_at
 FROM (SELECT *, row_number() OVER (PARTITION BY OrderID ORDER BY exported_at DESC, line_no DESC) AS r
       FROM typed WHERE OrderID IS NOT NULL) WHERE r = 1"""
+
+ORDER_STATUS_HISTORY_SQL = f"""WITH {_ORDERS_SQL}
+SELECT OrderID, list(OrderStatus ORDER BY exported_at, file_name, line_no) AS statuses,
+       count(*)::BIGINT AS exports, count(DISTINCT OrderStatus)::BIGINT AS distinct_statuses,
+       min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at
+FROM typed WHERE OrderID IS NOT NULL GROUP BY OrderID"""

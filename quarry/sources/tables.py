@@ -46,6 +46,13 @@ def scan_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def clear_table(spark: SparkSession, path: str) -> DataFrame:
+    """Delete every row and keep the table, with its schema, in place."""
+    schema = spark.read.parquet(path).schema
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def duplicate_keys(df: DataFrame, keys) -> DataFrame:
     """Keys that occur on more than one row."""
     return df.groupBy(*keys).count().where(F.col("count") > 1)

@@ -90,6 +90,7 @@ def test_stack_search_reports_longer_routes(spark):
 
 
 def test_validation_statuses(spark):
+    # Made-up graph texts for the test, most deliberately malformed.
     graphs = ["A->B", "", "A->B,", "A->B->C", "A-->B", "A->", "no arrow", None]
     valid = {r.request_id: r for r in R.validated_requests(requests_df(spark, graphs)).collect()}
     assert [valid[i].status for i in range(len(graphs))] == [
@@ -100,6 +101,7 @@ def test_validation_statuses(spark):
 
 
 def test_body_forms(spark):
+    # Made-up request bodies for the test, some deliberately invalid.
     bodies = [
         json.dumps({"graph": "A->B"}),
         json.dumps(json.dumps({"graph": "A->B"})),

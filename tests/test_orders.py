@@ -17,6 +17,7 @@ def lines_df(spark, files):
 
 
 def test_boundary_rows_and_filter(spark):
+    # Made-up export lines for the test, some deliberately malformed.
     data = [
         "1,10,P,Electronics,300.01,2026-01-01,1,X,PayPal,Shipped",
         "1,10,P,Electronics,300.01,2026-01-01,1,X,PayPal,Shipped",
@@ -37,6 +38,7 @@ def test_boundary_rows_and_filter(spark):
 
 
 def test_header_order_missing_values_and_bad_lines(spark):
+    # Made-up export files for the test, with deliberately broken lines.
     files = {
         "a.csv": [
             HEADER,
