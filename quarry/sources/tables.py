@@ -15,16 +15,21 @@ from pyspark.sql.types import StructType
 from quarry.session import delete_path, path_exists, work_path
 
 
+# Tables whose rows are parsed or expanded row by row before any shuffle (tokens, CSV
+# fields, generated draws); the others start with an aggregation or join that shuffles.
+PARSED_BEFORE_SHUFFLE = {"corpus_lines", "order_lines", "sample_requests"}
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``).
 
-    A table stored as fewer splits than the cluster has cores (one small file, one row
-    group) is spread round-robin over the cores, because the jobs parse text per row
-    (JSON, CSV, tokens) and would otherwise run in a single task. Large inputs already
-    scan in many splits and are left as they are.
+    A table parsed row by row before its first shuffle is spread over the cores when it
+    is stored as fewer splits than there are cores (one small file, one row group), so
+    the parsing does not run in a single task. Large inputs already scan in many splits
+    and are left as they are.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread(df)
+    return spread(df) if name in PARSED_BEFORE_SHUFFLE else df
 
 
 def spread(df: DataFrame) -> DataFrame:
