@@ -156,10 +156,12 @@ def _bfs_per_graph(edges: DataFrame, sources: DataFrame, every_pair: bool = Fals
     """
     arcs = _arcs(edges)
     srcs = sources.select(F.col(KEY).alias("_src_key"), "source").distinct()
+    # Captured by value: the Python helper needs nothing from this package at run time.
+    empty = _no_distances()
 
     def search(arc_pdf: pd.DataFrame, src_pdf: pd.DataFrame) -> pd.DataFrame:
         if src_pdf.empty:
-            return _no_distances()
+            return empty
         rid = src_pdf["_src_key"].iloc[0]
         out = {}
         for a, b in zip(arc_pdf["src"], arc_pdf["dst"]):
@@ -406,9 +408,11 @@ def stack_search_distances(adjacency: DataFrame, vertices: DataFrame, block: int
         F.pmod(F.xxhash64("vertex"), F.col("_g")).cast("int").alias("_src_part"),
     )
 
+    empty = _no_distances()
+
     def search(adj_pdf: pd.DataFrame, src_pdf: pd.DataFrame) -> pd.DataFrame:
         if src_pdf.empty:
-            return _no_distances()
+            return empty
         rid = src_pdf["_src_key"].iloc[0]
         out = {n: list(ns) for n, ns in zip(adj_pdf["src"], adj_pdf["neighbors"])}
         names = set(out)

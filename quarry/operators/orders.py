@@ -22,6 +22,7 @@ from quarry.functions.csv_fields import (
     to_long,
 )
 from quarry.functions.predicates import equals, filter_all, greater_than
+from quarry.sources.tables import broadcast_if_small
 
 # The ten order columns, in the order results are written.
 ORDER_COLUMNS = [
@@ -66,8 +67,7 @@ def _with_header(lines: DataFrame, file_col: str) -> DataFrame:
             field_count(F.col("line")).alias("_width"),
         )
     )
-    if headers.count() <= MAX_BROADCAST_FILES:
-        headers = F.broadcast(headers)
+    headers = broadcast_if_small(headers, MAX_BROADCAST_FILES)
     return lines.where(F.col("line_no") > 1).join(headers, file_col)
 
 

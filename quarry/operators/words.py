@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import tokenize
+from quarry.sources.tables import broadcast_if_small
 
 # A stop-word list is a small, fixed dictionary. It travels to every task as one
 # broadcast row; anything larger is not a stop-word list and is joined instead.
@@ -77,9 +78,11 @@ def usable_lines(lines: DataFrame, population_cap: int = DEFAULT_POPULATION) ->
     task before anything is shuffled.
     """
     slim = lines.select("corpus", "line_no", (F.length("line") == 0).alias("_empty"))
-    first = slim.groupBy("corpus").agg(
-        F.count(F.lit(1)).alias("total_lines"),
-        F.min(F.when(F.col("_empty"), F.col("line_no"))).alias("first_empty_line_no"),
+    first = broadcast_if_small(
+        slim.groupBy("corpus").agg(
+            F.count(F.lit(1)).alias("total_lines"),
+            F.min(F.when(F.col("_empty"), F.col("line_no"))).alias("first_empty_line_no"),
+        )
     )
     before = (
         slim.join(first.select("corpus", "first_empty_line_no"), "corpus")
@@ -102,8 +105,8 @@ def usable_lines(lines: DataFrame, population_cap: int = DEFAULT_POPULATION) ->
 
 def lines_before_first_empty(lines: DataFrame) -> DataFrame:
     """Keep each corpus's lines that come before its first zero-length line."""
-    first_empty = lines.where(F.length("line") == 0).groupBy("corpus").agg(
-        F.min("line_no").alias("_stop_at")
+    first_empty = broadcast_if_small(
+        lines.where(F.length("line") == 0).groupBy("corpus").agg(F.min("line_no").alias("_stop_at"))
     )
     return (
         lines.join(first_empty, "corpus", "left")

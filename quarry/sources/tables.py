@@ -32,6 +32,22 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(df) if name in PARSED_BEFORE_SHUFFLE else df
 
 
+# Per-key lookup tables (one row per corpus, file or request) are broadcast up to this
+# many rows; beyond it they are joined by a shuffle, with adaptive skew handling.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Store a small derived table once, count it, and mark it for broadcast if it fits.
+
+    Joining a per-key table back to the rows it was derived from by a shuffle would
+    send every row of a hot key (a corpus or file with a third of all rows) to one
+    task; broadcasting the counted table keeps those rows where they are.
+    """
+    stored = df.checkpoint()
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
     cores = df.sparkSession.sparkContext.defaultParallelism
