@@ -154,16 +154,9 @@ def top_words_for_seed(
     Draws 10,000 lines from the corpus with the seed, counts their non-stop words and
     writes the top ``k`` words, one per line in rank order, to ``out_path``.
     """
-    spark_requests = spark.createDataFrame(
-        [(0, seed, corpus)], "request_id BIGINT, user_id STRING, corpus STRING"
-    )
+    request = spark.createDataFrame([(0, seed, corpus)], "request_id BIGINT, user_id STRING, corpus STRING")
     lines, _, usable = _requests(spark, data_dir)
-    stop = load(spark, data_dir, "stop_words")
-    draws = sampling.seed_draws(spark_requests, usable)
-    mult = sampling.drawn_line_multiplicity(draws)
-    drawn = mult.join(lines.select("corpus", "line_no", "line"), ["corpus", "line_no"])
-    toks = words.tokenized_lines(drawn, stop)
-    counts = words.word_counts(words.words_of(toks, ["request_id"], weight="k"), ["request_id"], weight="k")
+    counts = sampled_counts_for(request, lines, load(spark, data_dir, "stop_words"), usable)
     top = words.top_k(counts, ["request_id"], k).checkpoint()
     top.coalesce(1).sortWithinPartitions("rank").select("word").write.mode("overwrite").option(
         "lineSep", "\n"

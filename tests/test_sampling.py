@@ -50,3 +50,15 @@ def test_generator_draws_equal_python(spark):
         want = [rng.randint(0, 49_999) for _ in range(10_000)]
         assert [got[rid][i] for i in range(10_000)] == want
     assert [got[0][i] for i in range(5)] == [23703, 5286, 16808, 23782, 13939]
+
+
+def test_top_words_for_one_seed_match_the_request_job(spark, sf001, scratch_dir):
+    from quarry.plans import words as W
+
+    req = spark.read.parquet(f"{sf001}/sample_requests.parquet").where("user_id IS NOT NULL").orderBy("request_id").first()
+    out = f"{scratch_dir}/seed-word-list"
+    top = W.top_words_for_seed(spark, sf001, req.corpus, req.user_id, out).collect()
+    batch = [r for r in W.sampled_top_words(spark, sf001).collect() if r.request_id == req.request_id]
+    assert sorted((r.rank, r.word, r.n) for r in top) == sorted((r.rank, r.word, r.n) for r in batch)
+    written = [r.value for r in spark.read.text(out).collect()]
+    assert written == [w for _, w, _ in sorted((r.rank, r.word, r.n) for r in top)]
