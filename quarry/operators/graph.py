@@ -492,10 +492,65 @@ def reach_estimates(spark: SparkSession, edges: DataFrame, vertices: DataFrame,
     return sk.select(KEY, "vertex", F.col("est").cast("double").alias("reach"))
 
 
-def approx_reachable_pairs(spark: SparkSession, edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """(request_id, vertices, reachable_pairs): exact vertex count, estimated connected pairs."""
-    reach = reach_estimates(spark, edges, vertices)
-    return reach.groupBy(KEY).agg(
-        F.count(F.lit(1)).cast("bigint").alias("vertices"),
-        F.sum(F.col("reach") - 1).cast("double").alias("reachable_pairs"),
+def approx_reachable_pairs(
+    spark: SparkSession, edges: DataFrame, vertices: DataFrame, small_graph_vertices: int = SMALL_GRAPH_VERTICES
+) -> DataFrame:
+    """(request_id, vertices, reachable_pairs): exact vertex count, estimated connected pairs.
+
+    Graphs of at most ``small_graph_vertices`` vertices are counted exactly inside their
+    one task (a search per vertex that keeps only a count, one row per graph); larger
+    graphs use the HyperLogLog rounds of :func:`reach_estimates`. Neither lists pairs.
+    """
+    small, large, has_large = _split_by_size(edges, small_graph_vertices)
+    result = _count_reach_per_graph(
+        edges.join(small, KEY, "left_semi"), vertices.join(small, KEY, "left_semi")
+    )
+    if has_large:
+        reach = reach_estimates(
+            spark, edges.join(large, KEY, "left_semi"), vertices.join(large, KEY, "left_semi")
+        )
+        result = result.unionByName(
+            reach.groupBy(KEY).agg(
+                F.count(F.lit(1)).cast("bigint").alias("vertices"),
+                F.sum(F.col("reach") - 1).cast("double").alias("reachable_pairs"),
+            )
+        )
+    return result
+
+
+def _count_reach_per_graph(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Exact connected-pair count of each bounded graph, one output row per graph."""
+    arcs = _arcs(edges)
+    verts = vertices.select(F.col(KEY).alias("_src_key"), "vertex")
+    empty = pd.DataFrame(
+        {KEY: pd.Series([], dtype="int64"), "vertices": pd.Series([], dtype="int64"),
+         "reachable_pairs": pd.Series([], dtype="float64")}
+    )
+
+    def count(arc_pdf: pd.DataFrame, vert_pdf: pd.DataFrame) -> pd.DataFrame:
+        if vert_pdf.empty:
+            return empty
+        out = {}
+        for a, b in zip(arc_pdf["src"], arc_pdf["dst"]):
+            out.setdefault(a, []).append(b)
+        total = 0
+        for s in vert_pdf["vertex"]:
+            seen = {s}
+            stack = [s]
+            while stack:
+                for w in out.get(stack.pop(), ()):
+                    if w not in seen:
+                        seen.add(w)
+                        stack.append(w)
+            total += len(seen) - 1
+        return pd.DataFrame(
+            {KEY: [vert_pdf["_src_key"].iloc[0]], "vertices": [len(vert_pdf)], "reachable_pairs": [float(total)]}
+        )
+
+    n = _python_partitions(edges)
+    return (
+        arcs.repartition(n, KEY)
+        .groupBy(KEY)
+        .cogroup(verts.repartition(n, "_src_key").groupBy("_src_key"))
+        .applyInPandas(count, f"{KEY} bigint, vertices bigint, reachable_pairs double")
     )

@@ -207,3 +207,20 @@ def test_all_pairs_same_for_small_and_large_graph_paths(spark):
     small = G.all_pair_distances(spark, edges, verts)
     large = G.all_pair_distances(spark, edges, verts, small_graph_vertices=0)
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+
+
+def test_reach_counts_same_for_small_and_large_graph_paths(spark):
+    rng = random.Random(13)
+    graphs = []
+    for _ in range(5):
+        names = [f"v{i}" for i in range(rng.randint(2, 10))]
+        graphs.append(",".join(f"{rng.choice(names)}->{rng.choice(names)}" for _ in range(rng.randint(1, 18))))
+    valid = R.validated_requests(requests_df(spark, graphs))
+    edges = G.graph_edges(valid)
+    verts = G.graph_vertices(edges)
+    small = G.approx_reachable_pairs(spark, edges, verts)
+    large = G.approx_reachable_pairs(spark, edges, verts, small_graph_vertices=0)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+    for i, g in enumerate(graphs):
+        exact = sum(1 for (s, t), d in bfs_all_pairs(g).items() if s != t and d != -1)
+        assert {r.request_id: r.reachable_pairs for r in small.collect()}[i] == exact
