@@ -22,6 +22,7 @@ MERGED_SCHEMA = (
 
 
 def validated_requests(requests: DataFrame) -> DataFrame:
+    """Distinct requests with their graph text, status and edge count."""
     return G.validate_requests(G.parse_requests(requests))
 
 
