@@ -374,7 +374,11 @@ def latest_per_pair(distances: DataFrame, valid: DataFrame) -> DataFrame:
         F.max(F.struct("received_at", KEY, "distance")).alias("_m")
     )
     return best.select(
-        "source", "destination", F.col("_m.distance").alias("distance"), F.col(f"_m.{KEY}").alias(KEY)
+        "source",
+        "destination",
+        F.col("_m.distance").alias("distance"),
+        F.col(f"_m.{KEY}").alias(KEY),
+        F.col("_m.received_at").alias("received_at"),
     )
 
 

@@ -26,6 +26,11 @@ def validated_requests(requests: DataFrame) -> DataFrame:
     return G.validate_requests(G.parse_requests(requests))
 
 
+def stored_valid_requests(requests: DataFrame) -> DataFrame:
+    """Validated requests stored once, for jobs that use them in several branches."""
+    return validated_requests(requests).checkpoint()
+
+
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated_requests(load(spark, data_dir, "route_requests"))
 
@@ -118,11 +123,11 @@ def refresh_distance_table(spark: SparkSession, requests: DataFrame, table_path:
     checked for duplicate keys before one overwrite replaces the old ones.
     """
     ensure_table(spark, table_path, DISTANCE_SCHEMA)
-    valid = validated_requests(requests)
+    valid = stored_valid_requests(requests)
     latest = G.latest_ok_request(valid).where(F.col(G.KEY).isNotNull())
     if latest.isEmpty():
         return spark.read.parquet(table_path)
-    edges = G.graph_edges(valid.join(latest, G.KEY, "left_semi"))
+    edges = G.graph_edges(valid.join(latest, G.KEY, "left_semi")).checkpoint()
     rows = G.all_pair_distances(spark, edges, G.graph_vertices(edges)).select(
         "source", "destination", "distance"
     )
@@ -145,10 +150,10 @@ def merge_distance_table(spark: SparkSession, requests: DataFrame, table_path: s
     winning request's arrival time to compare later merges against.
     """
     ensure_table(spark, table_path, MERGED_SCHEMA)
-    valid = validated_requests(requests)
-    edges = G.graph_edges(valid)
-    new = G.latest_per_pair(G.all_pair_distances(spark, edges, G.graph_vertices(edges)), valid)
-    new = new.join(valid.select(G.KEY, "received_at"), G.KEY)
+    valid = stored_valid_requests(requests)
+    edges = G.graph_edges(valid).checkpoint()
+    vertices = G.graph_vertices(edges).checkpoint()
+    new = G.latest_per_pair(G.all_pair_distances(spark, edges, vertices), valid)
     old = spark.read.parquet(table_path)
     both = old.unionByName(new.select(*old.columns))
     merged = both.groupBy("source", "destination").agg(
@@ -188,7 +193,7 @@ def hop_distance_at_question_time(spark: SparkSession, requests: DataFrame, ques
     or before asked_at (an as-of lookup). Only the asked sources are traversed, each
     in its own graph.
     """
-    valid = validated_requests(requests)
+    valid = stored_valid_requests(requests)
     ok = valid.where(F.col("status") == "ok").select(
         F.col("received_at").alias("t"), F.struct("received_at", G.KEY).alias("_cur")
     )
@@ -201,7 +206,7 @@ def hop_distance_at_question_time(spark: SparkSession, requests: DataFrame, ques
         F.col(G.KEY).isNotNull() & F.col("source").isNotNull() & F.col("destination").isNotNull()
     )
     sources = wanted.select(G.KEY, "source").distinct()
-    edges = G.graph_edges(valid.join(sources.select(G.KEY).distinct(), G.KEY, "left_semi"))
+    edges = G.graph_edges(valid.join(sources.select(G.KEY).distinct(), G.KEY, "left_semi")).checkpoint()
     reach = G.hop_distances(spark, edges, sources)
     answered = asked.join(reach, [G.KEY, "source", "destination"], "left")
     distance = (
