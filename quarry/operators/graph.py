@@ -120,6 +120,10 @@ def _split_by_size(edges: DataFrame, small_graph_vertices: int):
     return small, large, not large.isEmpty()
 
 
+def _group_count(keys: DataFrame) -> int:
+    return keys.count()
+
+
 def hop_distances(
     spark: SparkSession, edges: DataFrame, sources: DataFrame, small_graph_vertices: int = SMALL_GRAPH_VERTICES
 ) -> DataFrame:
@@ -137,7 +141,7 @@ def hop_distances(
     """
     small, large, has_large = _split_by_size(edges, small_graph_vertices)
     result = _bfs_per_graph(
-        edges.join(small, KEY, "left_semi"), sources.join(small, KEY, "left_semi")
+        edges.join(small, KEY, "left_semi"), sources.join(small, KEY, "left_semi"), groups=_group_count(small)
     )
     if has_large:
         result = result.unionByName(
@@ -148,7 +152,9 @@ def hop_distances(
     return result
 
 
-def _bfs_per_graph(edges: DataFrame, sources: DataFrame, every_pair: bool = False) -> DataFrame:
+def _bfs_per_graph(
+    edges: DataFrame, sources: DataFrame, every_pair: bool = False, groups: int | None = None
+) -> DataFrame:
     """Breadth-first search from every source of a bounded graph, one graph per group.
 
     With ``every_pair`` the sources are all of the graph's vertices and every ordered
@@ -196,7 +202,7 @@ def _bfs_per_graph(edges: DataFrame, sources: DataFrame, every_pair: bool = Fals
     # The search costs per arc, not per byte: spread graphs over the configured shuffle
     # partitions instead of letting adaptive execution merge a few small inputs into
     # one Python task.
-    n = _python_partitions(edges)
+    n = _python_partitions(edges, groups)
     return (
         arcs.repartition(n, KEY)
         .groupBy(KEY)
@@ -217,9 +223,12 @@ def _no_distances() -> pd.DataFrame:
     )
 
 
-def _python_partitions(df: DataFrame) -> int:
+def _python_partitions(df: DataFrame, groups: int | None = None) -> int:
+    """Partitions for a Python step: the shuffle setting (at least the cores), but never
+    more than there are groups to spread."""
     spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(1, min(n, groups)) if groups is not None else n
 
 
 def expand_frontier(level: DataFrame, arcs: DataFrame, reached: DataFrame) -> DataFrame:
@@ -318,7 +327,10 @@ def all_pair_distances(
     small, large, has_large = _split_by_size(edges, small_graph_vertices)
     sources = vertices.select(KEY, F.col("vertex").alias("source"))
     result = _bfs_per_graph(
-        edges.join(small, KEY, "left_semi"), sources.join(small, KEY, "left_semi"), every_pair=True
+        edges.join(small, KEY, "left_semi"),
+        sources.join(small, KEY, "left_semi"),
+        every_pair=True,
+        groups=_group_count(small),
     )
     if has_large:
         big_edges = edges.join(large, KEY, "left_semi")
@@ -441,7 +453,7 @@ def stack_search_distances(adjacency: DataFrame, vertices: DataFrame, block: int
             {KEY: [rid] * len(col_s), "source": col_s, "destination": col_t, "distance": col_d}
         )
 
-    n = _python_partitions(adjacency)
+    n = _python_partitions(adjacency, groups.agg(F.sum("_g")).first()[0] or 1)
     return (
         adj.repartition(n, KEY, "_part")
         .groupBy(KEY, "_part")
@@ -507,7 +519,7 @@ def approx_reachable_pairs(
     """
     small, large, has_large = _split_by_size(edges, small_graph_vertices)
     result = _count_reach_per_graph(
-        edges.join(small, KEY, "left_semi"), vertices.join(small, KEY, "left_semi")
+        edges.join(small, KEY, "left_semi"), vertices.join(small, KEY, "left_semi"), _group_count(small)
     )
     if has_large:
         reach = reach_estimates(
@@ -522,7 +534,7 @@ def approx_reachable_pairs(
     return result
 
 
-def _count_reach_per_graph(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+def _count_reach_per_graph(edges: DataFrame, vertices: DataFrame, groups: int | None = None) -> DataFrame:
     """Exact connected-pair count of each bounded graph, one output row per graph."""
     arcs = _arcs(edges)
     verts = vertices.select(F.col(KEY).alias("_src_key"), "vertex")
@@ -551,7 +563,7 @@ def _count_reach_per_graph(edges: DataFrame, vertices: DataFrame) -> DataFrame:
             {KEY: [vert_pdf["_src_key"].iloc[0]], "vertices": [len(vert_pdf)], "reachable_pairs": [float(total)]}
         )
 
-    n = _python_partitions(edges)
+    n = _python_partitions(edges, groups)
     return (
         arcs.repartition(n, KEY)
         .groupBy(KEY)

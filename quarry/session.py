@@ -2,12 +2,15 @@
 
 Iterative jobs (graph traversal, two-pass line numbering) cut their lineage with
 ``DataFrame.checkpoint()``. That needs a folder every executor can reach, which a
-cluster names in ``spark.checkpoint.dir``. The library reads that setting and never
-invents a machine-local folder; callers that run locally (tests, examples) set it.
+cluster names in ``spark.checkpoint.dir``. The library reads that setting. Only a
+session whose master is local (one machine, where any folder is shared by all its
+executors) gets a fresh scratch folder when the setting is missing; on a cluster a
+missing setting is an error, never a machine-local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +25,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
