@@ -397,7 +397,14 @@ def latest_per_pair(distances: DataFrame, valid: DataFrame) -> DataFrame:
 # --- last-in-first-out search ---------------------------------------------------------
 
 
-def stack_search_distances(adjacency: DataFrame, vertices: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+# The stack search copies a graph's adjacency to each of its source blocks; at most this
+# many blocks per graph keeps the copies to a bounded multiple of the edges.
+MAX_SEARCH_BLOCKS = 64
+
+
+def stack_search_distances(
+    adjacency: DataFrame, vertices: DataFrame, block: int = PAIR_BLOCK, max_blocks: int = MAX_SEARCH_BLOCKS
+) -> DataFrame:
     """Distances reported by a last-in-first-out search, for every ordered vertex pair.
 
     From source s, a stack starts with (s, 0) and s marked visited. The most recent
@@ -409,10 +416,13 @@ def stack_search_distances(adjacency: DataFrame, vertices: DataFrame, block: int
 
     The search is sequential per source, so it runs as a small Python helper per
     (graph, block of sources): each block receives its sources and a copy of its graph's
-    adjacency lists, and a graph with many vertices is spread over many blocks.
+    adjacency lists, and a graph with many vertices is spread over up to ``max_blocks``
+    blocks, so the copies stay a bounded multiple of its edges.
     """
     counts = vertices.groupBy(KEY).agg(F.count(F.lit(1)).alias("_v"))
-    groups = counts.select(KEY, F.ceil(F.col("_v") / block).cast("int").alias("_g"))
+    groups = counts.select(
+        KEY, F.least(F.ceil(F.col("_v") / block), F.lit(max_blocks)).cast("int").alias("_g")
+    )
     adj = adjacency.join(groups, KEY).select(
         KEY, "src", "neighbors", F.explode(F.sequence(F.lit(0), F.col("_g") - 1)).alias("_part")
     )

@@ -82,7 +82,7 @@ def test_stack_search_matches_model_and_never_undercuts(spark):
     edges = G.graph_edges(valid)
     verts = G.graph_vertices(edges)
     got = {}
-    for r in G.stack_search_distances(G.graph_adjacency(edges), verts, block=2).collect():
+    for r in G.stack_search_distances(G.graph_adjacency(edges), verts, block=2, max_blocks=3).collect():
         got.setdefault(r.request_id, {})[(r.source, r.destination)] = r.distance
     shortest = {}
     for r in G.all_pair_distances(spark, edges, verts).collect():
