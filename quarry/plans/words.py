@@ -272,3 +272,6 @@ SELECT request_id, rank::INT AS rank, word, n FROM (
   FROM sampled_counts) WHERE rank <= 20"""
 
 WORD_COUNT_STREAM_SQL = f"WITH {_TOKENS_SQL} SELECT corpus, word, count(*)::BIGINT AS n FROM tokens GROUP BY ALL"
+
+# Corpus files written from corpus_lines and read back give corpus_lines itself.
+CORPUS_LINE_SCAN_SQL = "SELECT corpus, line_no, line FROM corpus_lines"
