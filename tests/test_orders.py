@@ -95,3 +95,30 @@ def test_newest_export_wins(spark):
     df = spark.createDataFrame(rows, "file_name string, exported_at timestamp_ntz, line_no bigint, OrderID bigint, OrderStatus string")
     got = {r.OrderID: r.OrderStatus for r in O.newest_per_order(df).collect()}
     assert got == {1: "Delivered", 2: "Pending"}
+
+
+def test_merge_by_order_id_is_order_free_and_idempotent(spark, scratch_dir):
+    from quarry.plans import orders as P
+
+    # Made-up exports of the same orders with changing statuses.
+    files = {
+        "e1.csv": [HEADER, "1,10,P,Toys,5,d,1,C,Cash,Pending", "2,10,P,Toys,5,d,1,C,Cash,Pending"],
+        "e2.csv": [SHUFFLED, "C,1,5,Toys,Cash,10,1,Shipped,P,d", "C,3,5,Toys,Cash,10,1,Pending,P,d"],
+        "e3.csv": [HEADER, "1,10,P,Toys,5,d,1,C,Cash,Delivered", "1,10,P,Toys,5,d,1,C,Cash,Returned"],
+    }
+    rows = []
+    for day, (name, lines) in enumerate(files.items(), start=1):
+        for i, line in enumerate(lines, start=1):
+            rows.append((name, dt.datetime(2026, 3, day), i, line))
+    lines = spark.createDataFrame(rows, "file_name string, exported_at timestamp_ntz, line_no bigint, line string")
+    typed = P.typed_rows(lines)
+    at_once = P.merge_orders(spark, typed, f"{scratch_dir}/merge-orders-all")
+    path = f"{scratch_dir}/merge-orders-each"
+    for name in ["e1.csv", "e2.csv", "e3.csv", "e1.csv"]:
+        P.merge_orders(spark, typed.where(typed.file_name == name), path)
+    one_by_one = spark.read.parquet(path)
+    cols = ["OrderID", "OrderStatus", "exported_at"]
+    a = sorted(tuple(r) for r in at_once.select(*cols).collect())
+    b = sorted(tuple(r) for r in one_by_one.select(*cols).collect())
+    assert a == b
+    assert {r[0]: r[1] for r in a} == {1: "Returned", 2: "Pending", 3: "Pending"}
