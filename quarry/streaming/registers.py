@@ -95,7 +95,7 @@ def start_register_reads(
     Both streams are unioned into one query. Accepted writes are appended to a history
     folder per batch; a read is answered once the update stream has passed its read
     time (all writes received at or before it are then known), otherwise it waits in a
-    pending folder. Answers go to ``out_dir/batch_id=N``. Call :func:`drain_reads` when
+    pending folder. Writes are expected in received_at order, as the update log is. Answers go to ``out_dir/batch_id=N``. Call :func:`drain_reads` when
     both streams are complete to answer what is still pending.
     """
     updates = spark.readStream.schema(UPDATE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(updates_dir)
@@ -132,8 +132,10 @@ def start_register_reads(
             ready = open_reads.where(F.lit(False))
             later = open_reads
         else:
-            ready = open_reads.where(F.col("read_at") <= F.lit(reached))
-            later = open_reads.where(F.col("read_at") > F.lit(reached))
+            # Writes arrive in received_at order, so every write received before the newest
+            # arrival seen is known; one received at that very instant may still follow.
+            ready = open_reads.where(F.col("read_at") < F.lit(reached))
+            later = open_reads.where(F.col("read_at") >= F.lit(reached))
         answers = _answer(history.join(ready.select("key").distinct(), "key", "left_semi"), ready)
         answers.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
         later.write.mode("overwrite").parquet(batch_folder(pending_dir, batch_id))
