@@ -41,3 +41,12 @@ def test_register_values_aggregate_partially_before_the_shuffle(spark, sf001):
     acks = ops.acknowledge(ops.distinct_updates(load(spark, sf001, "register_updates")))
     plan = plan_of(ops.latest_values(acks))
     assert "partial_max" in plan
+
+
+def test_line_bound_of_sampling_reaches_the_scan(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = plan_of(W.sampled_lines(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "LessThan(line_no,50000)" in plan
