@@ -1,11 +1,17 @@
 """Route-graph operators: request parsing, edges, vertices, adjacency and hop distances.
 
 A route request carries a graph as text, ``Src->Dst,Src->Dst,...``. Graphs become edge
-rows keyed by request, and every graph of a batch is traversed at once: a breadth-
-first search seeded from many sources is a loop of equi-joins (frontier x edges),
-an anti join against what each source has already reached, and a checkpoint that
-cuts the lineage. There is one round per hop level across all graphs, the driver only
-counts the new frontier, and no graph is ever gathered into one task.
+rows keyed by request. Distances are computed for every graph of a batch at once, in
+two exact ways chosen by graph size:
+
+- a graph of at most ``SMALL_GRAPH_VERTICES`` vertices is one bounded group, searched
+  breadth-first per source inside a single task (no job per hop level);
+- a larger graph is traversed by join rounds spread over the cluster: frontier x arcs,
+  an anti join against what each source has already reached, and a checkpoint per hop
+  level that cuts the lineage. The driver only checks whether the new frontier is empty.
+
+All-pairs output is generated in blocks of sources, and reach is estimated with one
+HyperLogLog sketch per vertex, so neither puts a large graph's pairs in one task.
 """
 
 from __future__ import annotations
