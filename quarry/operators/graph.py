@@ -131,7 +131,11 @@ def _group_count(keys: DataFrame) -> int:
 
 
 def hop_distances(
-    spark: SparkSession, edges: DataFrame, sources: DataFrame, small_graph_vertices: int = SMALL_GRAPH_VERTICES
+    spark: SparkSession,
+    edges: DataFrame,
+    sources: DataFrame,
+    small_graph_vertices: int = SMALL_GRAPH_VERTICES,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
     """Fewest directed edges from each source to every vertex it reaches.
 
@@ -143,16 +147,21 @@ def hop_distances(
     search per source runs in a few microseconds per arc. Larger graphs are traversed by
     :func:`hop_distances_by_joins`, which spreads one graph over the whole cluster.
     Both give the same exact distances; the split only avoids a round of jobs per hop
-    level for the many small graphs.
+    level for the many small graphs. ``targets`` (request_id, source, destination) lets
+    the join rounds stop early once every target of a source is reached.
     """
     small, large, has_large = _split_by_size(edges, small_graph_vertices)
     result = _bfs_per_graph(
         edges.join(small, KEY, "left_semi"), sources.join(small, KEY, "left_semi"), groups=_group_count(small)
     )
     if has_large:
+        big_targets = None if targets is None else targets.join(large, KEY, "left_semi")
         result = result.unionByName(
             hop_distances_by_joins(
-                spark, edges.join(large, KEY, "left_semi"), sources.join(large, KEY, "left_semi")
+                spark,
+                edges.join(large, KEY, "left_semi"),
+                sources.join(large, KEY, "left_semi"),
+                big_targets,
             )
         )
     return result
@@ -253,7 +262,9 @@ def expand_frontier(level: DataFrame, arcs: DataFrame, reached: DataFrame) -> Da
     )
 
 
-def hop_distances_by_joins(spark: SparkSession, edges: DataFrame, sources: DataFrame) -> DataFrame:
+def hop_distances_by_joins(
+    spark: SparkSession, edges: DataFrame, sources: DataFrame, targets: DataFrame | None = None
+) -> DataFrame:
     """Fewest directed edges from each source to every vertex it reaches, by join rounds.
 
     ``sources`` holds (request_id, source). Returns (request_id, source, destination,
@@ -261,6 +272,10 @@ def hop_distances_by_joins(spark: SparkSession, edges: DataFrame, sources: DataF
     Level k+1 is the set of arcs leaving level k, minus anything the source reached
     at an earlier level. Each level is checkpointed, so lineage stays one level deep
     and lost executors recompute at most one round.
+
+    With ``targets`` (request_id, source, destination), a source stops expanding once all
+    of its targets are reached, and the search ends when no target is left; pairs other
+    than the targets may then be missing, but every target has its shortest distance.
     """
     checkpoint_dir(spark)
     arcs = _arcs(edges).select(KEY, F.col("src").alias("vertex"), F.col("dst").alias("_next")).checkpoint()
@@ -272,7 +287,19 @@ def hop_distances_by_joins(spark: SparkSession, edges: DataFrame, sources: DataF
     )
     levels = [level]
     reached = level.select(KEY, "source", "vertex")
+    pending = None
+    if targets is not None:
+        pending = (
+            targets.select(KEY, "source", F.col("destination").alias("vertex"))
+            .distinct()
+            .join(reached, [KEY, "source", "vertex"], "left_anti")
+            .checkpoint()
+        )
     for depth in range(1, MAX_LEVELS + 1):
+        if pending is not None:
+            if pending.isEmpty():
+                break
+            level = level.join(pending.select(KEY, "source").distinct(), [KEY, "source"], "left_semi")
         step = (
             expand_frontier(level, arcs, reached)
             .withColumn("distance", F.lit(depth).cast("bigint"))
@@ -282,6 +309,10 @@ def hop_distances_by_joins(spark: SparkSession, edges: DataFrame, sources: DataF
             break
         levels.append(step)
         reached = reached.unionByName(step.select(KEY, "source", "vertex"))
+        if pending is not None:
+            pending = pending.join(
+                step.select(KEY, "source", "vertex"), [KEY, "source", "vertex"], "left_anti"
+            ).checkpoint()
         level = step
     else:
         raise RuntimeError(f"traversal did not settle within {MAX_LEVELS} levels")

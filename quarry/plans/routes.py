@@ -201,13 +201,14 @@ def hop_distance_at_question_time(spark: SparkSession, requests: DataFrame, ques
     current = asof_max(ok, probes, [], "_cur", "question_id").select(
         "question_id", F.col(f"_cur.{G.KEY}").alias(G.KEY)
     )
-    asked = questions.join(current, "question_id")
+    asked = questions.join(current, "question_id").checkpoint()
     wanted = asked.where(
         F.col(G.KEY).isNotNull() & F.col("source").isNotNull() & F.col("destination").isNotNull()
     )
     sources = wanted.select(G.KEY, "source").distinct()
     edges = G.graph_edges(valid.join(sources.select(G.KEY).distinct(), G.KEY, "left_semi")).checkpoint()
-    reach = G.hop_distances(spark, edges, sources)
+    targets = wanted.select(G.KEY, "source", "destination")
+    reach = G.hop_distances(spark, edges, sources, targets=targets)
     answered = asked.join(reach, [G.KEY, "source", "destination"], "left")
     distance = (
         F.when(F.col(G.KEY).isNull() | F.col("source").isNull() | F.col("destination").isNull(), None)

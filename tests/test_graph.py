@@ -224,3 +224,23 @@ def test_reach_counts_same_for_small_and_large_graph_paths(spark):
     for i, g in enumerate(graphs):
         exact = sum(1 for (s, t), d in bfs_all_pairs(g).items() if s != t and d != -1)
         assert {r.request_id: r.reachable_pairs for r in small.collect()}[i] == exact
+
+
+def test_join_rounds_stop_early_but_find_every_target(spark):
+    rng = random.Random(21)
+    graphs = []
+    for _ in range(4):
+        names = [f"v{i}" for i in range(rng.randint(3, 12))]
+        graphs.append(",".join(f"{rng.choice(names)}->{rng.choice(names)}" for _ in range(rng.randint(2, 20))))
+    valid = R.validated_requests(requests_df(spark, graphs))
+    edges = G.graph_edges(valid)
+    verts = G.graph_vertices(edges).collect()
+    asked = [(v.request_id, v.vertex, rng.choice([w.vertex for w in verts if w.request_id == v.request_id]))
+             for v in verts if rng.random() < 0.5]
+    targets = spark.createDataFrame(asked, "request_id bigint, source string, destination string")
+    sources = targets.select("request_id", "source").distinct()
+    early = G.hop_distances(spark, edges, sources, small_graph_vertices=0, targets=targets)
+    got = {(r.request_id, r.source, r.destination): r.distance for r in early.collect()}
+    for rid, s, t in asked:
+        want = bfs_all_pairs(graphs[rid])[(s, t)]
+        assert got.get((rid, s, t), -1) == want
