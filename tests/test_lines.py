@@ -33,3 +33,20 @@ def test_dense_numbers_across_many_splits(spark, scratch_dir):
         by_corpus.setdefault(r.corpus, {})[r.line_no] = r.line
     for name, lines in files.items():
         assert by_corpus[name] == dict(enumerate(lines))
+
+
+def test_nested_folders_number_each_file_from_one(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "nested-exports")
+    files = {}
+    for folder in ("a", "b/c"):
+        os.makedirs(os.path.join(root, folder), exist_ok=True)
+        for n in range(2):
+            path = os.path.join(root, folder, f"part-{n}.csv")
+            lines = [f"{folder}-{n}-{i}" for i in range(37 + n)] + [""]
+            write(path, lines)
+            files[os.path.realpath(path)] = lines
+    got = read_numbered_lines(spark, root, first_line=1, recursive=True).collect()
+    by_file = {}
+    for r in got:
+        by_file.setdefault(os.path.realpath(r.file_path.removeprefix("file:")), {})[r.line_no] = r.line
+    assert by_file == {p: {i + 1: line for i, line in enumerate(lines)} for p, lines in files.items()}
