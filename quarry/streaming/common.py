@@ -21,6 +21,11 @@ def earlier_batches(spark: SparkSession, root: str, batch_id: int, schema: str)
     return df.where(df.batch_id < batch_id).drop("batch_id")
 
 
+def trigger_options(available_now: bool, interval: str = "1 minute") -> dict:
+    """Trigger keywords: process what is there and stop, or keep polling at ``interval``."""
+    return {"availableNow": True} if available_now else {"processingTime": interval}
+
+
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an available-now trigger and surface its error."""
     query.awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import orders as O
 from quarry.sources.lines import number_lines, with_positions
-from quarry.streaming.common import batch_folder
+from quarry.streaming.common import batch_folder, trigger_options
 
 
 def start_order_filter(
@@ -43,7 +43,7 @@ def start_order_filter(
     writer = with_positions(source).writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = writer.trigger(**trigger_options(available_now))
     return writer.start()
 
 

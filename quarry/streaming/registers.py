@@ -10,7 +10,7 @@ from quarry.operators import registers as RG
 from quarry.operators.asof import asof_max
 from quarry.session import child_names, path_exists
 from quarry.sources.tables import ensure_table, replace_table
-from quarry.streaming.common import batch_folder, earlier_batches
+from quarry.streaming.common import batch_folder, earlier_batches, trigger_options
 
 UPDATE_SCHEMA = (
     "update_id BIGINT, key STRING, seq BIGINT, sent_at TIMESTAMP_NTZ, "
@@ -46,6 +46,7 @@ def start_registers(
     acks_dir: str,
     checkpoint: str,
     files_per_batch: int = 1,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Validate and apply every write arriving under ``updates_dir``.
 
@@ -66,7 +67,7 @@ def start_registers(
     return (
         updates.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger_options(available_now))
         .start()
     )
 
@@ -89,6 +90,7 @@ def start_register_reads(
     out_dir: str,
     checkpoint: str,
     files_per_batch: int = 1,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Answer reads arriving on one stream with the value held at read time.
 
@@ -143,7 +145,7 @@ def start_register_reads(
     return (
         both.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger_options(available_now))
         .start()
     )
 

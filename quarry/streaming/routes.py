@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.operators import graph as G
 from quarry.plans.routes import validated_requests
 from quarry.sources.tables import ensure_table, replace_table
-from quarry.streaming.common import batch_folder
+from quarry.streaming.common import batch_folder, trigger_options
 
 REQUEST_SCHEMA = "request_id BIGINT, received_at TIMESTAMP_NTZ, body STRING"
 QUESTION_SCHEMA = (
@@ -29,6 +29,7 @@ def start_distance_refresh(
     rejected_dir: str,
     checkpoint: str,
     files_per_batch: int = 1,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Replace the distance table with each micro-batch's last valid graph.
 
@@ -69,7 +70,7 @@ def start_distance_refresh(
     return (
         requests.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger_options(available_now))
         .start()
     )
 
@@ -81,6 +82,7 @@ def start_distance_answers(
     out_dir: str,
     checkpoint: str,
     files_per_batch: int = 1,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Answer questions arriving under ``questions_dir`` from a fixed distance table.
 
@@ -96,6 +98,6 @@ def start_distance_answers(
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**trigger_options(available_now))
         .start()
     )
