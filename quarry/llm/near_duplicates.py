@@ -211,6 +211,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8) -> Data
     )
 
 
+def one_of_each_group(docs: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
+    """``docs`` without near copies: of each group, the document with the least doc_id stays.
+
+    Of several rows with that doc_id one stays. Rows without a doc_id all stay.
+    """
+    groups = near_duplicates(docs, width, least).where("doc_id is not null")
+    gone = groups.where("not kept").select("doc_id").distinct()
+    repeated = groups.where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    named = broadcast_if_small(gone.withColumn("_repeated", F.lit(False)).unionByName(repeated.withColumn("_repeated", F.lit(True))))
+    marked = docs.join(named, "doc_id", "left").select(*(F.col(f"`{c}`") for c in docs.columns), "_repeated")
+    single = (
+        marked.where("_repeated")
+        .select("doc_id", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
+        .groupBy("doc_id")
+        .agg(F.first("_row").alias("_row"))
+    )
+    return marked.where("_repeated is null").drop("_repeated").unionByName(single.select("_row.*"))
+
+
 def candidates(texts: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) of distinct texts that stand close in some tree of the forest."""
     size = 4 * DEPTH
