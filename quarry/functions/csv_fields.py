@@ -17,6 +17,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    "lineSep": "\n",
     # The parser allocates its input buffer for every record parsed; the default of a
     # million characters per line is wasted on one-line records.
     "inputBufferSize": "4096",
@@ -28,9 +29,11 @@ MISSING_SPELLINGS = [
     "#N/A", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 ]
 
-_QUOTED = r'"(?:[^"]|"")*"'
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A quoted field: a quote counts only at the start of a field. Possessive repeats keep the
+# matcher from recursing, so a field may have any length.
+_QUOTED = r'(?:(?<=,)|\A)"[^"]*+(?:""[^"]*+)*+"'
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def field_count(line: Column) -> Column:

@@ -122,11 +122,11 @@ def refresh_distance_table(spark: SparkSession, requests: DataFrame, table_path:
     with no valid request the table keeps its rows. The new rows are computed and
     checked for duplicate keys before one overwrite replaces the old ones.
     """
-    ensure_table(spark, table_path, DISTANCE_SCHEMA)
+    held = ensure_table(spark, table_path, DISTANCE_SCHEMA)
     valid = stored_valid_requests(requests)
     latest = G.latest_ok_request(valid).where(F.col(G.KEY).isNotNull())
     if latest.isEmpty():
-        return spark.read.parquet(table_path)
+        return held
     edges = G.graph_edges(valid.join(latest, G.KEY, "left_semi")).checkpoint()
     rows = G.all_pair_distances(spark, edges, G.graph_vertices(edges)).select(
         "source", "destination", "distance"

@@ -9,8 +9,10 @@ nothing. Line numbers are rebuilt in two passes, like ``zipWithIndex``:
 2. a running sum of the split sizes in offset order gives each split's first line
    number, joined back by (file, split) - one small row per split.
 
-The per-split table is checkpointed and counted before it is broadcast, so the
-broadcast is of a known size; beyond the bound it is joined by a shuffle instead.
+Both passes read one stored copy of the lines. Two reads of the files could be split
+differently, for instance after the cluster has grown, and would not fit together. The
+per-split table is stored and counted before it is broadcast, so the broadcast is of a
+known size; beyond the bound it is joined by a shuffle instead.
 """
 
 from __future__ import annotations
@@ -64,7 +66,7 @@ def number_lines(tagged: DataFrame, first_line: int = 0) -> DataFrame:
     task, which is what the per-task row id relies on.
     """
     checkpoint_dir(tagged.sparkSession)
-    rows = tagged.withColumn("_rid", F.monotonically_increasing_id())
+    rows = tagged.withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
     extra = [c for c in rows.columns if c not in ("file_path", "_split", "_rid", "line")]
     splits = rows.groupBy("file_path", "_split").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")

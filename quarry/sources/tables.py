@@ -1,18 +1,21 @@
 """Reading the input tables and keeping keyed output tables.
 
 Input tables are Parquet files named after the table inside one folder. Output tables
-are Parquet folders with a declared key: the writers here refuse to store a key twice,
-replace a table's contents with a single overwrite, and upsert by staging the merged
-rows first (a Parquet folder cannot be overwritten while it is being read).
+are Parquet folders with a declared key. Their writers write a complete new folder beside
+the table, refuse to store a key twice, and then exchange the two folders by name. A write
+that fails leaves the table as it was; one that stops between the two renames is undone
+when the table is next opened.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.session import delete_path, path_exists, work_path
+from quarry.session import child_names, delete_path, path_exists, rename_path
 
 
 # Tables whose rows are parsed or expanded row by row before any shuffle (tokens, CSV
@@ -56,21 +59,36 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Table folders that this process has written, and so may delete once they are replaced.
+_written: set[str] = set()
+
+
+def scan_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a keyed table, after undoing a replacement that stopped halfway."""
+    undo_replacement(spark, path)
+    return spark.read.parquet(path)
+
+
+def undo_replacement(spark: SparkSession, path: str) -> None:
+    """Put the old folder back if the table's name is free because a replacement stopped."""
+    if not path_exists(spark, path):
+        parent, _, name = path.rstrip("/").rpartition("/")
+        old = sorted(x for x in child_names(spark, parent or "/") if x.startswith(f"{name}.old-"))
+        if old:
+            rename_path(spark, f"{parent}/{old[-1]}", path)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Create an empty table at ``path`` if none exists; an existing one keeps its rows."""
+    undo_replacement(spark, path)
     if not path_exists(spark, path):
         spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
-def scan_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def clear_table(spark: SparkSession, path: str) -> DataFrame:
-    """Delete every row and keep the table, with its schema, in place."""
-    schema = spark.read.parquet(path).schema
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    """Drop every row and keep the table, with its schema, in place."""
+    replace_table(spark.createDataFrame([], scan_table(spark, path).schema), path, [])
     return spark.read.parquet(path)
 
 
@@ -81,40 +99,44 @@ def duplicate_keys(df: DataFrame, keys) -> DataFrame:
 
 def check_unique(df: DataFrame, keys) -> None:
     """Raise if any key would be stored twice (one small aggregation job)."""
-    dup = duplicate_keys(df, keys).limit(1).collect()
+    dup = duplicate_keys(df, keys).limit(1).collect() if keys else []
     if dup:
         raise ValueError(f"write would store key {dict(dup[0].asDict())} twice")
 
 
 def replace_table(df: DataFrame, path: str, keys, sort_by=None) -> None:
-    """Replace the whole table with ``df`` in one overwrite, after checking the key.
+    """Replace the whole table with ``df``, which may read the table itself.
 
-    The rows are computed and checked before the old files are touched, so a failure
-    leaves the previous contents. Sorting within files by the leading key lets Parquet
-    row-group statistics skip files on lookups.
+    The rows are written once, to a folder of their own, and checked there. Only then do the
+    folders change names. The old one is deleted if this process wrote it; one that it found
+    stays beside the table. Sorting within files by the leading key lets Parquet row-group
+    statistics skip files on lookups.
     """
-    check_unique(df, keys)
-    out = df.sortWithinPartitions(*(sort_by or keys))
-    out.write.mode("overwrite").parquet(path)
+    spark, path = df.sparkSession, path.rstrip("/")
+    order = sort_by or keys
+    new, old = f"{path}.new-{uuid.uuid4().hex}", f"{path}.old-{uuid.uuid1().time:020d}"
+    try:
+        (df.sortWithinPartitions(*order) if order else df).write.mode("errorifexists").parquet(new)
+        check_unique(spark.read.parquet(new).select(*keys), keys)
+    except Exception:
+        delete_path(spark, new)
+        raise
+    undo_replacement(spark, path)
+    replaced = path_exists(spark, path)
+    if replaced:
+        rename_path(spark, path, old)
+    rename_path(spark, new, path)
+    if replaced and path in _written:
+        delete_path(spark, old)
+    _written.add(path)
 
 
 def upsert_table(
     spark: SparkSession, new_rows: DataFrame, path: str, keys, schema: StructType | str | None = None
 ) -> None:
-    """Insert rows with new keys and replace rows whose key is already stored.
-
-    ``old LEFT ANTI JOIN new UNION new`` is written to a staging folder first, because
-    Spark cannot overwrite a folder it is reading; the staged result then replaces the
-    table and the staging folder, made by this call, is removed.
-    """
-    check_unique(new_rows, keys)
+    """Insert rows with new keys and replace rows whose key is already stored."""
     if schema is not None:
         ensure_table(spark, path, schema)
-    old = spark.read.parquet(path)
-    merged = old.join(new_rows.select(*keys), list(keys), "left_anti").unionByName(
-        new_rows.select(*old.columns)
-    )
-    staging = work_path(spark, "upsert-staging")
-    merged.write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
-    delete_path(spark, staging)
+    old = scan_table(spark, path)
+    kept = old.join(new_rows.select(*keys), list(keys), "left_anti")
+    replace_table(kept.unionByName(new_rows.select(*old.columns)), path, keys)

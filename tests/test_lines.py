@@ -50,3 +50,16 @@ def test_nested_folders_number_each_file_from_one(spark, scratch_dir):
     for r in got:
         by_file.setdefault(os.path.realpath(r.file_path.removeprefix("file:")), {})[r.line_no] = r.line
     assert by_file == {p: {i + 1: line for i, line in enumerate(lines)} for p, lines in files.items()}
+
+
+def test_no_line_is_lost_when_splits_change_before_the_rows_are_read(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "resplit")
+    os.makedirs(root)
+    write(os.path.join(root, "a.txt"), [f"line {i}" for i in range(20_000)])
+    numbered = read_numbered_lines(spark, root)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        got = {r.line_no: r.line for r in numbered.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {i: f"line {i}" for i in range(20_000)}

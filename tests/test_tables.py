@@ -25,3 +25,31 @@ def test_keyed_table_lifecycle(spark, scratch_dir):
     assert rows(spark, path) == [("a", 1), ("b", 20), ("c", 3)]
     cleared = T.clear_table(spark, path)
     assert cleared.count() == 0 and cleared.schema.simpleString() == "struct<key:string,value:bigint>"
+
+
+def test_a_failed_write_leaves_the_table(spark, scratch_dir):
+    path = f"{scratch_dir}/kept"
+    T.replace_table(spark.createDataFrame([("a", 1)], SCHEMA), path, ["key"])
+    broken = spark.range(3).selectExpr("cast(id as string) key", "if(id = 2, raise_error('lost'), id) value")
+    with pytest.raises(Exception, match="lost"):
+        T.replace_table(broken, path, ["key"])
+    assert rows(spark, path) == [("a", 1)]
+
+
+def test_a_write_stopped_between_renames_is_undone(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/halfway"
+    T.replace_table(spark.createDataFrame([("a", 1)], SCHEMA), path, ["key"])
+    rename = T.rename_path
+
+    def stop(spark, source, target):
+        if ".new-" in source:
+            raise KeyboardInterrupt
+        rename(spark, source, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(T, "rename_path", stop)
+        with pytest.raises(KeyboardInterrupt):
+            T.replace_table(spark.createDataFrame([("b", 2)], SCHEMA), path, ["key"])
+    assert T.ensure_table(spark, path, SCHEMA).collect() == [("a", 1)]
+    T.upsert_table(spark, spark.createDataFrame([("b", 2)], SCHEMA), path, ["key"])
+    assert rows(spark, path) == [("a", 1), ("b", 2)]
