@@ -122,3 +122,26 @@ def test_merge_by_order_id_is_order_free_and_idempotent(spark, scratch_dir):
     b = sorted(tuple(r) for r in one_by_one.select(*cols).collect())
     assert a == b
     assert {r[0]: r[1] for r in a} == {1: "Returned", 2: "Pending", 3: "Pending"}
+
+
+def test_long_fields_quotes_inside_fields_and_carriage_returns(spark, scratch_dir):
+    # Made-up export lines for the test.
+    long = "x, " * 40_000 + '""' * 5_000
+    data = [
+        f'1,10,"{long}",Electronics,400,2026-01-01,1,X,PayPal,Shipped',
+        '2,10,5" disc,Elec"tronics,400,2026-01-01,1,X,PayPal,Shipped',
+        "3,77\r,P,Electronics,400,2026-01-01,1,X,PayPal,Shipped",
+        '4,10,"one\rtwo",Electronics,400,2026-01-01,1,X,PayPal,Shipped',
+    ]
+    lines = lines_df(spark, {"f.csv": [HEADER, *data]})
+    assert O.bad_lines(lines).count() == 0
+    typed = O.typed_orders(lines)
+    rows = {r.OrderID: r for r in typed.collect()}
+    assert rows[1].ProductName == "x, " * 40_000 + '"' * 5_000
+    assert (rows[2].ProductName, rows[2].Category) == ('5" disc', 'Elec"tronics')
+    assert rows[3].CustomerID is None
+    assert rows[4].ProductName == "one\rtwo"
+    path = f"{scratch_dir}/carriage-returns"
+    O.write_orders_csv(typed.select(*O.ORDER_COLUMNS), path)
+    back = {r.OrderID: r.ProductName for r in O.read_orders_csv(spark, path).collect()}
+    assert back == {i: r.ProductName for i, r in rows.items()}
