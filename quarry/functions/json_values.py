@@ -18,16 +18,26 @@ _TRIM = rf"(?U)^{_SPACE}+|{_SPACE}+$"
 _INTEGER_TEXT = r"^[+-]?[0-9]+(_[0-9]+)*(\.0*)?$"
 
 
+def alone(json_text: Column, kind: str) -> Column:
+    """The text's single JSON value of type ``kind``, or null if anything else stands there.
+
+    Spark's parser stops after the first value, whatever follows it. Within brackets that
+    would have to be a bracket, within braces a brace, so no text passes as both.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), f"array<{kind}>", strict)
+    named = F.from_json(F.concat(F.lit('{"v":'), json_text, F.lit("}")), f"v {kind}", strict)
+    return F.when((F.size(listed) == 1) & named["v"].isNotNull(), listed[0])
+
+
 def member(json_text: Column, name: str) -> Column:
     """The member ``name`` of a JSON object as a VARIANT (the last one if repeated)."""
-    return F.from_json(json_text, f"`{name}` variant")[name]
+    return alone(json_text, f"struct<`{name}`: variant>")[name]
 
 
 def unwrap_json_string(json_text: Column) -> Column:
     """If the text is a JSON string literal, its decoded content; otherwise the text."""
-    parsed = F.try_parse_json(json_text)
-    is_string = F.schema_of_variant(parsed) == F.lit("STRING")
-    return F.when(is_string, F.variant_get(parsed, "$", "string")).otherwise(json_text)
+    return F.when(json_text.rlike(r'\A\s*"'), alone(json_text, "string")).otherwise(json_text)
 
 
 def string_member(json_text: Column, name: str) -> Column:

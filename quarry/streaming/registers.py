@@ -122,7 +122,8 @@ def start_register_reads(
         accepted = RG.accepted(RG.acknowledge(ups)).select("key", "seq", "num", "received_at")
         accepted.write.mode("overwrite").parquet(batch_folder(history_dir, batch_id))
         history = earlier_batches(spark, history_dir, batch_id + 1, HISTORY_SCHEMA)
-        reached = history.agg(F.max("received_at").alias("_w")).first()["_w"]
+        # As text, which no time zone of the driver's Python changes.
+        reached = history.agg(F.max("received_at").cast("string").alias("_w")).first()["_w"]
         previous = (
             spark.read.schema(READ_SCHEMA).parquet(batch_folder(pending_dir, batch_id - 1))
             if batch_id > 0 and path_exists(spark, batch_folder(pending_dir, batch_id - 1))
@@ -136,8 +137,9 @@ def start_register_reads(
         else:
             # Writes arrive in received_at order, so every write received before the newest
             # arrival seen is known; one received at that very instant may still follow.
-            ready = open_reads.where(F.col("read_at") < F.lit(reached))
-            later = open_reads.where(F.col("read_at") >= F.lit(reached))
+            known = F.lit(reached).cast("timestamp_ntz")
+            ready = open_reads.where(F.col("read_at") < known)
+            later = open_reads.where(F.col("read_at") >= known)
         answers = _answer(history.join(ready.select("key").distinct(), "key", "left_semi"), ready)
         answers.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
         later.write.mode("overwrite").parquet(batch_folder(pending_dir, batch_id))
@@ -151,15 +153,19 @@ def start_register_reads(
 
 
 def drain_reads(spark: SparkSession, work_dir: str, out_dir: str) -> None:
-    """Answer reads still pending after the last batch, once both streams are complete."""
+    """Answer reads still pending after the last batch, once both streams are complete.
+
+    They are pending no longer then, so a stream that goes on doesn't answer them again.
+    """
     pending_root = f"{work_dir}/pending"
     ids = [int(n.split("=", 1)[1]) for n in child_names(spark, pending_root) if n.startswith("batch_id=")]
     if not ids:
         return
     last = max(ids)
     history = earlier_batches(spark, f"{work_dir}/history", last + 1, HISTORY_SCHEMA)
-    waiting = spark.read.schema(READ_SCHEMA).parquet(batch_folder(pending_root, last))
-    _answer(history, waiting).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id=final")
+    waiting = spark.read.schema(READ_SCHEMA).parquet(batch_folder(pending_root, last)).checkpoint()
+    _answer(history, waiting).write.mode("append").parquet(f"{out_dir.rstrip('/')}/batch_id=drained-{last}")
+    waiting.limit(0).write.mode("overwrite").parquet(batch_folder(pending_root, last))
 
 
 def read_answers(spark: SparkSession, out_dir: str) -> DataFrame:

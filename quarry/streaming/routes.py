@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,15 @@ TABLE_SCHEMA = (
 )
 
 
+def newest_request(rows: DataFrame) -> Row | None:
+    """(received_at, request_id) of the newest request among the rows, None without rows.
+
+    The time is text, which sorts alike and which no time zone of the driver's Python changes.
+    """
+    newest = rows.agg(F.max(F.struct("received_at", G.KEY)).alias("_m")).where("_m is not null")
+    return newest.select(F.col("_m.received_at").cast("string").alias("received_at"), f"_m.{G.KEY}").first()
+
+
 def start_distance_refresh(
     spark: SparkSession,
     requests_dir: str,
@@ -45,15 +54,10 @@ def start_distance_refresh(
         valid.where(F.col("status") != "ok").select(G.KEY, "status").write.mode("overwrite").parquet(
             batch_folder(rejected_dir, batch_id)
         )
-        candidate = (
-            valid.where(F.col("status") == "ok")
-            .agg(F.max(F.struct("received_at", G.KEY)).alias("_m"))
-            .first()["_m"]
-        )
+        candidate = newest_request(valid.where(F.col("status") == "ok"))
         if candidate is None:
             return
-        ensure_table(spark, table_path, TABLE_SCHEMA)
-        held = spark.read.parquet(table_path).agg(F.max(F.struct("received_at", G.KEY)).alias("_m")).first()["_m"]
+        held = newest_request(ensure_table(spark, table_path, TABLE_SCHEMA))
         if held is not None and tuple(held) >= tuple(candidate):
             return
         chosen = valid.where(F.col(G.KEY) == F.lit(candidate[G.KEY]))

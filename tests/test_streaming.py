@@ -75,10 +75,7 @@ def test_distance_refresh_stream_keeps_newest_graph(spark, scratch_dir):
 
 
 def test_word_count_stream_totals_after_restart(spark, scratch_dir):
-    from collections import Counter
-
     from quarry.streaming import words as SW
-    from tests.test_text import STOP, python_tokens
 
     root = os.path.join(scratch_dir, "word-stream")
     src, table, ck = (os.path.join(root, n) for n in ("src", "table", "ck"))
@@ -86,14 +83,10 @@ def test_word_count_stream_totals_after_restart(spark, scratch_dir):
         [("c1", 0, "The cat, the CAT!"), ("c1", 1, ""), ("c2", 0, "Straße STRASSE")],
         [("c1", 2, "cat and dog"), ("c2", 1, "strasse..."), ("c1", 3, "e-mail_me@host.org")],
     ]
-    stop = spark.createDataFrame([(w,) for w in STOP], "word string")
+    stop = spark.createDataFrame([("the",), ("and",), ("me",)], "word string")
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, SW.CORPUS_SCHEMA).coalesce(1).write.parquet(f"{src}/c{i}")
         run(SW.start_word_counts(spark, f"{src}/*", stop, table, ck))
     got = {(r.corpus, r.word): r.n for r in spark.read.parquet(table).collect()}
-    want = Counter()
-    for rows in batches:
-        for corpus, _, line in rows:
-            for w in python_tokens(line):
-                want[(corpus, w)] += 1
-    assert got == dict(want)
+    once = {("c1", w): 1 for w in ("dog", "e", "mail", "host", "org")}
+    assert got == {("c1", "cat"): 3, ("c2", "strasse"): 3, **once}
