@@ -16,6 +16,8 @@ HyperLogLog sketch per vertex, so neither puts a large graph's pairs in one task
 
 from __future__ import annotations
 
+from itertools import count
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +27,6 @@ from quarry.session import checkpoint_dir
 
 KEY = "request_id"
 
-# Safety net for the traversal loop: a search that has not settled after this many
-# levels raises instead of reporting unfinished searches as unreachable.
-MAX_LEVELS = 100_000
-
 # Sources per group when all ordered pairs of one graph are generated; a graph with
 # V vertices is split into ceil(V / PAIR_BLOCK) groups so no task builds V*V pairs.
 PAIR_BLOCK = 256
@@ -295,7 +293,7 @@ def hop_distances_by_joins(
             .join(reached, [KEY, "source", "vertex"], "left_anti")
             .checkpoint()
         )
-    for depth in range(1, MAX_LEVELS + 1):
+    for depth in count(1):
         if pending is not None:
             if pending.isEmpty():
                 break
@@ -314,8 +312,6 @@ def hop_distances_by_joins(
                 step.select(KEY, "source", "vertex"), [KEY, "source", "vertex"], "left_anti"
             ).checkpoint()
         level = step
-    else:
-        raise RuntimeError(f"traversal did not settle within {MAX_LEVELS} levels")
     out = levels[0]
     for extra in levels[1:]:
         out = out.unionByName(extra)
@@ -528,7 +524,7 @@ def reach_estimates(spark: SparkSession, edges: DataFrame, vertices: DataFrame,
         .withColumn("est", F.hll_sketch_estimate("sk"))
         .checkpoint()
     )
-    for _ in range(MAX_LEVELS):
+    while True:
         incoming = arcs.join(
             sk.select(KEY, F.col("vertex").alias("_to"), "sk").hint("shuffle_hash"), [KEY, "_to"]
         ).select(KEY, "vertex", "sk")

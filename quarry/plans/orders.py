@@ -92,6 +92,26 @@ def orders_merge_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*O.ORDER_COLUMNS, "exported_at")
 
 
+def order_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units and revenue by month, category and status, each order as last exported.
+
+    ``month`` is null unless OrderDate is a real date written YYYY-MM-DD. Units count where
+    the quantity is known, revenue where the price is known too.
+    """
+    is_date = F.col("OrderDate").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.col("OrderDate").try_cast("date").isNotNull()
+    typed = typed_rows(load(spark, data_dir, "order_lines"))
+    return (
+        O.newest_per_order(typed)
+        .withColumn("month", F.when(is_date, F.substring("OrderDate", 1, 7)))
+        .groupBy("month", "Category", "OrderStatus")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("Quantity").alias("units"),
+            F.sum(F.col("Price") * F.col("Quantity")).alias("revenue"),
+        )
+    )
+
+
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per OrderID, its statuses in export order, to audit how orders move between exports.
 

@@ -164,6 +164,24 @@ def top_words_for_seed(
     return top.select("rank", "word", "n")
 
 
+def top_words_of_texts(
+    spark: SparkSession, texts_path: str, seed: str, stop_words: DataFrame, out_path: str, k: int = 20
+) -> DataFrame:
+    """(corpus, rank, word, n): the seeded word count of every plain text file at a location.
+
+    The folder holds one ``corpus=<name>`` subfolder per text. Each text is read up to its
+    first empty line, 10,000 of its lines are drawn with the seed, and their ``k`` most
+    frequent words are also written to ``out_path``, one per line in rank order.
+    """
+    lines = read_corpus_files(spark, texts_path).checkpoint()
+    usable = words.usable_lines(lines).checkpoint()
+    requests = usable.select(F.col("corpus").alias("request_id"), F.lit(seed).alias("user_id"), "corpus")
+    counts = sampled_counts_for(requests, lines, stop_words, usable)
+    top = words.top_k(counts, ["request_id"], k).withColumnRenamed("request_id", "corpus").checkpoint()
+    write_word_lists(top, out_path, "corpus")
+    return top
+
+
 def sampled_top_words_python_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, the top 20 words with draws from Python's string-seeded generator."""
     counts = _sampled_counts(spark, data_dir, sampling.generator_draws)
