@@ -1,35 +1,32 @@
 """Route-graph operators: request parsing, edges, vertices, adjacency and hop distances.
 
-A route request carries a graph as text, ``Src->Dst,Src->Dst,...``. Graphs become edge
-rows keyed by request. Distances are computed for every graph of a batch at once, in
-two exact ways chosen by graph size:
-
-- a graph of at most ``SMALL_GRAPH_VERTICES`` vertices is one bounded group, searched
-  breadth-first per source inside a single task (no job per hop level);
-- a larger graph is traversed by join rounds spread over the cluster: frontier x arcs,
-  an anti join against what each source has already reached, and a checkpoint per hop
-  level that cuts the lineage. The driver only checks whether the new frontier is empty.
-
-All-pairs output is generated in blocks of sources, and reach is estimated with one
-HyperLogLog sketch per vertex, so neither puts a large graph's pairs in one task.
+A route request carries a graph as text, ``Src->Dst,Src->Dst,...``. Its shape (edges,
+vertices, neighbours) becomes rows keyed by request. For distances a graph stays in one
+row, as it came, and is searched from blocks of its vertices: each block is a row of its
+own, so one graph's searches and their output are spread over tasks, whatever its size,
+and no search needs a round of jobs for each hop.
 """
 
 from __future__ import annotations
 
-from itertools import count
+import sys
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.json_values import string_member, unwrap_json_string
-from quarry.session import checkpoint_dir
+from quarry.sources.tables import broadcast_if_small
 
-KEY = "request_id"
+# The searches below are shipped with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Sources per group when all ordered pairs of one graph are generated; a graph with
-# V vertices is split into ceil(V / PAIR_BLOCK) groups so no task builds V*V pairs.
-PAIR_BLOCK = 256
+KEY = "request_id"
+BLOCK = 256  # vertices of one graph from which a task searches at a time
+ASKED_PAIRS = 1000  # pairs asked of one graph that are answered at a time, about
+BATCH_ROWS = 100_000
 
 
 # --- requests ------------------------------------------------------------------------
@@ -83,14 +80,6 @@ def graph_edges(valid: DataFrame) -> DataFrame:
     )
 
 
-def graph_vertices(edges: DataFrame) -> DataFrame:
-    """(request_id, vertex): distinct names appearing as src or dst."""
-    ends = edges.select(KEY, F.col("src").alias("vertex")).union(
-        edges.select(KEY, F.col("dst").alias("vertex"))
-    )
-    return ends.distinct()
-
-
 def graph_adjacency(edges: DataFrame) -> DataFrame:
     """(request_id, src, neighbors): out-neighbours in edge order, repeats kept.
 
@@ -106,304 +95,252 @@ def graph_adjacency(edges: DataFrame) -> DataFrame:
 # --- traversal ----------------------------------------------------------------------
 
 
-def _arcs(edges: DataFrame) -> DataFrame:
-    """Distinct (request_id, src, dst) arcs; self-loops and repeats never shorten a path."""
-    return edges.where(F.col("src") != F.col("dst")).select(KEY, "src", "dst").distinct()
+def whole_graphs(valid: DataFrame) -> DataFrame:
+    """(request_id, src, dst, vertices): every 'ok' graph in one row, edges in piece order.
 
+    A graph came as the text of one request, so it fits in a row.
+    """
+    pieces = F.split("graph", ",", -1)
+    end = lambda side: F.transform(pieces, lambda piece: F.substring_index(piece, "->", side))
+    graphs = valid.where(F.col("status") == "ok").select(KEY, end(1).alias("src"), end(-1).alias("dst"))
+    return graphs.withColumn("vertices", F.array_sort(F.array_distinct(F.concat("src", "dst"))))
 
-# Graphs with at most this many vertices are searched whole by a per-graph helper
-# (at most this many squared pairs per task); larger graphs use the join rounds.
-SMALL_GRAPH_VERTICES = 1000
 
+def following(vertices: list, src: list, dst: list) -> list[list[int]]:
+    """For each vertex, by its place among ``vertices``, where its edges lead, in edge order."""
+    places = {name: k for k, name in enumerate(vertices)}
+    out = [[] for _ in vertices]
+    for a, b in zip(src, dst):
+        out[places[a]].append(places[b])
+    return out
 
-def _split_by_size(edges: DataFrame, small_graph_vertices: int):
-    """Request ids of graphs with at most / more than ``small_graph_vertices`` vertices."""
-    sizes = graph_vertices(edges).groupBy(KEY).agg(F.count(F.lit(1)).alias("_v")).checkpoint()
-    small = sizes.where(F.col("_v") <= small_graph_vertices).select(KEY)
-    large = sizes.where(F.col("_v") > small_graph_vertices).select(KEY)
-    return small, large, not large.isEmpty()
 
+def shortest(graph: list[list[int]], start: int) -> list[int]:
+    """Fewest edges from ``start`` to every vertex, -1 where none lead."""
+    hops = [-1] * len(graph)
+    hops[start], queue = 0, [start]
+    for v in queue:
+        for w in graph[v]:
+            if hops[w] < 0:
+                hops[w] = hops[v] + 1
+                queue.append(w)
+    return hops
 
-def _group_count(keys: DataFrame) -> int:
-    return keys.count()
 
+def newest_first(graph: list[list[int]], start: int) -> list[int]:
+    """Depths at which a search meets the vertices if it goes on from the one met last.
 
-def hop_distances(
-    spark: SparkSession,
-    edges: DataFrame,
-    sources: DataFrame,
-    small_graph_vertices: int = SMALL_GRAPH_VERTICES,
-    targets: DataFrame | None = None,
-) -> DataFrame:
-    """Fewest directed edges from each source to every vertex it reaches.
+    With several routes to a vertex this can exceed the fewest edges.
+    """
+    hops = [-1] * len(graph)
+    hops[start], stack = 0, [start]
+    while stack:
+        v = stack.pop()
+        for w in graph[v]:
+            if hops[w] < 0:
+                hops[w] = hops[v] + 1
+                stack.append(w)
+    return hops
+
+
+def from_every_vertex(graphs: DataFrame, search, columns: str) -> DataFrame:
+    """(request_id, source, destination, columns...): what a search finds from each vertex.
+
+    ``search`` takes a graph's row and returns a function of a source's place. That gives
+    the destinations' places and, for each of the integer ``columns``, their values.
+    """
+    names = [KEY, "source", "destination", *columns.split()]
+
+    def output(key, vertices, found):
+        sources = np.repeat([start for start, *_ in found], [len(to) for _, to, *_ in found])
+        to, *values = (np.concatenate(x).astype(np.int64) for x in list(zip(*found))[1:])
+        arrays = [pa.array(np.full(len(to), key)), vertices.take(pa.array(sources)), vertices.take(pa.array(to))]
+        return pa.RecordBatch.from_arrays(arrays + [pa.array(x) for x in values], names)
+
+    def run(batches):
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = {name: batch.column(name)[k].as_py() for name in batch.schema.names}
+                vertices, find = pa.array(row["vertices"], pa.string()), search(row)
+                found, size = [], 0
+                for start in range(row["block"] * BLOCK, min((row["block"] + 1) * BLOCK, len(vertices))):
+                    found.append((start, *find(start)))
+                    size += len(found[-1][1])
+                    if size >= BATCH_ROWS:
+                        yield output(row[KEY], vertices, found)
+                        found, size = [], 0
+                if size:
+                    yield output(row[KEY], vertices, found)
+
+    blocks = F.sequence(F.lit(0), F.floor((F.size("vertices") - 1) / BLOCK).cast("int"))
+    schema = f"{KEY} bigint, source string, destination string, " + ", ".join(f"{c} bigint" for c in columns.split())
+    return spread_searches(graphs.withColumn("block", F.explode(blocks))).mapInArrow(run, schema)
+
+
+def spread_searches(blocks: DataFrame) -> DataFrame:
+    """Deal blocks over the shuffle partitions; searches cost far more than their few bytes tell."""
+    spark = blocks.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return blocks.repartition(n, KEY, "block")
 
-    ``sources`` holds (request_id, source). Returns (request_id, source, destination,
-    distance) for reachable pairs, including (source, source, 0) for every source.
 
-    Graphs are split by size. A graph of at most ``small_graph_vertices`` vertices is
-    one bounded group: its arcs and sources meet in one task, where a breadth-first
-    search per source runs in a few microseconds per arc. Larger graphs are traversed by
-    :func:`hop_distances_by_joins`, which spreads one graph over the whole cluster.
-    Both give the same exact distances; the split only avoids a round of jobs per hop
-    level for the many small graphs. ``targets`` (request_id, source, destination) lets
-    the join rounds stop early once every target of a source is reached.
-    """
-    small, large, has_large = _split_by_size(edges, small_graph_vertices)
-    result = _bfs_per_graph(
-        edges.join(small, KEY, "left_semi"), sources.join(small, KEY, "left_semi"), groups=_group_count(small)
-    )
-    if has_large:
-        big_targets = None if targets is None else targets.join(large, KEY, "left_semi")
-        result = result.unionByName(
-            hop_distances_by_joins(
-                spark,
-                edges.join(large, KEY, "left_semi"),
-                sources.join(large, KEY, "left_semi"),
-                big_targets,
-            )
-        )
-    return result
+def all_pair_distances(graphs: DataFrame, order=shortest) -> DataFrame:
+    """(request_id, source, destination, distance) of every ordered pair, -1 when unreachable."""
 
+    def search(row):
+        graph = following(row["vertices"], row["src"], row["dst"])
+        everywhere = np.arange(len(graph))
+        return lambda start: (everywhere, order(graph, start))
 
-def _bfs_per_graph(
-    edges: DataFrame, sources: DataFrame, every_pair: bool = False, groups: int | None = None
-) -> DataFrame:
-    """Breadth-first search from every source of a bounded graph, one graph per group.
+    return from_every_vertex(graphs, search, "distance")
 
-    With ``every_pair`` the sources are all of the graph's vertices and every ordered
-    pair is emitted, unreachable ones with -1.
-    """
-    arcs = _arcs(edges)
-    srcs = sources.select(F.col(KEY).alias("_src_key"), "source").distinct()
-    # Captured by value: the Python helper needs nothing from this package at run time.
-    empty = _no_distances()
-
-    def search(arc_pdf: pd.DataFrame, src_pdf: pd.DataFrame) -> pd.DataFrame:
-        if src_pdf.empty:
-            return empty
-        rid = src_pdf["_src_key"].iloc[0]
-        out = {}
-        for a, b in zip(arc_pdf["src"], arc_pdf["dst"]):
-            out.setdefault(a, []).append(b)
-        targets = list(src_pdf["source"])
-        col_s, col_t, col_d = [], [], []
-        for s in src_pdf["source"]:
-            dist = {s: 0}
-            level = [s]
-            depth = 0
-            while level:
-                depth += 1
-                nxt = []
-                for v in level:
-                    for w in out.get(v, ()):
-                        if w not in dist:
-                            dist[w] = depth
-                            nxt.append(w)
-                level = nxt
-            if every_pair:
-                col_s.extend([s] * len(targets))
-                col_t.extend(targets)
-                col_d.extend(dist.get(t, -1) for t in targets)
-            else:
-                col_s.extend([s] * len(dist))
-                col_t.extend(dist.keys())
-                col_d.extend(dist.values())
-        return pd.DataFrame(
-            {KEY: [rid] * len(col_s), "source": col_s, "destination": col_t, "distance": col_d}
-        )
-
-    # The search costs per arc, not per byte: spread graphs over the configured shuffle
-    # partitions instead of letting adaptive execution merge a few small inputs into
-    # one Python task.
-    n = _python_partitions(edges, groups)
-    return (
-        arcs.repartition(n, KEY)
-        .groupBy(KEY)
-        .cogroup(srcs.repartition(n, "_src_key").groupBy("_src_key"))
-        .applyInPandas(search, f"{KEY} bigint, source string, destination string, distance bigint")
-    )
 
+def reachable_pairs(graphs: DataFrame) -> DataFrame:
+    """Distances of the connected ordered pairs only, self pairs included."""
 
-def _no_distances() -> pd.DataFrame:
-    """An empty group result with the column types of a distance row."""
-    return pd.DataFrame(
-        {
-            KEY: pd.Series([], dtype="int64"),
-            "source": pd.Series([], dtype="object"),
-            "destination": pd.Series([], dtype="object"),
-            "distance": pd.Series([], dtype="int64"),
-        }
-    )
+    def search(row):
+        graph = following(row["vertices"], row["src"], row["dst"])
 
+        def find(start):
+            hops = np.array(shortest(graph, start))
+            to = np.flatnonzero(hops >= 0)
+            return to, hops[to]
 
-def _python_partitions(df: DataFrame, groups: int | None = None) -> int:
-    """Partitions for a Python step: the shuffle setting (at least the cores), but never
-    more than there are groups to spread."""
-    spark = df.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return max(1, min(n, groups)) if groups is not None else n
+        return find
 
+    return from_every_vertex(graphs, search, "distance")
 
-def expand_frontier(level: DataFrame, arcs: DataFrame, reached: DataFrame) -> DataFrame:
-    """(request_id, source, vertex): out-neighbours of the frontier not reached before.
 
-    ``level`` is the frontier (request_id, source, vertex), ``arcs`` the arcs as
-    (request_id, vertex, _next) and ``reached`` everything each source has reached.
-    Frontier, arcs and reached pairs all grow with the graphs, and the optimizer cannot
-    size exploded edge rows, so both joins are shuffles, never broadcasts.
-    """
-    return (
-        level.join(arcs.hint("shuffle_hash"), [KEY, "vertex"])
-        .select(KEY, "source", F.col("_next").alias("vertex"))
-        .distinct()
-        .join(reached.hint("shuffle_hash"), [KEY, "source", "vertex"], "left_anti")
-    )
+def search_differences(graphs: DataFrame) -> DataFrame:
+    """(request_id, source, destination, shortest, reported) where the two searches differ."""
+
+    def search(row):
+        graph = following(row["vertices"], row["src"], row["dst"])
+
+        def find(start):
+            fewest, met = np.array(shortest(graph, start)), np.array(newest_first(graph, start))
+            to = np.flatnonzero(fewest != met)
+            return to, fewest[to], met[to]
 
+        return find
 
-def hop_distances_by_joins(
-    spark: SparkSession, edges: DataFrame, sources: DataFrame, targets: DataFrame | None = None
-) -> DataFrame:
-    """Fewest directed edges from each source to every vertex it reaches, by join rounds.
+    return from_every_vertex(graphs, search, "shortest reported")
 
-    ``sources`` holds (request_id, source). Returns (request_id, source, destination,
-    distance) for reachable pairs, including (source, source, 0) for every source.
-    Level k+1 is the set of arcs leaving level k, minus anything the source reached
-    at an earlier level. Each level is checkpointed, so lineage stays one level deep
-    and lost executors recompute at most one round.
 
-    With ``targets`` (request_id, source, destination), a source stops expanding once all
-    of its targets are reached, and the search ends when no target is left; pairs other
-    than the targets may then be missing, but every target has its shortest distance.
+def changed_distances(graphs: DataFrame) -> DataFrame:
+    """(request_id, source, destination, old_distance, new_distance) of pairs that changed.
+
+    Rows hold a graph (src, dst), the one before it (old_src, old_dst) and the ``vertices``
+    of both. A distance is null where that graph lacks the pair, and -1 if it is unreachable.
     """
-    checkpoint_dir(spark)
-    arcs = _arcs(edges).select(KEY, F.col("src").alias("vertex"), F.col("dst").alias("_next")).checkpoint()
-    level = (
-        sources.select(KEY, "source", F.col("source").alias("vertex"))
-        .distinct()
-        .withColumn("distance", F.lit(0).cast("bigint"))
-        .checkpoint()
-    )
-    levels = [level]
-    reached = level.select(KEY, "source", "vertex")
-    pending = None
-    if targets is not None:
-        pending = (
-            targets.select(KEY, "source", F.col("destination").alias("vertex"))
-            .distinct()
-            .join(reached, [KEY, "source", "vertex"], "left_anti")
-            .checkpoint()
-        )
-    for depth in count(1):
-        if pending is not None:
-            if pending.isEmpty():
-                break
-            level = level.join(pending.select(KEY, "source").distinct(), [KEY, "source"], "left_semi")
-        step = (
-            expand_frontier(level, arcs, reached)
-            .withColumn("distance", F.lit(depth).cast("bigint"))
-            .checkpoint()
-        )
-        if step.isEmpty():
-            break
-        levels.append(step)
-        reached = reached.unionByName(step.select(KEY, "source", "vertex"))
-        if pending is not None:
-            pending = pending.join(
-                step.select(KEY, "source", "vertex"), [KEY, "source", "vertex"], "left_anti"
-            ).checkpoint()
-        level = step
-    out = levels[0]
-    for extra in levels[1:]:
-        out = out.unionByName(extra)
-    return out.select(KEY, "source", F.col("vertex").alias("destination"), "distance")
-
-
-def reachable_pairs(spark: SparkSession, edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Hop distances of every connected ordered pair of every graph, self pairs included."""
-    sources = vertices.select(KEY, F.col("vertex").alias("source"))
-    return hop_distances(spark, edges, sources)
-
-
-def ordered_pairs(vertices: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
-    """(request_id, source, destination): all V*V ordered pairs of each graph.
-
-    Sources are hashed into ceil(V / block) groups per graph and the destination list
-    is repeated once per group, so a graph holding most of the vertices is spread
-    over many tasks instead of one.
+    lacking = -2
+
+    def search(row):
+        graphs = [following(row["vertices"], row[f"{x}src"], row[f"{x}dst"]) for x in ("old_", "")]
+        names = ({*row[f"{x}src"], *row[f"{x}dst"]} for x in ("old_", ""))
+        held = [np.array([vertex in own for vertex in row["vertices"]]) for own in names]
+
+        def find(start):
+            old, new = (
+                np.where(own & own[start], shortest(graph, start), lacking) for graph, own in zip(graphs, held)
+            )
+            to = np.flatnonzero(old != new)
+            return to, old[to], new[to]
+
+        return find
+
+    changed = from_every_vertex(graphs, search, "old_distance new_distance")
+    return changed.replace(lacking, None, ["old_distance", "new_distance"])
+
+
+def reach_counts(graphs: DataFrame) -> DataFrame:
+    """(request_id, reachable_pairs, max_distance) of every graph, without listing its pairs.
+
+    Pairs are ordered and of different vertices; a graph without any has 0 and 0.
     """
-    counts = vertices.groupBy(KEY).agg(F.count(F.lit(1)).alias("_v"))
-    groups = counts.select(KEY, F.ceil(F.col("_v") / block).cast("int").alias("_g"))
-    with_g = vertices.join(groups, KEY)
-    src = with_g.select(
-        KEY,
-        F.col("vertex").alias("source"),
-        F.pmod(F.xxhash64("vertex"), F.col("_g")).cast("int").alias("_part"),
-    )
-    dst = with_g.select(
-        KEY,
-        F.col("vertex").alias("destination"),
-        F.explode(F.sequence(F.lit(0), F.col("_g") - 1)).alias("_part"),
-    )
-    # The repeated destination side comes out of an explode the optimizer cannot size.
-    return src.join(dst.hint("shuffle_hash"), [KEY, "_part"]).select(KEY, "source", "destination")
+
+    def search(row):
+        graph = following(row["vertices"], row["src"], row["dst"])
+
+        def find(start):
+            hops = np.array(shortest(graph, start))
+            return [start], [np.count_nonzero(hops > 0)], [hops.max()]
+
+        return find
+
+    reach = from_every_vertex(graphs, search, "reached farthest")
+    return reach.groupBy(KEY).agg(F.sum("reached").alias("reachable_pairs"), F.max("farthest").alias("max_distance"))
 
 
-def all_pair_distances(
-    spark: SparkSession, edges: DataFrame, vertices: DataFrame, small_graph_vertices: int = SMALL_GRAPH_VERTICES
-) -> DataFrame:
-    """Every ordered pair with its hop distance, -1 when unreachable.
+def routes_to(graph: list[list[int]], start: int, wanted: set[int]) -> dict[int, list[int]]:
+    """A shortest route from ``start`` to each wanted vertex that one leads to.
 
-    Small graphs emit their V*V rows straight from the per-graph search. For larger
-    graphs the pairs are generated in blocks (:func:`ordered_pairs`) and left-joined
-    with the reachable distances of the join rounds.
+    The search ends when all of them are met.
     """
-    small, large, has_large = _split_by_size(edges, small_graph_vertices)
-    sources = vertices.select(KEY, F.col("vertex").alias("source"))
-    result = _bfs_per_graph(
-        edges.join(small, KEY, "left_semi"),
-        sources.join(small, KEY, "left_semi"),
-        every_pair=True,
-        groups=_group_count(small),
+    before, queue, left = {start: None}, [start], wanted - {start}
+    for v in queue:
+        if not left:
+            break
+        for w in graph[v]:
+            if w not in before:
+                before[w] = v
+                queue.append(w)
+                left.discard(w)
+    routes = {}
+    for end in wanted & before.keys():
+        route = [end]
+        while before[route[-1]] is not None:
+            route.append(before[route[-1]])
+        routes[end] = route[::-1]
+    return routes
+
+
+def answered_pairs(batches):
+    """A route for every asked pair that has one, from rows of a graph and its ``asked`` pairs."""
+    names = [KEY, "source", "destination", "route"]
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = {name: batch.column(name)[k].as_py() for name in batch.schema.names}
+            graph, vertices = following(row["vertices"], row["src"], row["dst"]), row["vertices"]
+            places, wanted = {name: k for k, name in enumerate(vertices)}, {}
+            for pair in row["asked"]:
+                wanted.setdefault(pair["source"], set()).add(places[pair["destination"]])
+            for source in wanted.keys() & places.keys():
+                routes = routes_to(graph, places[source], wanted[source])
+                found = [[vertices[v] for v in route] for route in routes.values()]
+                columns = [[row[KEY]] * len(found), [source] * len(found), [x[-1] for x in found], found]
+                kinds = (pa.int64(), pa.string(), pa.string(), pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds)], names)
+
+
+def asked_routes(graphs: DataFrame, asked: DataFrame) -> DataFrame:
+    """(request_id, source, destination, route): a shortest route for each asked pair that has one.
+
+    ``asked`` has (request_id, source, destination). Only asked sources are searched from,
+    each until its destinations are met.
+    """
+    known = graphs.select(KEY, F.explode("vertices").alias("destination"))
+    pairs = asked.select(KEY, "source", "destination").distinct().join(known, [KEY, "destination"], "left_semi")
+    sizes = broadcast_if_small(pairs.groupBy(KEY).agg(F.count(F.lit(1)).alias("n")))
+    block = F.pmod(F.xxhash64("source"), F.ceil(F.col("n") / ASKED_PAIRS)).alias("block")
+    blocks = pairs.join(sizes, KEY).groupBy(KEY, block).agg(F.collect_list(F.struct("source", "destination")).alias("asked"))
+    return spread_searches(blocks.join(graphs, KEY)).mapInArrow(
+        answered_pairs, f"{KEY} bigint, source string, destination string, route array<string>"
     )
-    if has_large:
-        big_edges = edges.join(large, KEY, "left_semi")
-        big_vertices = vertices.join(large, KEY, "left_semi")
-        reach = hop_distances_by_joins(spark, big_edges, sources.join(large, KEY, "left_semi"))
-        pairs = ordered_pairs(big_vertices)
-        result = result.unionByName(
-            pairs.join(reach.hint("shuffle_hash"), [KEY, "source", "destination"], "left").select(
-                KEY, "source", "destination", F.coalesce("distance", F.lit(-1)).cast("bigint").alias("distance")
-            )
-        )
-    return result
 
 
-def request_summary(edges: DataFrame, vertices: DataFrame, reach: DataFrame) -> DataFrame:
+def request_summary(graphs: DataFrame) -> DataFrame:
     """Per graph: vertices, edge rows, distinct edges, self-loops, reachable pairs, max distance."""
-    e = edges.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.count_distinct("src", "dst").alias("distinct_edges"),
-        F.count_if(F.col("src") == F.col("dst")).alias("self_loops"),
-    )
-    v = vertices.groupBy(KEY).agg(F.count(F.lit(1)).alias("vertices"))
-    r = (
-        reach.where(F.col("source") != F.col("destination"))
-        .groupBy(KEY)
-        .agg(F.count(F.lit(1)).alias("reachable_pairs"), F.max("distance").alias("max_distance"))
-    )
-    return (
-        v.join(e, KEY)
-        .join(r, KEY, "left")
-        .select(
-            KEY,
-            F.col("vertices").cast("bigint"),
-            F.col("edges").cast("bigint"),
-            F.col("distinct_edges").cast("bigint"),
-            F.col("self_loops").cast("bigint"),
-            F.coalesce("reachable_pairs", F.lit(0)).cast("bigint").alias("reachable_pairs"),
-            F.coalesce("max_distance", F.lit(0)).cast("bigint").alias("max_distance"),
-        )
+    ends = F.arrays_zip("src", "dst")
+    count = lambda values, name: F.size(values).cast("bigint").alias(name)
+    shape = graphs.select(
+        KEY,
+        count("vertices", "vertices"),
+        count("src", "edges"),
+        count(F.array_distinct(ends), "distinct_edges"),
+        count(F.filter(ends, lambda edge: edge["src"] == edge["dst"]), "self_loops"),
     )
+    return shape.join(reach_counts(graphs), KEY)
 
 
 def latest_ok_request(valid: DataFrame) -> DataFrame:
@@ -425,191 +362,3 @@ def latest_per_pair(distances: DataFrame, valid: DataFrame) -> DataFrame:
         F.col(f"_m.{KEY}").alias(KEY),
         F.col("_m.received_at").alias("received_at"),
     )
-
-
-# --- last-in-first-out search ---------------------------------------------------------
-
-
-# The stack search copies a graph's adjacency to each of its source blocks; at most this
-# many blocks per graph keeps the copies to a bounded multiple of the edges.
-MAX_SEARCH_BLOCKS = 64
-
-
-def stack_search_distances(
-    adjacency: DataFrame, vertices: DataFrame, block: int = PAIR_BLOCK, max_blocks: int = MAX_SEARCH_BLOCKS
-) -> DataFrame:
-    """Distances reported by a last-in-first-out search, for every ordered vertex pair.
-
-    From source s, a stack starts with (s, 0) and s marked visited. The most recent
-    entry (v, k) is popped; each neighbour w of v, in edge order, is pushed as
-    (w, k + 1) if not yet visited, then marked visited. A target's distance is the
-    depth of its one and only push (0 for s itself, -1 if never pushed), which is what
-    the search returns when it pops that target. On graphs with several routes this
-    can exceed the shortest distance.
-
-    The search is sequential per source, so it runs as a small Python helper per
-    (graph, block of sources): each block receives its sources and a copy of its graph's
-    adjacency lists, and a graph with many vertices is spread over up to ``max_blocks``
-    blocks, so the copies stay a bounded multiple of its edges.
-    """
-    counts = vertices.groupBy(KEY).agg(F.count(F.lit(1)).alias("_v"))
-    groups = counts.select(
-        KEY, F.least(F.ceil(F.col("_v") / block), F.lit(max_blocks)).cast("int").alias("_g")
-    )
-    adj = adjacency.join(groups, KEY).select(
-        KEY, "src", "neighbors", F.explode(F.sequence(F.lit(0), F.col("_g") - 1)).alias("_part")
-    )
-    # Both sides derive from the same vertices, so the source side gets its own key
-    # names; cogroup matches the groups by position of the grouping columns.
-    srcs = vertices.join(groups, KEY).select(
-        F.col(KEY).alias("_src_key"),
-        F.col("vertex").alias("source"),
-        F.pmod(F.xxhash64("vertex"), F.col("_g")).cast("int").alias("_src_part"),
-    )
-
-    empty = _no_distances()
-
-    def search(adj_pdf: pd.DataFrame, src_pdf: pd.DataFrame) -> pd.DataFrame:
-        if src_pdf.empty:
-            return empty
-        rid = src_pdf["_src_key"].iloc[0]
-        out = {n: list(ns) for n, ns in zip(adj_pdf["src"], adj_pdf["neighbors"])}
-        names = set(out)
-        for ns in out.values():
-            names.update(ns)
-        names.update(src_pdf["source"])
-        targets = sorted(names)
-        col_s, col_t, col_d = [], [], []
-        for s in src_pdf["source"]:
-            depth = {s: 0}
-            stack = [(s, 0)]
-            while stack:
-                v, k = stack.pop()
-                for w in out.get(v, ()):
-                    if w not in depth:
-                        depth[w] = k + 1
-                        stack.append((w, k + 1))
-            col_s.extend([s] * len(targets))
-            col_t.extend(targets)
-            col_d.extend(depth.get(t, -1) for t in targets)
-        return pd.DataFrame(
-            {KEY: [rid] * len(col_s), "source": col_s, "destination": col_t, "distance": col_d}
-        )
-
-    n = _python_partitions(adjacency, groups.agg(F.sum("_g")).first()[0] or 1)
-    return (
-        adj.repartition(n, KEY, "_part")
-        .groupBy(KEY, "_part")
-        .cogroup(srcs.repartition(n, "_src_key", "_src_part").groupBy("_src_key", "_src_part"))
-        .applyInPandas(search, f"{KEY} bigint, source string, destination string, distance bigint")
-    )
-
-
-# --- reach estimates without listing pairs -------------------------------------------
-
-
-def reach_estimates(spark: SparkSession, edges: DataFrame, vertices: DataFrame, lg_k: int = 12) -> DataFrame:
-    """(request_id, vertex, reach): estimated number of vertices reachable from each vertex.
-
-    Every vertex starts with a HyperLogLog sketch of itself. Each round a vertex takes
-    the union of its sketch and its out-neighbours' sketches, so after r rounds it
-    summarizes everything within r hops. Rounds stop once no estimate changes. State is
-    one sketch per vertex, never a row per pair; small sets are counted exactly.
-    """
-    checkpoint_dir(spark)
-    arcs = _arcs(edges).select(KEY, F.col("src").alias("vertex"), F.col("dst").alias("_to")).checkpoint()
-    sk = (
-        vertices.groupBy(KEY, "vertex")
-        .agg(F.hll_sketch_agg("vertex", lg_k).alias("sk"))
-        .withColumn("est", F.hll_sketch_estimate("sk"))
-        .checkpoint()
-    )
-    while True:
-        incoming = arcs.join(
-            sk.select(KEY, F.col("vertex").alias("_to"), "sk").hint("shuffle_hash"), [KEY, "_to"]
-        ).select(KEY, "vertex", "sk")
-        merged = (
-            sk.select(KEY, "vertex", "sk")
-            .unionByName(incoming)
-            .groupBy(KEY, "vertex")
-            .agg(F.hll_union_agg("sk", True).alias("sk"))
-            .withColumn("est", F.hll_sketch_estimate("sk"))
-            .checkpoint()
-        )
-        changed = (
-            merged.alias("n")
-            .join(sk.alias("o"), [KEY, "vertex"])
-            .where(F.col("n.est") != F.col("o.est"))
-            .limit(1)
-            .count()
-        )
-        sk = merged
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"reach estimates did not settle within {MAX_LEVELS} rounds")
-    return sk.select(KEY, "vertex", F.col("est").cast("double").alias("reach"))
-
-
-def approx_reachable_pairs(
-    spark: SparkSession, edges: DataFrame, vertices: DataFrame, small_graph_vertices: int = SMALL_GRAPH_VERTICES
-) -> DataFrame:
-    """(request_id, vertices, reachable_pairs): exact vertex count, estimated connected pairs.
-
-    Graphs of at most ``small_graph_vertices`` vertices are counted exactly inside their
-    one task (a search per vertex that keeps only a count, one row per graph); larger
-    graphs use the HyperLogLog rounds of :func:`reach_estimates`. Neither lists pairs.
-    """
-    small, large, has_large = _split_by_size(edges, small_graph_vertices)
-    result = _count_reach_per_graph(
-        edges.join(small, KEY, "left_semi"), vertices.join(small, KEY, "left_semi"), _group_count(small)
-    )
-    if has_large:
-        reach = reach_estimates(
-            spark, edges.join(large, KEY, "left_semi"), vertices.join(large, KEY, "left_semi")
-        )
-        result = result.unionByName(
-            reach.groupBy(KEY).agg(
-                F.count(F.lit(1)).cast("bigint").alias("vertices"),
-                F.sum(F.col("reach") - 1).cast("double").alias("reachable_pairs"),
-            )
-        )
-    return result
-
-
-def _count_reach_per_graph(edges: DataFrame, vertices: DataFrame, groups: int | None = None) -> DataFrame:
-    """Exact connected-pair count of each bounded graph, one output row per graph."""
-    arcs = _arcs(edges)
-    verts = vertices.select(F.col(KEY).alias("_src_key"), "vertex")
-    empty = pd.DataFrame(
-        {KEY: pd.Series([], dtype="int64"), "vertices": pd.Series([], dtype="int64"),
-         "reachable_pairs": pd.Series([], dtype="float64")}
-    )
-
-    def count(arc_pdf: pd.DataFrame, vert_pdf: pd.DataFrame) -> pd.DataFrame:
-        if vert_pdf.empty:
-            return empty
-        out = {}
-        for a, b in zip(arc_pdf["src"], arc_pdf["dst"]):
-            out.setdefault(a, []).append(b)
-        total = 0
-        for s in vert_pdf["vertex"]:
-            seen = {s}
-            stack = [s]
-            while stack:
-                for w in out.get(stack.pop(), ()):
-                    if w not in seen:
-                        seen.add(w)
-                        stack.append(w)
-            total += len(seen) - 1
-        return pd.DataFrame(
-            {KEY: [vert_pdf["_src_key"].iloc[0]], "vertices": [len(vert_pdf)], "reachable_pairs": [float(total)]}
-        )
-
-    n = _python_partitions(edges, groups)
-    return (
-        arcs.repartition(n, KEY)
-        .groupBy(KEY)
-        .cogroup(verts.repartition(n, "_src_key").groupBy("_src_key"))
-        .applyInPandas(count, f"{KEY} bigint, vertices bigint, reachable_pairs double")
-    )

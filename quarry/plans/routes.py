@@ -7,7 +7,7 @@ request repeats its whole row), validated, and only 'ok' graphs are traversed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
@@ -35,10 +35,8 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated_requests(load(spark, data_dir, "route_requests"))
 
 
-def _edges_vertices(spark: SparkSession, data_dir: str):
-    """Edges and vertices of every valid graph, stored once for the several steps using them."""
-    edges = G.graph_edges(_valid(spark, data_dir)).checkpoint()
-    return edges, G.graph_vertices(edges).checkpoint()
+def _graphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.whole_graphs(_valid(spark, data_dir))
 
 
 def route_request_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +56,7 @@ def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct vertices of every valid graph."""
-    return _edges_vertices(spark, data_dir)[1]
+    return _graphs(spark, data_dir).select(G.KEY, F.explode("vertices").alias("vertex"))
 
 
 def graph_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,49 +66,80 @@ def graph_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_pairs_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hop distance of every ordered vertex pair of every valid graph (-1 if unreachable)."""
-    edges, vertices = _edges_vertices(spark, data_dir)
-    return G.all_pair_distances(spark, edges, vertices)
+    return G.all_pair_distances(_graphs(spark, data_dir))
 
 
 def reachable_pairs_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hop distances of the connected ordered pairs only, self pairs included."""
-    edges, vertices = _edges_vertices(spark, data_dir)
-    return G.reachable_pairs(spark, edges, vertices)
+    return G.reachable_pairs(_graphs(spark, data_dir))
 
 
 def graph_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices, edges, distinct edges, self-loops, reachable pairs and max distance per graph."""
-    edges, vertices = _edges_vertices(spark, data_dir)
-    reach = G.reachable_pairs(spark, edges, vertices)
-    return G.request_summary(edges, vertices, reach)
+    return G.request_summary(_graphs(spark, data_dir).checkpoint())
 
 
 def approx_reachable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated connected ordered pairs per valid graph, without listing the pairs."""
-    edges, vertices = _edges_vertices(spark, data_dir)
-    return G.approx_reachable_pairs(spark, edges, vertices)
+    """Connected ordered pairs per valid graph, counted without listing them."""
+    return graph_request_summary(spark, data_dir).select(
+        G.KEY, "vertices", F.col("reachable_pairs").cast("double").alias("reachable_pairs")
+    )
 
 
 def stack_search_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distances a last-in-first-out search reports, for every ordered pair of each graph."""
-    edges, vertices = _edges_vertices(spark, data_dir)
-    return G.stack_search_distances(G.graph_adjacency(edges), vertices)
+    return G.all_pair_distances(_graphs(spark, data_dir), order=G.newest_first)
 
 
 def search_order_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs where the last-in-first-out search reports more hops than the shortest path."""
-    edges, vertices = _edges_vertices(spark, data_dir)
-    shortest = G.all_pair_distances(spark, edges, vertices)
-    reported = G.stack_search_distances(G.graph_adjacency(edges), vertices)
-    keys = [G.KEY, "source", "destination"]
+    return G.search_differences(_graphs(spark, data_dir))
+
+
+def previous_requests(valid: DataFrame) -> DataFrame:
+    """(request_id, previous_request_id): each 'ok' request and the 'ok' one just before it.
+
+    Requests are ordered by (received_at, request_id) within their day; the first of a day
+    follows the last of the day before it that has any.
+    """
+    ok = valid.where(F.col("status") == "ok").select(
+        F.to_date("received_at").alias("day"), F.struct("received_at", G.KEY).alias("at")
+    )
+    last = ok.groupBy("day").agg(F.max("at").alias("last"))
+    carried = last.select(F.col("day").alias("next_day"), F.lag("last").over(Window.orderBy("day")).alias("carried"))
+    earlier = F.lag("at").over(Window.partitionBy("day").orderBy("at"))
     return (
-        shortest.withColumnRenamed("distance", "shortest")
-        .join(reported.withColumnRenamed("distance", "reported"), keys)
-        .where(F.col("shortest") != F.col("reported"))
-        .select(*keys, "shortest", "reported")
+        ok.withColumn("earlier", earlier)
+        .join(F.broadcast(carried), F.col("day").eqNullSafe(F.col("next_day")))
+        .select(F.col(f"at.{G.KEY}").alias(G.KEY), F.coalesce("earlier", "carried")[G.KEY].alias("previous_request_id"))
+        .where("previous_request_id is not null")
     )
 
 
+def request_churn(requests: DataFrame) -> DataFrame:
+    """Vertex pairs whose distance a valid request changed, against the valid one before it.
+
+    A distance is null where that graph lacks the pair, so applying a request's rows to the
+    earlier distance table gives its own.
+    """
+    valid = stored_valid_requests(requests)
+    graphs, pairs = G.whole_graphs(valid).checkpoint(), previous_requests(valid).checkpoint()
+    old = graphs.select(
+        F.col(G.KEY).alias("previous_request_id"), F.col("src").alias("old_src"), F.col("dst").alias("old_dst"), F.col("vertices").alias("old")
+    )
+    both = graphs.join(pairs, G.KEY).join(old, "previous_request_id")
+    union = F.array_sort(F.array_union("vertices", "old")).alias("vertices")
+    changed = G.changed_distances(both.select(G.KEY, "src", "dst", "old_src", "old_dst", union))
+    return changed.join(pairs, G.KEY).select(
+        G.KEY, "previous_request_id", "source", "destination", "old_distance", "new_distance"
+    )
+
+
+def graph_request_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every valid route request changed in the distances of the one before it."""
+    return request_churn(load(spark, data_dir, "route_requests"))
+
+
 # --- the keyed distance table -------------------------------------------------------
 
 
@@ -127,11 +156,9 @@ def refresh_distance_table(spark: SparkSession, requests: DataFrame, table_path:
     latest = G.latest_ok_request(valid).where(F.col(G.KEY).isNotNull())
     if latest.isEmpty():
         return held
-    edges = G.graph_edges(valid.join(latest, G.KEY, "left_semi")).checkpoint()
-    rows = G.all_pair_distances(spark, edges, G.graph_vertices(edges)).select(
-        "source", "destination", "distance"
-    )
-    replace_table(rows.checkpoint(), table_path, ["source", "destination"])
+    graph = G.whole_graphs(valid.join(latest, G.KEY, "left_semi"))
+    rows = G.all_pair_distances(graph).select("source", "destination", "distance")
+    replace_table(rows, table_path, ["source", "destination"])
     return spark.read.parquet(table_path)
 
 
@@ -151,9 +178,7 @@ def merge_distance_table(spark: SparkSession, requests: DataFrame, table_path: s
     """
     ensure_table(spark, table_path, MERGED_SCHEMA)
     valid = stored_valid_requests(requests)
-    edges = G.graph_edges(valid).checkpoint()
-    vertices = G.graph_vertices(edges).checkpoint()
-    new = G.latest_per_pair(G.all_pair_distances(spark, edges, vertices), valid)
+    new = G.latest_per_pair(G.all_pair_distances(G.whole_graphs(valid)), valid)
     old = spark.read.parquet(table_path)
     both = old.unionByName(new.select(*old.columns))
     merged = both.groupBy("source", "destination").agg(
@@ -161,8 +186,7 @@ def merge_distance_table(spark: SparkSession, requests: DataFrame, table_path: s
     ).select(
         "source", "destination", "_m.distance", f"_m.{G.KEY}", "_m.received_at"
     )
-    staged = merged.checkpoint()
-    replace_table(staged, table_path, ["source", "destination"])
+    replace_table(merged, table_path, ["source", "destination"])
     return spark.read.parquet(table_path)
 
 
@@ -173,6 +197,36 @@ def distance_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("source", "destination", "distance", G.KEY)
 
 
+def refresh_named_tables(spark: SparkSession, requests: DataFrame, table_name: Column, folder: str) -> DataFrame:
+    """Replay requests into named distance tables under ``folder``; returns all tables' rows.
+
+    ``table_name`` names a request's table, from its request_id and received_at, or is one
+    name for all. A table ends up with the graph of its last valid request and is made if
+    missing. All of them are replaced in one write; tables without a valid request stay.
+    """
+    valid = stored_valid_requests(requests)
+    last = (
+        valid.where(F.col("status") == "ok")
+        .groupBy(table_name.alias("table_name"))
+        .agg(F.max(F.struct("received_at", G.KEY)).alias("last"))
+        .select("table_name", F.col(f"last.{G.KEY}").alias(G.KEY))
+        .checkpoint()
+    )
+    distances = G.all_pair_distances(G.whole_graphs(valid.join(last, G.KEY, "left_semi")))
+    rows = distances.join(last, G.KEY).select("source", "destination", "distance", "table_name")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_name").parquet(folder)
+    return spark.read.schema(f"{DISTANCE_SCHEMA}, table_name STRING").parquet(folder)
+
+
+def daily_distance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One distance table for each day's route requests, named paths_YYYYMMDD."""
+    day = F.concat(F.lit("paths_"), F.date_format("received_at", "yyyyMMdd"))
+    requests = load(spark, data_dir, "route_requests")
+    return refresh_named_tables(spark, requests, day, work_path(spark, "daily-distances")).select(
+        "table_name", "source", "destination", "distance"
+    )
+
+
 def answer_questions(questions: DataFrame, distances: DataFrame) -> DataFrame:
     """(question_id, distance): the stored distance of the exact pair asked, else null."""
     return questions.join(
@@ -186,12 +240,13 @@ def distance_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_questions(load(spark, data_dir, "route_questions"), table)
 
 
-def hop_distance_at_question_time(spark: SparkSession, requests: DataFrame, questions: DataFrame) -> DataFrame:
-    """(question_id, request_id, distance) from the graph current when each was asked.
+def routes_at_question_time(requests: DataFrame, questions: DataFrame) -> DataFrame:
+    """(question_id, request_id, distance, route) from the graph current when each was asked.
 
     The current graph is the 'ok' request with the latest (received_at, request_id) at
-    or before asked_at (an as-of lookup). Only the asked sources are traversed, each
-    in its own graph.
+    or before asked_at (an as-of lookup). Only the asked pairs are searched for, each in
+    its own graph. ``route`` names the cities of a shortest route, both ends included. It
+    is null without one, and then ``distance`` is -1, or null without a graph or a name.
     """
     valid = stored_valid_requests(requests)
     ok = valid.where(F.col("status") == "ok").select(
@@ -202,27 +257,26 @@ def hop_distance_at_question_time(spark: SparkSession, requests: DataFrame, ques
         "question_id", F.col(f"_cur.{G.KEY}").alias(G.KEY)
     )
     asked = questions.join(current, "question_id").checkpoint()
-    wanted = asked.where(
-        F.col(G.KEY).isNotNull() & F.col("source").isNotNull() & F.col("destination").isNotNull()
-    )
-    sources = wanted.select(G.KEY, "source").distinct()
-    edges = G.graph_edges(valid.join(sources.select(G.KEY).distinct(), G.KEY, "left_semi")).checkpoint()
-    targets = wanted.select(G.KEY, "source", "destination")
-    reach = G.hop_distances(spark, edges, sources, targets=targets)
-    answered = asked.join(reach, [G.KEY, "source", "destination"], "left")
-    distance = (
-        F.when(F.col(G.KEY).isNull() | F.col("source").isNull() | F.col("destination").isNull(), None)
-        .when(F.col("source") == F.col("destination"), F.lit(0))
-        .otherwise(F.coalesce(F.col("distance"), F.lit(-1)))
+    known = F.col(G.KEY).isNotNull() & F.col("source").isNotNull() & F.col("destination").isNotNull()
+    same = F.col("source") == F.col("destination")
+    found = G.asked_routes(G.whole_graphs(valid), asked.where(known & ~same))
+    route = F.when(known & same, F.array("source")).otherwise(F.col("route"))
+    return (
+        asked.join(found, [G.KEY, "source", "destination"], "left")
+        .withColumn("route", route)
+        .withColumn("distance", F.when(known, F.coalesce(F.size("route") - 1, F.lit(-1))).cast("bigint"))
+        .select("question_id", G.KEY, "distance", "route")
     )
-    return answered.select("question_id", G.KEY, distance.cast("bigint").alias("distance"))
 
 
 def question_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each question answered from the graph that was current when it was asked."""
-    return hop_distance_at_question_time(
-        spark, load(spark, data_dir, "route_requests"), load(spark, data_dir, "route_questions")
-    )
+    """Each question's distance in the graph that was current when it was asked."""
+    return question_routes(spark, data_dir).drop("route")
+
+
+def question_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question answered with a shortest route in the graph current when it was asked."""
+    return routes_at_question_time(load(spark, data_dir, "route_requests"), load(spark, data_dir, "route_questions"))
 
 
 # ---------------------------------------------------------------------------------

@@ -61,15 +61,14 @@ def start_distance_refresh(
         if held is not None and tuple(held) >= tuple(candidate):
             return
         chosen = valid.where(F.col(G.KEY) == F.lit(candidate[G.KEY]))
-        edges = G.graph_edges(chosen)
-        rows = G.all_pair_distances(spark, edges, G.graph_vertices(edges)).select(
+        rows = G.all_pair_distances(G.whole_graphs(chosen)).select(
             "source",
             "destination",
             "distance",
             F.lit(candidate[G.KEY]).cast("bigint").alias(G.KEY),
             F.lit(candidate["received_at"]).cast("timestamp_ntz").alias("received_at"),
         )
-        replace_table(rows.checkpoint(), table_path, ["source", "destination"])
+        replace_table(rows, table_path, ["source", "destination"])
 
     return (
         requests.writeStream.foreachBatch(apply)

@@ -79,16 +79,17 @@ def test_stack_search_matches_model_and_never_undercuts(spark):
         names = [f"v{i}" for i in range(rng.randint(2, 10))]
         graphs.append(",".join(f"{rng.choice(names)}->{rng.choice(names)}" for _ in range(rng.randint(1, 25))))
     valid = R.validated_requests(requests_df(spark, graphs))
-    edges = G.graph_edges(valid)
-    verts = G.graph_vertices(edges)
+    whole = G.whole_graphs(valid)
     got = {}
-    for r in G.stack_search_distances(G.graph_adjacency(edges), verts, block=2, max_blocks=3).collect():
+    for r in G.all_pair_distances(whole, order=G.newest_first).collect():
         got.setdefault(r.request_id, {})[(r.source, r.destination)] = r.distance
     shortest = {}
-    for r in G.all_pair_distances(spark, edges, verts).collect():
+    for r in G.all_pair_distances(whole).collect():
         shortest[(r.request_id, r.source, r.destination)] = r.distance
     for i, g in enumerate(graphs):
         assert got[i] == stack_model(g)
         for (s, t), d in got[i].items():
             sd = shortest[(i, s, t)]
             assert (d == -1) == (sd == -1) and d >= sd
+    differing = {(r.request_id, r.source, r.destination): (r.shortest, r.reported) for r in G.search_differences(whole).collect()}
+    assert differing == {k: (d, got[k[0]][k[1:]]) for k, d in shortest.items() if d != got[k[0]][k[1:]]}

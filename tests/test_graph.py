@@ -6,6 +6,7 @@ import random
 from collections import deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
 from quarry.plans import routes as R
@@ -22,8 +23,7 @@ def requests_df(spark, graphs):
 
 def distances(spark, graph):
     valid = R.validated_requests(requests_df(spark, [graph]))
-    edges = G.graph_edges(valid)
-    rows = G.all_pair_distances(spark, edges, G.graph_vertices(edges)).collect()
+    rows = G.all_pair_distances(G.whole_graphs(valid)).collect()
     return {(r.source, r.destination): r.distance for r in rows}
 
 
@@ -81,8 +81,7 @@ def test_two_routes_cycles_and_names(spark):
 
 def test_stack_search_reports_longer_routes(spark):
     valid = R.validated_requests(requests_df(spark, ["A->B,A->C,C->D,D->E,B->E", "B->E,A->C,C->D,D->E,A->B"]))
-    edges = G.graph_edges(valid)
-    rows = G.stack_search_distances(G.graph_adjacency(edges), G.graph_vertices(edges)).collect()
+    rows = G.all_pair_distances(G.whole_graphs(valid), order=G.newest_first).collect()
     got = {(r.request_id, r.source, r.destination): r.distance for r in rows}
     assert got[(0, "A", "E")] == 3
     assert got[(0, "A", "A")] == 0 and got[(0, "E", "A")] == -1
@@ -126,19 +125,22 @@ def test_random_graphs_match_breadth_first_search(spark):
         names = [f"v{i}" for i in range(rng.randint(1, 9))]
         graphs.append(",".join(f"{rng.choice(names)}->{rng.choice(names)}" for _ in range(rng.randint(1, 15))))
     valid = R.validated_requests(requests_df(spark, graphs))
-    edges = G.graph_edges(valid)
     got = {}
-    for r in G.all_pair_distances(spark, edges, G.graph_vertices(edges)).collect():
+    for r in G.all_pair_distances(G.whole_graphs(valid)).collect():
         got.setdefault(r.request_id, {})[(r.source, r.destination)] = r.distance
     for i, g in enumerate(graphs):
         assert got[i] == bfs_all_pairs(g)
 
 
-def test_small_pair_blocks_give_all_pairs(spark):
-    valid = R.validated_requests(requests_df(spark, [",".join(f"n{i}->n{i + 1}" for i in range(20))]))
-    edges = G.graph_edges(valid)
-    pairs = G.ordered_pairs(G.graph_vertices(edges), block=3).collect()
-    assert len(pairs) == 21 * 21 and len(set(pairs)) == 21 * 21
+def test_long_chain_is_searched_in_blocks(spark):
+    n = 5000
+    valid = R.validated_requests(requests_df(spark, [",".join(f"n{i:04d}->n{i + 1:04d}" for i in range(n))]))
+    graphs = G.whole_graphs(valid)
+    counts = G.reach_counts(graphs).first()
+    assert (counts.reachable_pairs, counts.max_distance) == (n * (n + 1) // 2, n)
+    asked = spark.createDataFrame([(0, "n0000", f"n{n}"), (0, "n0007", "n0003"), (0, "n0001", "elsewhere")], "request_id bigint, source string, destination string")
+    found = G.asked_routes(graphs, asked).collect()
+    assert [(r.source, len(r.route), r.route[1]) for r in found] == [("n0000", n + 1, "n0001")]
 
 
 def test_refresh_replaces_whole_table_and_keeps_it_on_bad_input(spark, scratch_dir):
@@ -168,10 +170,9 @@ def test_merge_is_order_free_and_idempotent(spark, scratch_dir):
 
 
 @pytest.mark.parametrize("graph", ["A->B,B->C,C->D,D->A", "A->B,A->C,B->D,C->D,D->E"])
-def test_reach_estimates_are_exact_for_small_graphs(spark, graph):
+def test_reach_counts(spark, graph):
     valid = R.validated_requests(requests_df(spark, [graph]))
-    edges = G.graph_edges(valid)
-    est = G.approx_reachable_pairs(spark, edges, G.graph_vertices(edges)).collect()[0]
+    est = G.reach_counts(G.whole_graphs(valid)).collect()[0]
     exact = sum(1 for (s, t), d in bfs_all_pairs(graph).items() if s != t and d != -1)
     assert est.reachable_pairs == exact
 
@@ -181,66 +182,69 @@ def test_pairs_are_unique(spark):
     assert sorted(d) == sorted(itertools.product("AB", "AB"))
 
 
-def test_join_rounds_and_per_graph_search_agree(spark):
-    rng = random.Random(5)
+def random_graphs(rng, n):
     graphs = []
-    for _ in range(6):
+    for _ in range(n):
         names = [f"v{i}" for i in range(rng.randint(2, 12))]
         graphs.append(",".join(f"{rng.choice(names)}->{rng.choice(names)}" for _ in range(rng.randint(1, 20))))
-    valid = R.validated_requests(requests_df(spark, graphs))
-    edges = G.graph_edges(valid)
-    sources = G.graph_vertices(edges).withColumnRenamed("vertex", "source")
-    by_group = G.hop_distances(spark, edges, sources)
-    by_joins = G.hop_distances(spark, edges, sources, small_graph_vertices=0)
-    assert sorted(map(tuple, by_group.collect())) == sorted(map(tuple, by_joins.collect()))
-
-
-def test_all_pairs_same_for_small_and_large_graph_paths(spark):
-    rng = random.Random(9)
-    graphs = []
-    for _ in range(5):
-        names = [f"v{i}" for i in range(rng.randint(2, 10))]
-        graphs.append(",".join(f"{rng.choice(names)}->{rng.choice(names)}" for _ in range(rng.randint(1, 18))))
-    valid = R.validated_requests(requests_df(spark, graphs))
-    edges = G.graph_edges(valid)
-    verts = G.graph_vertices(edges)
-    small = G.all_pair_distances(spark, edges, verts)
-    large = G.all_pair_distances(spark, edges, verts, small_graph_vertices=0)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+    return graphs
 
 
-def test_reach_counts_same_for_small_and_large_graph_paths(spark):
-    rng = random.Random(13)
-    graphs = []
-    for _ in range(5):
-        names = [f"v{i}" for i in range(rng.randint(2, 10))]
-        graphs.append(",".join(f"{rng.choice(names)}->{rng.choice(names)}" for _ in range(rng.randint(1, 18))))
-    valid = R.validated_requests(requests_df(spark, graphs))
-    edges = G.graph_edges(valid)
-    verts = G.graph_vertices(edges)
-    small = G.approx_reachable_pairs(spark, edges, verts)
-    large = G.approx_reachable_pairs(spark, edges, verts, small_graph_vertices=0)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
-    for i, g in enumerate(graphs):
-        exact = sum(1 for (s, t), d in bfs_all_pairs(g).items() if s != t and d != -1)
-        assert {r.request_id: r.reachable_pairs for r in small.collect()}[i] == exact
+def test_reachable_pairs_and_counts_match_breadth_first_search(spark):
+    graphs = random_graphs(random.Random(5), 8)
+    whole = G.whole_graphs(R.validated_requests(requests_df(spark, graphs)))
+    got, counts = {}, {r.request_id: r.reachable_pairs for r in G.reach_counts(whole).collect()}
+    for r in G.reachable_pairs(whole).collect():
+        got.setdefault(r.request_id, {})[(r.source, r.destination)] = r.distance
+    for i, graph in enumerate(graphs):
+        want = {pair: d for pair, d in bfs_all_pairs(graph).items() if d >= 0}
+        assert got[i] == want
+        assert counts[i] == sum(s != t for s, t in want)
 
 
-def test_join_rounds_stop_early_but_find_every_target(spark):
+def test_asked_pairs_get_a_shortest_route(spark):
     rng = random.Random(21)
-    graphs = []
-    for _ in range(4):
-        names = [f"v{i}" for i in range(rng.randint(3, 12))]
-        graphs.append(",".join(f"{rng.choice(names)}->{rng.choice(names)}" for _ in range(rng.randint(2, 20))))
-    valid = R.validated_requests(requests_df(spark, graphs))
-    edges = G.graph_edges(valid)
-    verts = G.graph_vertices(edges).collect()
-    asked = [(v.request_id, v.vertex, rng.choice([w.vertex for w in verts if w.request_id == v.request_id]))
-             for v in verts if rng.random() < 0.5]
-    targets = spark.createDataFrame(asked, "request_id bigint, source string, destination string")
-    sources = targets.select("request_id", "source").distinct()
-    early = G.hop_distances(spark, edges, sources, small_graph_vertices=0, targets=targets)
-    got = {(r.request_id, r.source, r.destination): r.distance for r in early.collect()}
-    for rid, s, t in asked:
-        want = bfs_all_pairs(graphs[rid])[(s, t)]
-        assert got.get((rid, s, t), -1) == want
+    graphs = random_graphs(rng, 5)
+    pairs = [(i, s, t) for i, graph in enumerate(graphs) for s, t in bfs_all_pairs(graph) if s != t and rng.random() < 0.5]
+    asked = spark.createDataFrame(pairs, "request_id bigint, source string, destination string")
+    found = G.asked_routes(G.whole_graphs(R.validated_requests(requests_df(spark, graphs))), asked)
+    routes = {(r.request_id, r.source, r.destination): r.route for r in found.collect()}
+    for i, s, t in pairs:
+        distance = bfs_all_pairs(graphs[i])[s, t]
+        route = routes.get((i, s, t))
+        assert (route is None) == (distance == -1)
+        if route:
+            assert (route[0], route[-1], len(route)) == (s, t, distance + 1)
+            assert all(f"{a}->{b}" in graphs[i].split(",") for a, b in zip(route, route[1:]))
+
+
+def test_churn_turns_each_distance_table_into_the_next(spark):
+    graphs = ["A->B,B->C", "B->C,A->B", "A->C,C->D", "", *random_graphs(random.Random(3), 4)]
+    rows = R.request_churn(requests_df(spark, graphs)).collect()
+    table, before = bfs_all_pairs(graphs[0]), 0
+    for i, graph in enumerate(graphs[1:], 1):
+        own = [r for r in rows if r.request_id == i]
+        if not graph:
+            assert not own
+            continue
+        for r in own:
+            assert r.previous_request_id == before
+            assert table.pop((r.source, r.destination), None) == r.old_distance
+            if r.new_distance is not None:
+                table[r.source, r.destination] = r.new_distance
+        assert table == bfs_all_pairs(graph)
+        before = i
+    assert not [r for r in rows if r.request_id < 2]
+
+
+def test_named_tables_are_refreshed_alone(spark, scratch_dir):
+    folder = f"{scratch_dir}/named-tables"
+    refresh = lambda name, graphs: R.refresh_named_tables(spark, requests_df(spark, graphs), F.lit(name), folder)
+    refresh("one", ["A->B,B->C", "A->B"])
+    refresh("two", ["X->Y"])
+    rows = refresh("none", ["not a graph"]).collect()
+    assert sorted((r.table_name, r.source, r.destination, r.distance) for r in rows) == [
+        ("one", "A", "A", 0), ("one", "A", "B", 1), ("one", "B", "A", -1), ("one", "B", "B", 0),
+        ("two", "X", "X", 0), ("two", "X", "Y", 1), ("two", "Y", "X", -1), ("two", "Y", "Y", 0),
+    ]
+    assert {r.source for r in refresh("one", ["P->P"]).where("table_name = 'one'").collect()} == {"P"}
