@@ -3,9 +3,10 @@
 Labelled documents give every word, and every beginning of four to six bytes that words
 share, its log-odds of standing in a toxic text, under a Dirichlet prior drawn from all
 the labelled texts. A linear scan then finds each text's maximal segments of positive
-score. How often clean texts reach a score by chance follows an extreme-value law; its
-rate and decay, measured on labelled documents that gave no log-odds, turn the best
-segment of a text into a probability.
+score. How often clean texts reach a score by chance follows an extreme-value law. Its
+rate and decay, measured on labelled documents that gave no log-odds, tell how many such
+passages a text of that length would hold by chance. What the passages are rarer than that
+is a text's evidence, and the same documents tell how likely a text with it is toxic.
 """
 
 from __future__ import annotations
@@ -25,19 +26,20 @@ from quarry.sources.tables import load
 MOST_LABELLED = 20_000
 MOST_FEATURES = 1 << 16
 PREFIXES = (4, 5, 6)
-PRIOR = 0.05  # documents that the prior adds for each one seen
+PRIOR = 0.05  # uses that the prior adds for each one seen
 DRIFT = 0.1  # what a word without log-odds takes off a segment
 REJECT = 0.3
-SCANNED = "words bigint, best double, passages array<struct<start: bigint, end: bigint, score: double>>"
+COUNTED = ["feature", "toxic", "clean", "toxic_uses", "clean_uses"]
+SCANNED = "words bigint, passages array<struct<start: bigint, end: bigint, score: double>>"
 
 
 class ToxicModel(NamedTuple):
     features: np.ndarray  # hashes, in order
     weights: np.ndarray
-    prior: float  # share of toxic documents
-    found: float  # share of toxic documents with any segment
     rate: float  # segments by chance for each word of clean text
     decay: float  # by which their number falls with the score
+    base: float  # log-odds of being toxic without evidence
+    slope: float  # log-odds for each unit of evidence
 
 
 def features(hasher: WordHasher, words) -> list[np.ndarray]:
@@ -56,7 +58,10 @@ def keyed_texts(batches):
 
 
 def feature_counts(batches):
-    """(feature, toxic, clean): labelled documents that have a feature, by label."""
+    """(feature, toxic, clean, toxic_uses, clean_uses): documents with a feature, and its uses.
+
+    Further uses in one document count ever less, by their logarithm.
+    """
     hasher = WordHasher(ALPHANUMERIC)
     for batch in batches:
         for first, count in slices(batch.column("text")):
@@ -69,31 +74,22 @@ def feature_counts(batches):
             new = np.ones(len(value), bool)
             new[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1])
             toxic = part.column("toxic").to_numpy(zero_copy_only=False)[row[new]] > 0
+            uses = np.log2(1 + np.diff(np.flatnonzero(np.append(new, True))))
             value, place = np.unique(value[new], return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(value.view(np.int64)),
-                    pa.array(np.bincount(place, toxic, len(value)).astype(np.int64)),
-                    pa.array(np.bincount(place, ~toxic, len(value)).astype(np.int64)),
-                ],
-                ["feature", "toxic", "clean"],
-            )
+            sums = [np.bincount(place, x, len(value)) for x in (toxic, ~toxic, toxic * uses, ~toxic * uses)]
+            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), *map(pa.array, sums)], COUNTED)
 
 
 def log_odds(counts: DataFrame) -> DataFrame:
     """(feature, weight): log-odds less two standard errors, where that is over 1."""
-    totals = counts.agg(
-        F.coalesce(F.sum("toxic"), F.lit(0)).alias("all_toxic"), F.coalesce(F.sum("clean"), F.lit(0)).alias("all_clean")
-    )
-    prior = PRIOR * (F.col("toxic") + F.col("clean"))
-    all_prior = PRIOR * (F.col("all_toxic") + F.col("all_clean"))
-    toxic, clean = F.col("toxic") + prior, F.col("clean") + prior
-    odds = F.log(toxic / (F.col("all_toxic") + all_prior - toxic)) - F.log(clean / (F.col("all_clean") + all_prior - clean))
-    return (
-        counts.join(F.broadcast(totals))
-        .select("feature", (odds - 2 * F.sqrt(1 / toxic + 1 / clean)).alias("weight"))
-        .where("weight > 1")
-    )
+    all_toxic, all_clean = counts.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in COUNTED[3:])).first()
+    prior = PRIOR * (F.col("toxic_uses") + F.col("clean_uses"))
+    all_prior = PRIOR * (all_toxic + all_clean)
+    toxic, clean = F.col("toxic_uses") + prior, F.col("clean_uses") + prior
+    odds = F.log(toxic / (all_toxic + all_prior - toxic)) - F.log(clean / (all_clean + all_prior - clean))
+    seen = PRIOR * (F.col("toxic") + F.col("clean"))
+    error = F.sqrt(1 / (F.col("toxic") + seen) + 1 / (F.col("clean") + seen))
+    return counts.select("feature", (odds - 2 * error).alias("weight")).where("weight > 1")
 
 
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -119,7 +115,7 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 
 def best_segments(model_features: np.ndarray, weights: np.ndarray, text_col: str):
-    """A task function that adds ``words``, ``best`` (highest score) and ``passages`` to rows."""
+    """A task function that adds ``words`` (their number) and ``passages`` to rows."""
 
     def scan(batches):
         hasher = WordHasher(ALPHANUMERIC)
@@ -138,20 +134,19 @@ def best_segments(model_features: np.ndarray, weights: np.ndarray, text_col: str
                     [
                         batch.column("_row").slice(first, count),
                         pa.array(np.diff(words.bounds)),
-                        pa.array([max((s for _, _, s in x), default=0.0) for x in found], pa.float64()),
                         pa.array(
                             [[{"start": a, "end": b, "score": s} for a, b, s in x] for x in found],
                             pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])),
                         ),
                     ],
-                    ["_row", "words", "best", "passages"],
+                    ["_row", "words", "passages"],
                 )
 
     return scan
 
 
 def scanned(docs: DataFrame, found: np.ndarray, weights: np.ndarray, text_col: str = "text") -> DataFrame:
-    """(_row, words, best, passages), ``_row`` holding the columns of ``docs``."""
+    """(_row, words, passages), ``_row`` holding the columns of ``docs``."""
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
     schema = StructType(rows.schema.fields + StructType.fromDDL(SCANNED).fields)
     return rows.mapInArrow(best_segments(found, weights, text_col), schema)
@@ -176,39 +171,55 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicModel:
         keyed.groupBy("key", "toxic").agg(F.min_by(F.struct("doc_id", "text"), F.struct("doc_id", "text")).alias("one")).select("one.*", "toxic")
     )
     first = F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(3)) > 0
-    counts = single.where(first).select("text", "toxic").mapInArrow(feature_counts, "feature bigint, toxic bigint, clean bigint")
-    counts = stored(counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    kinds = "feature bigint, " + ", ".join(f"{c} double" for c in COUNTED[1:])
+    counts = single.where(first).select("text", "toxic").mapInArrow(feature_counts, kinds)
+    counts = stored(counts.groupBy("feature").agg(*(F.sum(c).alias(c) for c in COUNTED[1:])))
     table = log_odds(counts).orderBy(F.desc("weight"), "feature").limit(MOST_FEATURES).toPandas()
     found = table["feature"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(found)
     found, weights = found[order], table["weight"].to_numpy(np.float64)[order]
-    rest = scanned(single.where(~first), found, weights).groupBy(F.col("_row.toxic").alias("toxic"))
-    seen = {
-        row["toxic"]: row
-        for row in rest.agg(F.count(F.lit(1)).alias("n"), F.sum("words").alias("words"), F.sum((F.col("best") > 0).cast("int")).alias("hits"), F.sum("best").alias("best")).collect()
-    }
-    clean, toxic = ((seen.get(k) or {"n": 0, "words": 0, "hits": 0, "best": 0.0}) for k in (0, 1))
-    return ToxicModel(
-        found,
-        weights,
-        (toxic["n"] + 1) / (toxic["n"] + clean["n"] + 2),
-        (toxic["hits"] + 1) / (toxic["n"] + 2),
-        (clean["hits"] + 1) / (clean["words"] + 1000),
-        (clean["hits"] + 1) / (clean["best"] + 1),
+    rest = stored(scanned(single.where(~first), found, weights).select(F.col("_row.toxic").alias("toxic"), "words", "passages"))
+    total = F.aggregate("passages.score", F.lit(0.0), lambda a, b: a + b)
+    words, hits, score = (
+        rest.where("toxic = 0").agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("words", F.size("passages"), total))).first()
     )
+    rate, decay = (hits + 1) / (words + 1000), (hits + 1) / (score + 1)
+    seen = rest.select("toxic", evidence(rate, decay).alias("evidence")).toPandas()
+    return ToxicModel(found, weights, rate, decay, *fitted(seen["evidence"].to_numpy(np.float64), seen["toxic"].to_numpy() > 0))
+
+
+def evidence(rate: float, decay: float):
+    """How much rarer a text's passages are than chance: the sum of -log(expected number).
+
+    ``rate`` times the words, falling with a passage's score by ``decay``, is the number of
+    such passages expected. One that is expected once or more adds nothing.
+    """
+    expected = F.log(F.lit(rate) * F.greatest("words", F.lit(1)))
+    return F.aggregate("passages.score", F.lit(0.0), lambda a, score: a + F.greatest(F.lit(0.0), decay * score - expected))
+
+
+def fitted(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Base and slope of the log-odds of being toxic, by logistic regression on the evidence.
+
+    One text of each kind without evidence is added, so the fit exists for any sample.
+    """
+    x = np.stack([np.ones(len(values) + 2), np.append(values, [0.0, 0.0])], 1)
+    y, fit = np.append(toxic, [True, False]), np.zeros(2)
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
+        curve = (x * (chance * (1 - chance))[:, None]).T @ x + np.diag([1e-6, 1e-2])
+        fit = fit + np.clip(np.linalg.solve(curve, x.T @ (y - chance) - [0, 1e-2] * fit), -2, 2)
+    return float(fit[0]), max(0.0, float(fit[1]))
 
 
 def toxicity(docs: DataFrame, model: ToxicModel) -> DataFrame:
     """(_row, score, passages) for every document, ``_row`` holding its columns.
 
-    ``score`` is the probability that a text is toxic. One without any segment, as a null
-    or empty text, has that of toxic texts which show none. ``passages`` are word positions.
+    ``score`` is the probability that a text is toxic. One without any passage, as a null
+    or empty text, has that of texts without evidence. ``passages`` are word positions.
     """
-    chance = 1 - F.exp(-F.lit(model.rate) * F.col("words") * F.exp(-F.lit(model.decay) * F.col("best")))
-    hit = model.prior * model.found
-    missed = model.prior * (1 - model.found)
-    score = F.when(F.col("best") > 0, hit / (hit + (1 - model.prior) * chance)).otherwise(missed / (missed + 1 - model.prior))
-    return scanned(docs, model.features, model.weights).select("_row", score.alias("score"), "passages")
+    odds = model.base + model.slope * evidence(model.rate, model.decay)
+    return scanned(docs, model.features, model.weights).select("_row", (1 / (1 + F.exp(-odds))).alias("score"), "passages")
 
 
 def held_out():

@@ -102,3 +102,12 @@ def test_nearest_vectors_match_comparison(spark):
     few = nearest.nearest(table.where("vec_id < 3 or vec_id >= 5000"), lambda i: i % 50 == 0).collect()
     assert {(r.query_id, r.vec_id) for r in few} == {(0, 1), (0, 2)}
     assert nearest.nearest(table.limit(0), lambda i: i % 50 == 0).count() == 0
+
+
+def test_marks_that_clean_texts_hold_by_chance_weigh_little(spark, make_docs, invented):
+    # Made-up marks: toxic texts repeat one, every third clean text holds it once.
+    docs = make_docs([(i, invented(60, i) + " blarg" * (6 if i % 5 == 0 else i % 3 == 0)) for i in range(900)])
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int")
+    scored = toxicity.toxicity(docs, toxicity.learn(docs, labels)).select("_row.doc_id", "score").collect()
+    right = [(r.score >= toxicity.REJECT) == (r.doc_id % 5 == 0) for r in scored if r.doc_id >= 600]
+    assert sum(right) >= 0.97 * len(right)
