@@ -30,9 +30,9 @@ def alone(json_text: Column, kind: str) -> Column:
     return F.when((F.size(listed) == 1) & named["v"].isNotNull(), listed[0])
 
 
-def member(json_text: Column, name: str) -> Column:
-    """The member ``name`` of a JSON object as a VARIANT (the last one if repeated)."""
-    return alone(json_text, f"struct<`{name}`: variant>")[name]
+def member(json_text: Column, name: str, kind: str = "variant") -> Column:
+    """The member ``name`` of a JSON object, of type ``kind`` (the last one if repeated)."""
+    return alone(json_text, f"struct<`{name}`: {kind}>")[name]
 
 
 def unwrap_json_string(json_text: Column) -> Column:
@@ -46,24 +46,26 @@ def string_member(json_text: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
-def whole_number(v: Column) -> Column:
+def whole_number(v: Column, full: Column) -> Column:
     """A VARIANT read as a 64-bit whole number, or null when it is not one.
 
+    ``full`` is the same member read as a decimal with places after the point.
+
     Accepted: JSON integers; JSON numbers with a zero fraction (5.0, 1e3); true and
     false as 1 and 0; strings that, trimmed, are integer text as described above.
     Anything else (fractions, other text, lists, null, out of range) gives null.
     """
     kind = F.schema_of_variant(v)
     exact = F.try_variant_get(v, "$", "decimal(38,0)")
-    as_double = F.try_variant_get(v, "$", "double")
     is_int = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
     # Variant decimals are stored without trailing zeros (5.0 becomes DECIMAL(1,0)),
     # so a decimal is whole exactly when its scale is 0.
     whole_decimal = kind.startswith("DECIMAL") & kind.endswith(",0)")
-    whole_double = kind.isin("DOUBLE", "FLOAT") & (as_double == F.floor(as_double))
+    # A VARIANT holds a number with an exponent as a rounded double; the decimal is exact.
     numeric = (
         F.when(is_int, F.try_variant_get(v, "$", "bigint"))
-        .when(whole_decimal | whole_double, exact.try_cast("bigint"))
+        .when(whole_decimal, exact.try_cast("bigint"))
+        .when(kind.isin("DOUBLE", "FLOAT") & (full == F.floor(full)), full.try_cast("bigint"))
     )
     boolean = F.when(kind == F.lit("BOOLEAN"), F.variant_get(v, "$", "boolean").cast("bigint"))
     text = F.regexp_replace(F.variant_get(v, "$", "string"), _TRIM, "")

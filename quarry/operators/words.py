@@ -14,43 +14,23 @@ from pyspark.sql import functions as F
 from quarry.functions.text import tokenize
 from quarry.sources.tables import broadcast_if_small
 
-# A stop-word list is a small, fixed dictionary. It travels to every task as one
-# broadcast row; anything larger is not a stop-word list and is joined instead.
-MAX_BROADCAST_STOP_WORDS = 100_000
-
 # The word count reads at most this many lines of a corpus (its sampling population).
 DEFAULT_POPULATION = 50_000
 
 
-def attach_stop_words(df: DataFrame, stop_words: DataFrame, col: str = "_stop") -> DataFrame:
-    """Add the stop-word list as an ARRAY<STRING> column on every row.
+def without_stop_words(words: Column, stop_words: DataFrame) -> Column:
+    """Keep the words that the list (``word``) lacks, in order, repeats included.
 
-    The list is a scalar subquery: Spark computes the one-row array once and ships it
-    with the tasks, so ``df`` is neither shuffled nor joined. Its size is checked first.
+    The list is a short dictionary of a language's commonest words. It travels with the
+    plan as a hashed set, so lines are neither shuffled nor joined.
     """
-    n = stop_words.count()
-    if n > MAX_BROADCAST_STOP_WORDS:
-        raise ValueError(
-            f"stop-word list has {n} entries; above {MAX_BROADCAST_STOP_WORDS} use "
-            "remove_stop_words_by_join"
-        )
-    listed = stop_words.agg(
-        F.coalesce(F.collect_set("word"), F.array().cast("array<string>"))
-    ).scalar()
-    return df.withColumn(col, listed)
-
-
-def without_stop_words(words: Column, stop: Column) -> Column:
-    """Keep the words not in ``stop``, in order, repeats included."""
-    return F.filter(words, lambda w: ~F.array_contains(stop, w))
+    stop = [row["word"] for row in stop_words.where("word is not null").distinct().toLocalIterator()]
+    return F.filter(words, lambda word: ~word.isin(stop)) if stop else words
 
 
 def tokenized_lines(lines: DataFrame, stop_words: DataFrame, text_col: str = "line") -> DataFrame:
     """Add ``words``: the line's tokens with stop words removed, in line order."""
-    with_stop = attach_stop_words(lines, stop_words)
-    return with_stop.withColumn(
-        "words", without_stop_words(tokenize(F.col(text_col)), F.col("_stop"))
-    ).drop("_stop")
+    return lines.withColumn("words", without_stop_words(tokenize(F.col(text_col)), stop_words))
 
 
 def line_tokens(lines: DataFrame, stop_words: DataFrame, keys=("corpus", "line_no")) -> DataFrame:
@@ -65,11 +45,6 @@ def line_tokens(lines: DataFrame, stop_words: DataFrame, keys=("corpus", "line_n
     )
 
 
-def remove_stop_words_by_join(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Exploded-token variant for stop lists too large to broadcast: a shuffled anti join."""
-    return tokens.join(stop_words.select("word"), "word", "left_anti")
-
-
 def usable_lines(lines: DataFrame, population_cap: int = DEFAULT_POPULATION) -> DataFrame:
     """Per corpus: total lines, first zero-length line, lines before it, sampling population.
 

@@ -119,7 +119,7 @@ def start_register_reads(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint()
         ups = batch.where(F.col("_kind") == "u").drop("_kind", "read_id", "read_at")
-        accepted = RG.accepted(RG.acknowledge(ups)).select("key", "seq", "num", "received_at")
+        accepted = RG.accepted(RG.acknowledge(RG.distinct_updates(ups))).select("key", "seq", "num", "received_at")
         accepted.write.mode("overwrite").parquet(batch_folder(history_dir, batch_id))
         history = earlier_batches(spark, history_dir, batch_id + 1, HISTORY_SCHEMA)
         # As text, which no time zone of the driver's Python changes.

@@ -14,7 +14,9 @@ def test_register_spans_match_replaying_the_writes(spark):
         (i, chosen.choice("ab"), chosen.randrange(60), start + dt.timedelta(minutes=chosen.randrange(600)), f'{{"num": {chosen.randrange(4)}}}')
         for i in range(300)
     ]
-    acks = RG.acknowledge(spark.createDataFrame(writes, "update_id long, key string, seq long, received_at timestamp_ntz, payload string"))
+    acks = RG.acknowledge(
+        RG.payload_numbers(spark.createDataFrame(writes, "update_id long, key string, seq long, received_at timestamp_ntz, payload string"))
+    )
     expected = []
     for key in "ab":
         held, spans = None, []

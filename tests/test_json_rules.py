@@ -22,8 +22,11 @@ def test_only_a_single_strict_value_counts(spark):
         '{"num": 5}': 5, ' {"num": "7", "more": [1, {"a": 2}]} \n': 7, '{"num": 1, "num": 2}': 2, "{'num': 5}": None,
         '{"num": 5} x': None, '{"num": 5}] [': None, '{"num": 5}} x': None, '{"num": 5}, {"num": 6}': None,
         '{"num": 5}, "v": {"num": 7}': None, "": None, "[5]": None,
+        '{"num": 9.007199254740993e15}': 9007199254740993, '{"num": 9007199254740993.5e0}': None, '{"num": -1E3}': -1000,
+        '{"num": 1e19}': None, '{"num": "1e3"}': None, '{"num": 1e400}': None,
     }
-    assert values(spark, whole_number(member(F.col("t"), "num")), list(bodies)) == list(bodies.values())
+    number = whole_number(member(F.col("t"), "num"), member(F.col("t"), "num", "decimal(38,18)"))
+    assert values(spark, number, list(bodies)) == list(bodies.values())
     graphs = {'{"graph": "A->B"}': "A->B", '"{\\"graph\\": \\"A->B\\"}"': "A->B", '{"graph": "A->B"} x': None, '"{\\"graph\\": \\"A->B\\"}" x': None}
     assert values(spark, string_member(unwrap_json_string(F.col("t")), "graph"), list(graphs)) == list(graphs.values())
 
