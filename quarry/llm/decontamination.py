@@ -23,7 +23,7 @@ from quarry.sources.tables import load
 
 WINDOW = 10
 BLOCK_BYTES = 16 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
 
 class Windows(NamedTuple):
