@@ -74,3 +74,15 @@ def test_held_out_texts_are_likelier_than_by_counts(spark, make_docs, invented,
     assert all(r.score < 0 and r.n_tokens >= 1 for r in rows)
     none = language_model.scored_texts(docs.limit(0).selectExpr("doc_id", "text", "true as held_out"))
     assert none.count() == 0
+
+
+def test_word_order_counts(spark, make_docs, invented):
+    # Invented phrases: every word has its own follower, so only their order tells texts from shuffled ones.
+    cycle = [f"w{k}" for k in range(50)]
+    texts = [" ".join((cycle * 2)[i % 50 : i % 50 + 40]) for i in range(200)]
+    shuffled = " ".join(sorted(texts[0].split(), key=lambda w: w[::-1]))
+    docs = make_docs([*enumerate(texts), (1000, texts[0]), (1001, shuffled)])
+    rows = language_model.scored_texts(docs.selectExpr("doc_id", "text", "doc_id >= 1000 as held_out")).collect()
+    found = {r.doc_id: r for r in rows}
+    assert found[1000].base_score == pytest.approx(found[1001].base_score)
+    assert found[1000].score > found[1001].score + 40
