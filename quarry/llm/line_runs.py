@@ -1,122 +1,88 @@
-"""Deleting runs of lines that repeat an earlier document, found by winnowing.
+"""Deleting runs of lines that repeat an earlier document.
 
-Every pair of consecutive lines has a hash. From each window of such hashes the smallest
-becomes a fingerprint, so any repeated run that fills a window has one. Each fingerprint's
-occurrences are compared with its first one only: the match is extended line by line in
-both directions, and the later run is deleted. Blank lines don't count as lines.
+Every pair of consecutive lines has a hash, and so has every line of many words. The first
+place of each hash is looked up for all of them. Every longer run is made of such pairs, so
+it is found whole, even if no single earlier document is the first to hold all of its
+pairs. Blank lines don't count as lines.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.text import mix, stored
+from quarry.llm.text import stored
 from quarry.sources.tables import broadcast_if_small, load
 
-WINDOW = 2  # hashes of line pairs in a window: every repeated run of 3 lines has a fingerprint
+MANY_WORDS = 50  # a line of more words is a passage by itself
 BLANK = r"^[\x20\x09-\x0D]*$"
+WORD = r"[^\x20\x09-\x0D]+"
+REST = 1 << 30  # more lines than a text can have
 
 
-def fingerprints(window: int):
-    """A task function: (hash, doc_id, text_key, place) of each text's window minima."""
-
-    def pick(batches):
-        for batch in batches:
-            out = {"hash": [], "doc": [], "place": []}
-            for row, lines in enumerate(batch.column("lines").to_pylist()):
-                lines = np.array(lines, np.int64).view(np.uint64)
-                if len(lines) < 2:
-                    continue
-                pairs = mix(mix(lines[:-1]) + np.uint64(3) * lines[1:])
-                width = min(window, len(pairs))
-                windows = np.lib.stride_tricks.sliding_window_view(pairs, width)
-                places = np.unique(np.arange(len(windows)) + windows.argmin(1))
-                out["hash"].append(pairs[places].view(np.int64))
-                out["doc"].append(np.full(len(places), row))
-                out["place"].append(places)
-            if out["doc"]:
-                rows = pa.array(np.concatenate(out["doc"]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(out["hash"])), batch.column("doc").take(rows), pa.array(np.concatenate(out["place"]))],
-                    ["hash", "doc", "place"],
-                )
-
-    return pick
-
-
-def shared(one: np.ndarray, other: np.ndarray) -> int:
-    """How many leading entries two arrays share."""
-    length = min(len(one), len(other))
-    same = one[:length] == other[:length]
-    return length if same.all() else int(same.argmin())
-
-
-def repeated_runs(batches):
-    """(doc, start, end) of later runs, as line numbers, for the matched places of two texts."""
+def outside(batches):
+    """(doc, spans): the lines that none of a document's runs holds, as first line from 1 and count."""
     for batch in batches:
-        found = []
-        columns = (batch.column(x).to_pylist() for x in ("doc", "first", "places", "lines", "numbers", "first_lines"))
-        for row, (doc, first, places, lines, numbers, first_lines) in enumerate(zip(*columns)):
-            lines, first_lines = np.array(lines), np.array(first_lines)
-            covered = {}  # by distance: where the last run ended
-            for place in sorted(places, key=lambda x: x["place"]):
-                at, begin = place["place"], place["first_place"]
-                if covered.get(at - begin, -1) > at:
-                    continue
-                start = at - shared(lines[:at][::-1], first_lines[:begin][::-1])
-                end = at + shared(lines[at:], first_lines[begin:])
-                covered[at - begin] = end
-                found.append((row, numbers[start], numbers[end - 1] + 1))
-        rows, starts, ends = np.array(found, np.int64).reshape(-1, 3).T
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc").take(pa.array(rows)), pa.array(starts), pa.array(ends)], ["doc", "start", "end"]
-        )
-
-
-def without_repeated_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+        spans = []
+        for runs in batch.column("runs").to_pylist():
+            at, own = 0, []
+            for start, end in sorted((run["start"], run["end"]) for run in runs):
+                if start > at:
+                    own.append({"first": at + 1, "count": start - at})
+                at = max(at, end)
+            spans.append([*own, {"first": at + 1, "count": REST}])
+        kind = pa.list_(pa.struct([("first", pa.int32()), ("count", pa.int32())]))
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(spans, kind)], ["doc", "spans"])
+
+
+def without_repeated_runs(docs: DataFrame) -> DataFrame:
     """``docs`` without lines that repeat a run of an earlier place, with ``removed_lines``.
 
-    Places are ordered by doc_id, text and line. A run has two lines at least, and every one
-    of ``window`` + 1 lines or more is found. Lines are compared without outer spaces. Equal
-    rows count as one document, so they stay alike. Null texts, single lines and rows without
-    a doc_id are left as they are. All other columns are kept.
+    Places are ordered by doc_id, text and line. A run has two lines at least, or one of more
+    than ``MANY_WORDS`` words. Lines are compared without outer spaces. Equal rows count as
+    one document, so they stay alike. Null texts and rows without a doc_id are left as they
+    are. All other columns are kept.
     """
     key = F.struct(F.col("doc_id").cast("long").alias("id"), F.md5("text").alias("key"))
     keyed = docs.withColumn("_doc", F.when(F.col("doc_id").isNotNull() & F.col("text").isNotNull(), key))
-    numbered = F.transform(F.split("text", "\n"), lambda line, k: F.struct(F.xxhash64(F.trim(line)).alias("hash"), k.alias("number"), line.rlike(BLANK).alias("blank")))
+    numbered = F.transform(
+        F.split("text", "\n"),
+        lambda line, k: F.struct(
+            F.xxhash64(F.trim(line)).alias("hash"),
+            k.alias("number"),
+            line.rlike(BLANK).alias("blank"),
+            ((F.length(line) > 2 * MANY_WORDS) & (F.regexp_count(line, F.lit(WORD)) > MANY_WORDS)).alias("long"),
+        ),
+    )
     lines = F.filter(numbered, lambda line: ~line["blank"])
-    hashed = stored(
+    run = lambda value, first, last: F.struct(value.alias("hash"), first["number"].alias("start"), (last["number"] + 1).alias("end"))
+    following = F.slice("lines", F.lit(2), F.greatest(F.size("lines") - 1, F.lit(0)))
+    pairs = F.zip_with(F.slice("lines", F.lit(1), F.size(following)), following, lambda a, b: run(F.xxhash64(a["hash"], b["hash"]), a, b))
+    single = F.transform(F.filter("lines", lambda line: line["long"]), lambda line: run(line["hash"], line, line))
+    marks = stored(
         keyed.where("_doc is not null")
-        .select(F.col("_doc").alias("doc"), lines.alias("all"))
-        .where("size(all) > 1")
-        .select("doc", F.col("all.hash").alias("lines"), F.col("all.number").alias("numbers"))
-        .distinct()
+        .select(F.col("_doc").alias("doc"), lines.alias("lines"))
+        .select("doc", F.concat(pairs, single).alias("runs"))
+        .dropDuplicates(["doc"])
+        .select("doc", F.inline("runs"))
     )
-    kind = hashed.schema["doc"].dataType.simpleString()
-    marks = stored(hashed.select("doc", "lines").mapInArrow(fingerprints(window), f"hash bigint, doc {kind}, place bigint"))
-    firsts = marks.groupBy("hash").agg(F.min(F.struct("doc", "place")).alias("begin"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    matched = (
+    firsts = marks.groupBy("hash").agg(F.min(F.struct("doc", "start")).alias("begin"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    kind = marks.schema["doc"].dataType.simpleString()
+    kept = (
         marks.join(firsts, "hash")
-        .where(F.struct("doc", "place") > F.col("begin"))
-        .groupBy("doc", F.col("begin.doc").alias("first"))
-        .agg(F.collect_list(F.struct("place", F.col("begin.place").alias("first_place"))).alias("places"))
-    )
-    first_lines = hashed.select(F.col("doc").alias("first"), F.col("lines").alias("first_lines"))
-    runs = (
-        matched.join(hashed, "doc")
-        .join(first_lines, "first")
-        .mapInArrow(repeated_runs, f"doc {kind}, start bigint, end bigint")
-        .groupBy(F.col("doc").alias("_doc"))
-        .agg(F.collect_set(F.struct("start", "end")).alias("_runs"))
+        .where(F.struct("doc", "start") > F.col("begin"))
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+        .mapInArrow(outside, f"doc {kind}, spans array<struct<first: int, count: int>>")
+        .select(F.col("doc").alias("_doc"), F.col("spans").alias("_spans"))
     )
     all_lines = F.split("text", "\n")
-    kept = F.filter(all_lines, lambda _, k: ~F.exists("_runs", lambda run: (k >= run["start"]) & (k < run["end"])))
-    joined = keyed.join(broadcast_if_small(runs), "_doc", "left").withColumn("_kept", F.when(F.col("_runs").isNotNull(), kept))
-    cleaned = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")).alias("text")
-    removed = F.when(F.col("_runs").isNull(), 0).otherwise(F.size(all_lines) - F.size("_kept"))
+    cut = lambda lines: F.flatten(F.transform("_spans", lambda span: F.slice(lines, span["first"], span["count"])))
+    left = F.transform(F.array(all_lines), cut)[0]  # splits a text once, not for each span
+    joined = keyed.join(broadcast_if_small(kept), "_doc", "left").withColumn("_kept", F.when(F.col("_spans").isNotNull(), left))
+    cleaned = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")).alias("text")
+    removed = F.when(F.col("_spans").isNull(), 0).otherwise(F.size(all_lines) - F.size("_kept"))
     return joined.select(*(cleaned if c == "text" else F.col(f"`{c}`") for c in docs.columns), removed.alias("removed_lines"))
 
 

@@ -85,3 +85,14 @@ def test_every_long_enough_run_is_found(make_docs):
         rows.append((i, "\n".join([f"own {i}", *first[start : start + length], f"end {i}"])))
     found = {r.doc_id: r for r in line_runs.without_repeated_runs(make_docs(rows)).collect()}
     assert all(found[i].removed_lines == n and found[i].text == f"own {i}\nend {i}" for i, n in runs.items())
+
+
+def test_long_lines_and_all_pairs_of_lines_are_runs(make_docs, invented):
+    passage, short = invented(51, 1), invented(50, 2)
+    pairs = [(10 + i, f"own {i}\nline {i}\nline {i + 1}\nend {i}") for i in range(0, 60, 2)]
+    docs = make_docs(
+        [(1, passage), (2, passage), (3, f"a\n {passage}\nb"), (4, short), (5, short), (6, "\n".join(f"line {k}" for k in range(62))), *pairs]
+    )
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_runs.without_repeated_runs(docs).collect()}
+    assert [found[i] for i in range(1, 6)] == [(passage, 0), ("", 1), ("a\nb", 1), (short, 0), (short, 0)]
+    assert all(found[10 + i] == (f"own {i}\nend {i}", 2) for i in range(0, 60, 2))
