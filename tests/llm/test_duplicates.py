@@ -96,3 +96,12 @@ def test_long_lines_and_all_pairs_of_lines_are_runs(make_docs, invented):
     found = {r.doc_id: (r.text, r.removed_lines) for r in line_runs.without_repeated_runs(docs).collect()}
     assert [found[i] for i in range(1, 6)] == [(passage, 0), ("", 1), ("a\nb", 1), (short, 0), (short, 0)]
     assert all(found[10 + i] == (f"own {i}\nend {i}", 2) for i in range(0, 60, 2))
+
+
+def test_a_run_goes_whole_though_its_middle_was_seen_before(make_docs):
+    rows = []
+    for i in range(40):
+        run = [f"{name} {i}" for name in "abcd"]
+        rows += [(i, "\n".join(run[1:3])), (100 + i, "\n".join(run)), (200 + i, "\n".join([f"own {i}", *run, f"end {i}"]))]
+    found = {r.doc_id: r.text for r in line_runs.without_repeated_runs(make_docs(rows)).collect()}
+    assert all(found[200 + i] == f"own {i}\nend {i}" for i in range(40))
