@@ -16,6 +16,8 @@ _TRIM = rf"(?U)^{_SPACE}+|{_SPACE}+$"
 # Integer text: optional sign, digits with single underscores between them, and an
 # optional fraction made only of zeros ('42', '-7', '1_000', '5.0').
 _INTEGER_TEXT = r"^[+-]?[0-9]+(_[0-9]+)*(\.0*)?$"
+# The next JSON number after anything else; strings are passed over whole.
+_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def alone(json_text: Column, kind: str) -> Column:
@@ -30,9 +32,18 @@ def alone(json_text: Column, kind: str) -> Column:
     return F.when((F.size(listed) == 1) & named["v"].isNotNull(), listed[0])
 
 
-def member(json_text: Column, name: str, kind: str = "variant") -> Column:
-    """The member ``name`` of a JSON object, of type ``kind`` (the last one if repeated)."""
-    return alone(json_text, f"struct<`{name}`: {kind}>")[name]
+def member(json_text: Column, name: str) -> Column:
+    """The member ``name`` of a JSON object as a VARIANT (the last one if repeated)."""
+    return alone(json_text, f"struct<`{name}`: variant>")[name]
+
+
+def written_number(json_text: Column, name: str) -> Column:
+    """The text of the number that is a JSON object's member ``name``, digit for digit.
+
+    Spark's JSON readers round numbers that have an exponent or very many digits, so all
+    numbers are made strings first.
+    """
+    return F.variant_get(member(F.regexp_replace(json_text, _NUMBER, '$1"$2"'), name), "$", "string")
 
 
 def unwrap_json_string(json_text: Column) -> Column:
@@ -46,10 +57,24 @@ def string_member(json_text: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
-def whole_number(v: Column, full: Column) -> Column:
+def exact_whole_number(number: Column) -> Column:
+    """The 64-bit whole number that a JSON number's text denotes, or null if it has a fraction or is too large.
+
+    The exponent moves the digits as text, so none is rounded away.
+    """
+    part = lambda k: F.regexp_extract(number, r"^-?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?$", k)
+    digits = F.ltrim(F.concat(part(1), part(2)), F.lit("0"))
+    counted = F.rtrim(digits, F.lit("0"))
+    exponent = F.when(part(3) == "", 0).otherwise(part(3).try_cast("int"))
+    zeros = F.length(digits) - F.length(counted) - F.length(part(2)) + exponent
+    whole = F.concat(F.when(number.startswith("-"), "-").otherwise(""), counted, F.repeat(F.lit("0"), zeros))
+    return F.when(counted == "", 0).when(zeros.between(0, 18), whole.try_cast("bigint"))
+
+
+def whole_number(v: Column, written: Column) -> Column:
     """A VARIANT read as a 64-bit whole number, or null when it is not one.
 
-    ``full`` is the same member read as a decimal with places after the point.
+    ``written`` is the text of the same JSON value, used if it is a number that a VARIANT rounds.
 
     Accepted: JSON integers; JSON numbers with a zero fraction (5.0, 1e3); true and
     false as 1 and 0; strings that, trimmed, are integer text as described above.
@@ -61,11 +86,10 @@ def whole_number(v: Column, full: Column) -> Column:
     # Variant decimals are stored without trailing zeros (5.0 becomes DECIMAL(1,0)),
     # so a decimal is whole exactly when its scale is 0.
     whole_decimal = kind.startswith("DECIMAL") & kind.endswith(",0)")
-    # A VARIANT holds a number with an exponent as a rounded double; the decimal is exact.
     numeric = (
         F.when(is_int, F.try_variant_get(v, "$", "bigint"))
         .when(whole_decimal, exact.try_cast("bigint"))
-        .when(kind.isin("DOUBLE", "FLOAT") & (full == F.floor(full)), full.try_cast("bigint"))
+        .when(kind.isin("DOUBLE", "FLOAT"), exact_whole_number(written))
     )
     boolean = F.when(kind == F.lit("BOOLEAN"), F.variant_get(v, "$", "boolean").cast("bigint"))
     text = F.regexp_replace(F.variant_get(v, "$", "string"), _TRIM, "")

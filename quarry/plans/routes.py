@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
 from quarry.operators.asof import asof_max
+from quarry.operators.networks import network_distances
 from quarry.session import work_path
 from quarry.sources.tables import ensure_table, load, replace_table
 
@@ -197,6 +198,15 @@ def distance_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("source", "destination", "distance", G.KEY)
 
 
+def store_network_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame, table_path: str) -> DataFrame:
+    """Search an edge table (graph, src, dst) from the places of ``starts`` (place) and keep the distances.
+
+    The table at ``table_path`` is keyed by (graph, source, destination) and replaced in one write.
+    """
+    replace_table(network_distances(edges, starts), table_path, ["graph", "source", "destination"])
+    return spark.read.parquet(table_path)
+
+
 def refresh_named_tables(spark: SparkSession, requests: DataFrame, table_name: Column, folder: str) -> DataFrame:
     """Replay requests into named distance tables under ``folder``; returns all tables' rows.
 

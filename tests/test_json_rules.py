@@ -7,7 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions.json_values import member, string_member, unwrap_json_string, whole_number
+from quarry.functions.json_values import member, string_member, unwrap_json_string, whole_number, written_number
 from quarry.streaming.registers import drain_reads, read_answers, start_register_reads
 
 
@@ -25,7 +25,7 @@ def test_only_a_single_strict_value_counts(spark):
         '{"num": 9.007199254740993e15}': 9007199254740993, '{"num": 9007199254740993.5e0}': None, '{"num": -1E3}': -1000,
         '{"num": 1e19}': None, '{"num": "1e3"}': None, '{"num": 1e400}': None,
     }
-    number = whole_number(member(F.col("t"), "num"), member(F.col("t"), "num", "decimal(38,18)"))
+    number = whole_number(member(F.col("t"), "num"), written_number(F.col("t"), "num"))
     assert values(spark, number, list(bodies)) == list(bodies.values())
     graphs = {'{"graph": "A->B"}': "A->B", '"{\\"graph\\": \\"A->B\\"}"': "A->B", '{"graph": "A->B"} x': None, '"{\\"graph\\": \\"A->B\\"}" x': None}
     assert values(spark, string_member(unwrap_json_string(F.col("t")), "graph"), list(graphs)) == list(graphs.values())
