@@ -140,3 +140,62 @@ def upsert_table(
     old = scan_table(spark, path)
     kept = old.join(new_rows.select(*keys), list(keys), "left_anti")
     replace_table(kept.unionByName(new_rows.select(*old.columns)), path, keys)
+
+
+# Buckets of a new bucketed table. With more of them, a merge of few keys rewrites less.
+BUCKETS = 64
+
+
+def restore_buckets(spark: SparkSession, path: str) -> list[str]:
+    """Names of a table's bucket folders, after putting back those whose replacement stopped halfway."""
+    names = child_names(spark, path)
+    found = {name for name in names if name.startswith("bucket=")}
+    for name in sorted((name for name in names if name.startswith(".old-")), reverse=True):
+        bucket = name.split("-", 2)[2]
+        if bucket not in found:
+            rename_path(spark, f"{path}/{name}", f"{path}/{bucket}")
+            found.add(bucket)
+    return sorted(found)
+
+
+def merge_into_buckets(
+    spark: SparkSession, new_rows: DataFrame, path: str, keys, newest=None, buckets: int = BUCKETS
+) -> None:
+    """Insert rows by key into a table kept in buckets; only the buckets of these keys are rewritten.
+
+    A row replaces the stored one of the same key. With ``newest``, a list of columns, the one that is
+    larger in these stays instead, so merging rows late or twice does no harm. The table's
+    number of buckets is fixed by its first merge and kept in its column ``bucket``. A merge that stops
+    halfway leaves every bucket either as it was or merged, and can be repeated.
+    """
+    path, keys = path.rstrip("/"), list(keys)
+    stored = restore_buckets(spark, path)
+    total = int(stored[0].rpartition("-of-")[2]) if stored else buckets
+    bucket = F.concat(F.pmod(F.hash(*keys), F.lit(total)).cast("string"), F.lit(f"-of-{total}"))
+    merged = new_rows.withColumn("bucket", bucket).checkpoint()
+    touched = [f"bucket={row[0]}" for row in merged.select("bucket").distinct().collect()]  # no more than buckets
+    before = [f"{path}/{name}" for name in touched if name in stored]
+    if before:
+        old = spark.read.schema(merged.schema).option("basePath", path).parquet(*before)
+        if newest is None:
+            old = old.join(merged.select(*keys), keys, "left_anti")
+        merged = old.unionByName(merged)
+    if newest is not None:
+        others = [c for c in new_rows.columns if c not in (*keys, *newest)]
+        best = F.max(F.struct(*newest, *others)).alias("_best")
+        merged = merged.groupBy("bucket", *keys).agg(best).select("bucket", *keys, "_best.*").select(*new_rows.columns, "bucket")
+    new = f"{path}/.new-{uuid.uuid4().hex}"
+    try:
+        merged.repartition("bucket").sortWithinPartitions("bucket", *keys).write.partitionBy("bucket").parquet(new)
+        if touched:
+            check_unique(spark.read.parquet(new).select(*keys), keys)
+        for name in touched:
+            target, old = f"{path}/{name}", f"{path}/.old-{uuid.uuid1().time:020d}-{name}"
+            if name in stored:
+                rename_path(spark, target, old)
+            rename_path(spark, f"{new}/{name}", target)
+            if name in stored and target in _written:
+                delete_path(spark, old)
+            _written.add(target)
+    finally:
+        delete_path(spark, new)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.operators import registers as RG
 from quarry.operators.asof import asof_max
 from quarry.session import child_names, path_exists
-from quarry.sources.tables import ensure_table, replace_table
+from quarry.sources.tables import merge_into_buckets
 from quarry.streaming.common import batch_folder, earlier_batches, trigger_options
 
 UPDATE_SCHEMA = (
@@ -17,7 +17,6 @@ UPDATE_SCHEMA = (
     "received_at TIMESTAMP_NTZ, payload STRING"
 )
 READ_SCHEMA = "read_id BIGINT, key STRING, read_at TIMESTAMP_NTZ"
-VALUES_SCHEMA = "key STRING, num BIGINT, seq BIGINT"
 ACK_SCHEMA = "update_id BIGINT, num BIGINT, status STRING"
 
 
@@ -25,18 +24,9 @@ def merge_latest(spark: SparkSession, winners: DataFrame, table_path: str) -> No
     """Merge per-key winners into the register table; the larger (seq, num) stays.
 
     The rule is commutative and idempotent, so batches applied late, out of order or
-    twice leave the same table.
+    twice leave the same table. Only the buckets of these keys are rewritten.
     """
-    ensure_table(spark, table_path, VALUES_SCHEMA)
-    stored = spark.read.parquet(table_path)
-    best = (
-        stored.unionByName(winners.select(*stored.columns))
-        .groupBy("key")
-        .agg(F.max(F.struct("seq", "num")).alias("_w"))
-        .select("key", F.col("_w.num").alias("num"), F.col("_w.seq").alias("seq"))
-        .checkpoint()
-    )
-    replace_table(best, table_path, ["key"])
+    merge_into_buckets(spark, winners.select("key", "num", "seq"), table_path, ["key"], newest=["seq", "num"])
 
 
 def start_registers(
@@ -50,28 +40,46 @@ def start_registers(
 ) -> StreamingQuery:
     """Validate and apply every write arriving under ``updates_dir``.
 
-    Per micro-batch: writes are deduplicated by update_id and validated; an
-    acknowledgement (update_id, num, status) is written for each update_id no earlier
-    batch acknowledged; accepted winners are merged into the keyed table. Rejected
-    writes are acknowledged with status 'error' and never reach the table.
+    Copies of a write are merged in Spark's state store, over all batches, by the rule of the batch
+    job: a copy can bring the key or payload that earlier ones lacked. Per micro-batch, accepted
+    winners are merged into the keyed table, and an acknowledgement (update_id, num, status) is
+    written for each write whose outcome is new. That is once per write, or twice if it was
+    rejected until a later copy completed it (see :func:`acknowledgements`). Rejected writes never
+    reach the table.
     """
     updates = spark.readStream.schema(UPDATE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(updates_dir)
+    # The time of a batch, which stays the same when the batch is repeated.
+    first = lambda name, held=None: F.min("batch" if held is None else F.when(held.isNotNull(), F.col("batch"))).alias(name)
+    merged = RG.distinct_updates(
+        updates.withColumn("batch", F.current_timestamp()),
+        first("seen"),
+        first("with_key", F.col("key")),
+        first("with_payload", F.col("payload")),
+    )
+    decided = F.when(F.col("status") == "ok", F.greatest("with_key", "with_payload")).otherwise(F.col("seen"))
+    outcomes = RG.acknowledge(merged).withColumn("is_new", decided == F.current_timestamp())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        acks = RG.acknowledge(RG.distinct_updates(batch)).checkpoint()
-        seen = earlier_batches(spark, acks_dir, batch_id, ACK_SCHEMA).select("update_id")
-        fresh = acks.join(seen, "update_id", "left_anti").select("update_id", "num", "status")
-        fresh.write.mode("overwrite").parquet(batch_folder(acks_dir, batch_id))
+        acks = batch.checkpoint()
+        new = acks.where("is_new").select("update_id", "num", "status")
+        new.write.mode("overwrite").parquet(batch_folder(acks_dir, batch_id))
         merge_latest(spark, RG.latest_values(acks), table_path)
 
     return (
-        updates.writeStream.foreachBatch(apply)
+        outcomes.writeStream.outputMode("update")
+        .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(available_now))
         .start()
     )
 
 
+def acknowledgements(spark: SparkSession, acks_dir: str) -> DataFrame:
+    """One acknowledgement per write: the accepting one, if there is any."""
+    acks = spark.read.schema(ACK_SCHEMA).parquet(acks_dir)
+    return acks.groupBy("update_id").agg(F.max("num").alias("num"), F.max("status").alias("status"))
+
+
 def _answer(history: DataFrame, reads: DataFrame) -> DataFrame:
     events = history.select("key", F.col("received_at").alias("t"), F.struct("seq", "num").alias("_w"))
     probes = reads.select("key", F.col("read_at").alias("t"), "read_id")

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+from quarry.operators import registers as RG
 from quarry.streaming import registers as SR
 from quarry.streaming import routes as ST
 from quarry.streaming.common import run
@@ -46,6 +47,25 @@ def test_register_stream_survives_restart_and_replays(spark, scratch_dir):
     assert sorted((r.update_id, r.status) for r in acked) == [(1, "ok"), (2, "ok"), (3, "ok"), (4, "error")]
 
 
+def test_copies_of_a_write_complete_each_other_across_batches(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "register-copies")
+    src, table, acks, ck = (os.path.join(root, n) for n in ("src", "table", "acks", "ck"))
+    seven = json.dumps({"num": 7})
+    batches = [
+        [(1, "a", 2, 1, None), (2, None, 1, 2, seven), (3, "c", 1, 3, json.dumps({"num": "x"}))],
+        [(1, None, 2, 4, seven), (2, "b", 1, 5, None), (3, "c", 1, 6, seven)],  # after a restart
+        [(1, "a", 2, 7, None), (2, None, 1, 8, None), (4, None, 1, 9, seven)],
+    ]
+    for k, rows in enumerate(batches):
+        write_updates(spark, f"{src}/c{k}", rows)
+        run(SR.start_registers(spark, f"{src}/*", table, acks, ck))
+    assert {r.key: r.num for r in spark.read.parquet(table).collect()} == {"a": 7, "b": 7}
+    all_updates = RG.acknowledge(RG.distinct_updates(spark.read.schema(SR.UPDATE_SCHEMA).parquet(f"{src}/*")))
+    expected = {(r.update_id, r.num, r.status) for r in all_updates.collect()}
+    assert {tuple(r) for r in SR.acknowledgements(spark, acks).collect()} == expected
+    assert spark.read.schema(SR.ACK_SCHEMA).parquet(acks).count() == 6  # two writes were rejected at first
+
+
 def test_distance_refresh_stream_keeps_newest_graph(spark, scratch_dir):
     root = os.path.join(scratch_dir, "route-stream")
     src, table, rejected, ck = (os.path.join(root, n) for n in ("src", "table", "rejected", "ck"))
