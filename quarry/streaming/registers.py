@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.operators import registers as RG
 from quarry.operators.asof import asof_max
 from quarry.session import child_names, path_exists
-from quarry.sources.tables import merge_into_buckets
+from quarry.sources.tables import broadcast_if_small, merge_into_buckets
 from quarry.streaming.common import batch_folder, earlier_batches, trigger_options
 
 UPDATE_SCHEMA = (
@@ -84,9 +84,26 @@ def _answer(history: DataFrame, reads: DataFrame) -> DataFrame:
     events = history.select("key", F.col("received_at").alias("t"), F.struct("seq", "num").alias("_w"))
     probes = reads.select("key", F.col("read_at").alias("t"), "read_id")
     found = asof_max(events, probes, ["key"], "_w", "read_id")
-    return found.select("read_id", F.coalesce("_w.num", F.lit(0)).cast("bigint").alias("num"))
+    answers = found.select("read_id", F.coalesce("_w.num", F.lit(0)).cast("bigint").alias("num"))
+    return answers.join(reads, "read_id").select("read_id", "key", "read_at", "num")
 
 
+def _answered(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All answers written so far, with ``turn``, which is larger for later ones."""
+    answers = spark.read.schema(f"{ANSWER_SCHEMA}, batch_id STRING").parquet(out_dir)
+    batch = F.regexp_extract("batch_id", "[0-9]+$", 0).cast("bigint")
+    return answers.withColumn("turn", F.struct(batch.alias("batch"), F.col("batch_id").startswith("drained").alias("drained")))
+
+
+def _corrected(spark: SparkSession, completed: DataFrame, history: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """New answers for reads that earlier batches answered without a write completed only now."""
+    changed = broadcast_if_small(completed.groupBy("key").agg(F.min("received_at").alias("since")))
+    earlier = _answered(spark, out_dir).where(F.col("turn.batch") < batch_id)
+    reads = earlier.join(changed, "key").where("read_at >= since").select("read_id", "key", "read_at").distinct()
+    return _answer(history.join(changed, "key", "left_semi"), reads.checkpoint())
+
+
+ANSWER_SCHEMA = "read_id BIGINT, key STRING, read_at TIMESTAMP_NTZ, num BIGINT"
 HISTORY_SCHEMA = "key STRING, seq BIGINT, num BIGINT, received_at TIMESTAMP_NTZ"
 
 
@@ -105,8 +122,11 @@ def start_register_reads(
     Both streams are unioned into one query. Accepted writes are appended to a history
     folder per batch; a read is answered once the update stream has passed its read
     time (all writes received at or before it are then known), otherwise it waits in a
-    pending folder. Writes are expected in received_at order, as the update log is. Answers go to ``out_dir/batch_id=N``. Call :func:`drain_reads` when
-    both streams are complete to answer what is still pending.
+    pending folder. Writes are expected in received_at order, as the update log is. Copies of a
+    write that lack its key or payload are kept until another copy has it; reads answered in
+    between are then answered anew. Answers go to ``out_dir/batch_id=N``, and :func:`read_answers` gives the
+    last one for each read. Call :func:`drain_reads` when both streams are complete to answer
+    what is still pending.
     """
     updates = spark.readStream.schema(UPDATE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(updates_dir)
     reads = spark.readStream.schema(READ_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(reads_dir)
@@ -123,20 +143,27 @@ def start_register_reads(
     )
     history_dir = f"{work_dir}/history"
     pending_dir = f"{work_dir}/pending"
+    incomplete_dir = f"{work_dir}/incomplete"
+
+    def left_by_last_batch(folder: str, batch_id: int, schema: str) -> DataFrame:
+        path = batch_folder(folder, batch_id - 1)
+        return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint()
         ups = batch.where(F.col("_kind") == "u").drop("_kind", "read_id", "read_at")
-        accepted = RG.accepted(RG.acknowledge(RG.distinct_updates(ups))).select("key", "seq", "num", "received_at")
-        accepted.write.mode("overwrite").parquet(batch_folder(history_dir, batch_id))
+        incomplete = left_by_last_batch(incomplete_dir, batch_id, UPDATE_SCHEMA)
+        copies = incomplete.unionByName(ups)
+        writes = RG.acknowledge(RG.distinct_updates(copies, F.count("payload").alias("payloads"))).checkpoint()
+        accepted = RG.accepted(writes).select("update_id", "key", "seq", "num", "received_at")
+        accepted.drop("update_id").write.mode("overwrite").parquet(batch_folder(history_dir, batch_id))
+        lacking = broadcast_if_small(writes.where("key is null or payloads = 0").select("update_id"))
+        copies.join(lacking, "update_id", "left_semi").write.mode("overwrite").parquet(batch_folder(incomplete_dir, batch_id))
+        completed = accepted.join(incomplete.select("update_id").distinct(), "update_id", "left_semi").checkpoint()
         history = earlier_batches(spark, history_dir, batch_id + 1, HISTORY_SCHEMA)
         # As text, which no time zone of the driver's Python changes.
         reached = history.agg(F.max("received_at").cast("string").alias("_w")).first()["_w"]
-        previous = (
-            spark.read.schema(READ_SCHEMA).parquet(batch_folder(pending_dir, batch_id - 1))
-            if batch_id > 0 and path_exists(spark, batch_folder(pending_dir, batch_id - 1))
-            else spark.createDataFrame([], READ_SCHEMA)
-        )
+        previous = left_by_last_batch(pending_dir, batch_id, READ_SCHEMA)
         new_reads = batch.where(F.col("_kind") == "r").select("read_id", "key", "read_at")
         open_reads = previous.unionByName(new_reads)
         if reached is None:
@@ -149,6 +176,8 @@ def start_register_reads(
             ready = open_reads.where(F.col("read_at") < known)
             later = open_reads.where(F.col("read_at") >= known)
         answers = _answer(history.join(ready.select("key").distinct(), "key", "left_semi"), ready)
+        if path_exists(spark, out_dir) and not completed.isEmpty():
+            answers = answers.unionByName(_corrected(spark, completed, history, out_dir, batch_id))
         answers.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
         later.write.mode("overwrite").parquet(batch_folder(pending_dir, batch_id))
 
@@ -177,4 +206,5 @@ def drain_reads(spark: SparkSession, work_dir: str, out_dir: str) -> None:
 
 
 def read_answers(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema("read_id BIGINT, num BIGINT").parquet(out_dir).select("read_id", "num")
+    """(read_id, num): the last answer to each read."""
+    return _answered(spark, out_dir).groupBy("read_id").agg(F.max_by("num", "turn").alias("num"))

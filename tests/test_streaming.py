@@ -66,6 +66,30 @@ def test_copies_of_a_write_complete_each_other_across_batches(spark, scratch_dir
     assert spark.read.schema(SR.ACK_SCHEMA).parquet(acks).count() == 6  # two writes were rejected at first
 
 
+def test_reads_are_answered_anew_when_a_write_is_completed_late(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "late-copies")
+    src, asked, work, out, ck = (os.path.join(root, n) for n in ("src", "reads", "work", "out", "ck"))
+    number = lambda n: json.dumps({"num": n})
+    batches = [
+        ([(1, "a", 1, 1, number(5)), (2, "a", 2, 3, None), (3, None, 1, 4, number(8)), (4, "c", 1, 9, number(1))], [("a", 2), ("a", 5), ("b", 6)]),
+        ([(2, "a", 2, 11, number(7)), (5, "c", 2, 12, number(2))], [("b", 10), ("c", 10)]),
+        ([(3, "b", 1, 14, None), (6, "a", 1, 20, number(0))], [("a", 15), ("b", 21)]),
+    ]
+    reads = []
+    for k, (writes, new) in enumerate(batches):  # each after a restart
+        write_updates(spark, f"{src}/c{k}", writes)
+        new = [(10 * k + i, key, dt.datetime(2026, 2, 1, 0, 0, t)) for i, (key, t) in enumerate(new)]
+        spark.createDataFrame(new, SR.READ_SCHEMA).coalesce(1).write.parquet(f"{asked}/c{k}")
+        reads += new
+        run(SR.start_register_reads(spark, f"{src}/*", f"{asked}/*", work, out, ck))
+    SR.drain_reads(spark, work, out)
+    acks = RG.acknowledge(RG.distinct_updates(spark.read.schema(SR.UPDATE_SCHEMA).parquet(f"{src}/*")))
+    expected = RG.read_answers(spark.createDataFrame(reads, SR.READ_SCHEMA), acks)
+    got = sorted(tuple(r) for r in SR.read_answers(spark, out).collect())
+    assert got == sorted(tuple(r) for r in expected.collect())
+    assert [num for _, num in got] == [5, 7, 8, 8, 1, 7, 8]
+
+
 def test_distance_refresh_stream_keeps_newest_graph(spark, scratch_dir):
     root = os.path.join(scratch_dir, "route-stream")
     src, table, rejected, ck = (os.path.join(root, n) for n in ("src", "table", "rejected", "ck"))
