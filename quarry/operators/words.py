@@ -116,3 +116,32 @@ def top_k(counts: DataFrame, group_cols=("corpus",), k: int = 20) -> DataFrame:
         .where(F.col("rank") <= k)
         .select(*group_cols, F.col("rank").cast("int"), "word", "n")
     )
+
+
+def distinctive_words(counts: DataFrame, k: int = 20) -> DataFrame:
+    """Per corpus, the ``k`` words that set it apart most from all other corpora, with their counts.
+
+    ``counts`` has (corpus, word, n). A word's score is the log-likelihood ratio of its counts in the
+    corpus and in all others against equal shares in both; only words with a larger share in the
+    corpus take part. Ties go by word in code-point order.
+    """
+    counts = counts.checkpoint()
+    sizes = counts.groupBy("corpus").agg(F.sum("n").alias("c"))
+    sizes = broadcast_if_small(sizes.crossJoin(counts.agg(F.sum("n").alias("total"))))
+    everywhere = counts.groupBy("word").agg(F.sum("n").alias("everywhere"))
+    compared = (
+        counts.join(everywhere, "word")
+        .join(sizes, "corpus")
+        .select("corpus", "word", F.col("n").alias("a"), (F.col("everywhere") - F.col("n")).alias("b"), "c", (F.col("total") - F.col("c")).alias("d"))
+    )
+    whole = lambda name: F.col(name).cast("decimal(19,0)")
+    ratio = lambda own, size: F.col(own) * F.ln(F.col(own) / (F.col(size) * ((F.col("a") + F.col("b")) / (F.col("c") + F.col("d")))))
+    score = 2 * (ratio("a", "c") + F.when(F.col("b") > 0, ratio("b", "d")).otherwise(0.0))
+    order = Window.partitionBy("corpus").orderBy(F.col("score").desc(), "word")
+    return (
+        compared.where(whole("a") * whole("d") > whole("b") * whole("c"))
+        .withColumn("score", score)
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("corpus", "rank", "word", F.col("a").alias("n"), "score")
+    )

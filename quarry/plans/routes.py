@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
 from quarry.operators.asof import asof_max
+from quarry.operators.names import closest_names
 from quarry.operators.networks import network_distances
 from quarry.session import work_path
 from quarry.sources.tables import ensure_table, load, replace_table
@@ -289,6 +290,17 @@ def question_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes_at_question_time(load(spark, data_dir, "route_requests"), load(spark, data_dir, "route_questions"))
 
 
+def unknown_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place names in questions that no valid graph has, with the most similar ones that some graph has."""
+    known = graph_vertices(spark, data_dir).select(F.col("vertex").alias("known")).distinct().checkpoint()
+    questions = load(spark, data_dir, "route_questions")
+    asked = questions.select(F.explode(F.array_distinct(F.array("source", "destination"))).alias("typed")).dropna()
+    counts = asked.groupBy("typed").agg(F.count(F.lit(1)).alias("questions"))
+    unknown = counts.join(known, F.col("typed") == F.col("known"), "left_anti").checkpoint()
+    closest = closest_names(unknown.select("typed"), known)
+    return unknown.join(closest, "typed", "left").select("typed", "questions", "suggestion", "edits")
+
+
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the jobs above return, used by the
 # tests over tables registered as views under their own names. Shortest distances

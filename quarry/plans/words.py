@@ -58,6 +58,11 @@ def corpus_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.top_k(corpus_word_counts(spark, data_dir), ["corpus"], 20)
 
 
+def corpus_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 words that set each corpus apart most from all the others."""
+    return words.distinctive_words(corpus_word_counts(spark, data_dir))
+
+
 def _requests(spark: SparkSession, data_dir: str):
     lines = load(spark, data_dir, "corpus_lines")
     requests = load(spark, data_dir, "sample_requests")
@@ -276,6 +281,19 @@ SELECT corpus, rank::INT AS rank, word, n FROM (
   SELECT *, row_number() OVER (PARTITION BY corpus ORDER BY n DESC, word) AS rank
   FROM whole_counts) WHERE rank <= 20"""
 
+CORPUS_DISTINCTIVE_WORDS_SQL = f"""WITH {_TOKENS_SQL},
+shares AS (
+  SELECT corpus, word, n AS a, sum(n) OVER (PARTITION BY word) - n AS b,
+         sum(n) OVER (PARTITION BY corpus) AS c, sum(n) OVER () - sum(n) OVER (PARTITION BY corpus) AS d
+  FROM whole_counts),
+scored AS (
+  SELECT *, 2 * (a * ln(a / (c * (a + b) / (c + d)))
+                 + CASE WHEN b = 0 THEN 0 ELSE b * ln(b / (d * (a + b) / (c + d))) END) AS score
+  FROM shares WHERE a * d > b * c),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY corpus ORDER BY round(score, 8) DESC, word) AS rank FROM scored)
+SELECT corpus, rank::INT AS rank, word, a::BIGINT AS n, score FROM ranked WHERE rank <= 20"""
+
 SEED_DRAWS_SQL = f"WITH {_TOKENS_SQL} SELECT request_id, draw_id, line_no FROM draws"
 
 SAMPLED_LINES_SQL = f"""WITH {_TOKENS_SQL}
