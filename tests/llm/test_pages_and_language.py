@@ -1,3 +1,5 @@
+import re
+import time
 from hashlib import sha1
 
 import numpy as np
@@ -28,6 +30,35 @@ def test_pages_without_an_article(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ('<div class="layout with-sidebar">', "</div>"),
+        ('<article class="post has-comments">', "</article>"),
+        ('<div class="page has-sidebar"><div id="menu-left-layout">', "</div></div>"),
+        ("<div>", "</div>"),
+    ],
+)
+def test_names_of_layouts_hide_no_article(before, after):
+    assert main_text(PAGE.format(before + STORY + after)) == TEXT
+
+
+def test_title_and_lead_around_the_body_stay():
+    body = "".join(f"<p>Paragraph {k} of a long and invented story about nothing at all.</p>" for k in range(9))
+    lead = "A lead of one whole sentence that says what follows."
+    text = "\n\n".join(["Title", lead, *re.findall("<p>(.*?)</p>", body)])
+    assert main_text(f"<body><div><h1>Title</h1><p>{lead}</p><div>{body}</div></div></body>") == text
+    header = '<div class="entry-header"><h1>Title</h1><p>by someone</p></div>'
+    assert main_text(f"<article>{header}<p>{lead}</p>{body}</article>") == text
+
+
+def test_deeply_nested_elements_take_linear_time():
+    started = time.monotonic()
+    text = main_text("<div>line " * 20_000 + '<div class="menu">x ' * 20_000)
+    assert text.count("line") == 20_000 and time.monotonic() - started < 20
+
+
+
 def test_archived_pages_come_back(spark, tmp_path):
     long, other = "é" * 700, "long page " * 200_000
     rows = [(1, "http://a/\nb", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", other), (None, "u", long), (2, None, long)]
