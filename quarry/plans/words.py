@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators import sampling, words
 from quarry.session import work_path
 from quarry.sources.lines import read_numbered_lines
-from quarry.sources.tables import load
+from quarry.sources.tables import broadcast_if_small, load
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -188,9 +188,23 @@ def top_words_of_texts(
 
 
 def sampled_top_words_python_draws(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per request, the top 20 words with draws from Python's string-seeded generator."""
-    counts = _sampled_counts(spark, data_dir, sampling.generator_draws)
-    return words.top_k(counts, ["request_id"], 20)
+    """Per request, the top 20 words with draws from Python's string-seeded generator.
+
+    The ranked lists are also written as word-list text files, one folder per request.
+    """
+    top = words.top_k(_sampled_counts(spark, data_dir, sampling.generator_draws), ["request_id"], 20).checkpoint()
+    write_word_lists(top, work_path(spark, "sampled-top-words-python-draws"))
+    return top
+
+
+def sampled_top_words_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request, how far its sampled top words are from an exact count of the same lines."""
+    lines, requests, usable = _requests(spark, data_dir)
+    stop = load(spark, data_dir, "stop_words")
+    population = lines.join(broadcast_if_small(usable.select("corpus", "population")), "corpus")
+    counted = words.tokenized_lines(population.where("line_no < population").select("corpus", "line"), stop)
+    exact = words.word_counts(words.words_of(counted, ["corpus"]), ["corpus"])
+    return words.sample_accuracy(sampled_counts_for(requests, lines, stop, usable), exact, requests)
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -307,6 +321,21 @@ SELECT request_id, rank::INT AS rank, word, n FROM (
   SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY n DESC, word) AS rank
   FROM sampled_counts) WHERE rank <= 20"""
 
+SAMPLED_TOP_WORDS_ACCURACY_SQL = f"""WITH {_TOKENS_SQL},
+exact AS (
+  SELECT corpus, word, n, n / sum(n) OVER (PARTITION BY corpus) AS share,
+         row_number() OVER (PARTITION BY corpus ORDER BY n DESC, word) AS rank
+  FROM (SELECT t.corpus, t.word, count(*) AS n FROM tokens t JOIN usable u USING (corpus)
+        WHERE t.line_no < least(u.usable_lines, 50000) GROUP BY ALL)),
+sampled AS (
+  SELECT request_id, word, n / sum(n) OVER (PARTITION BY request_id) AS share,
+         row_number() OVER (PARTITION BY request_id ORDER BY n DESC, word) AS rank
+  FROM sampled_counts)
+SELECT s.request_id, count(*)::BIGINT AS listed, count(*) FILTER (WHERE e.rank <= 20)::BIGINT AS shared,
+       max(abs(s.share - e.share) / e.share) AS max_error
+FROM sampled s JOIN sample_requests r USING (request_id) JOIN exact e ON e.corpus = r.corpus AND e.word = s.word
+WHERE s.rank <= 20 GROUP BY ALL"""
+
 WORD_COUNT_STREAM_SQL = f"WITH {_TOKENS_SQL} SELECT corpus, word, count(*)::BIGINT AS n FROM tokens GROUP BY ALL"
 
 # Corpus files written from corpus_lines and read back give corpus_lines itself.
