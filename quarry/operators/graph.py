@@ -9,6 +9,7 @@ and no search needs a round of jobs for each hop.
 
 from __future__ import annotations
 
+import heapq
 import sys
 
 import numpy as np
@@ -253,6 +254,70 @@ def changed_distances(graphs: DataFrame) -> DataFrame:
     return changed.replace(lacking, None, ["old_distance", "new_distance"])
 
 
+def lost_by_closing(graph: list[set[int]], entries: list[list[int]], hops: list[int], ways: list[int], v: int) -> dict:
+    """New distances, None where no route is left, after closing the one shortest way to ``v``.
+
+    ``hops`` are the distances from some start, and ``ways`` the number of places before each
+    vertex on shortest routes. Only vertices all of whose shortest routes lead through ``v`` get
+    further away, so only they are searched again, from the edges that enter them from outside.
+    """
+    left, lost = {}, [v]
+    for x in lost:
+        for w in graph[x]:
+            if hops[w] == hops[x] + 1:
+                left[w] = left.get(w, ways[w]) - 1
+                if not left[w]:
+                    lost.append(w)
+    found = dict.fromkeys(lost)
+    # The closed edge itself would give v its old distance.
+    queue = [
+        (hops[p] + 1, x) for x in lost for p in entries[x] if p not in found and hops[p] >= 0 and (x != v or hops[p] + 1 > hops[v])
+    ]
+    heapq.heapify(queue)
+    while queue:
+        distance, x = heapq.heappop(queue)
+        if found[x] is None:
+            found[x] = distance
+            for w in graph[x]:
+                if w in found and found[w] is None:
+                    heapq.heappush(queue, (distance + 1, w))
+    return found
+
+
+def closure_effects(graphs: DataFrame) -> DataFrame:
+    """(request_id, source, destination, cut_off, longer, extra_hops): what closing each edge would do.
+
+    One row per distinct edge. ``cut_off`` counts the ordered pairs of vertices that lose their
+    connection, ``longer`` those that keep a longer one, by ``extra_hops`` in total. A graph is
+    searched once from every vertex for each block of edges, not once for every edge.
+    """
+
+    def search(row):
+        graph = [set(out) for out in following(row["vertices"], row["src"], row["dst"])]
+        entries = [[] for _ in graph]
+        for u, out in enumerate(graph):
+            for w in out:
+                entries[w].append(u)
+        own = range(row["block"] * BLOCK, min((row["block"] + 1) * BLOCK, len(graph)))
+        effects = {u: {w: [0, 0, 0] for w in sorted(graph[u])} for u in own}
+        for start in range(len(graph)):
+            hops = shortest(graph, start)
+            before = [[p for p in entries[v] if 0 <= hops[p] == hops[v] - 1] for v in range(len(graph))]
+            ways = [len(places) for places in before]
+            for v, places in enumerate(before):
+                if len(places) == 1 and places[0] in effects:
+                    effect = effects[places[0]][v]
+                    for x, distance in lost_by_closing(graph, entries, hops, ways, v).items():
+                        if distance is None:
+                            effect[0] += 1
+                        else:
+                            effect[1] += 1
+                            effect[2] += distance - hops[x]
+        return lambda u: (list(effects[u]), *(np.array([e[k] for e in effects[u].values()], np.int64) for k in range(3)))
+
+    return from_every_vertex(graphs, search, "cut_off longer extra_hops")
+
+
 def reach_counts(graphs: DataFrame) -> DataFrame:
     """(request_id, reachable_pairs, max_distance) of every graph, without listing its pairs.
 

@@ -9,7 +9,7 @@ grouped by file, so a file as large as a third of the input is still spread out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.csv_fields import (
@@ -91,12 +91,10 @@ def bad_lines(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
     )
 
 
-def typed_orders(lines: DataFrame, file_col: str = "file_name", keep=()) -> DataFrame:
-    """Typed order rows for every good data line, keeping file, line_no and ``keep`` columns.
+def written_orders(lines: DataFrame, file_col: str = "file_name", keep=()) -> DataFrame:
+    """The order columns of every good data line as text, null where a field is missing.
 
-    A field is missing when empty or spelled as a missing value. Integer columns take
-    an optional sign and digits that fit 64 bits; the price takes a finite decimal
-    number with an optional exponent; anything else is null. Text stays as written.
+    A field is missing when empty, spelled as a missing value, or not in the file's header.
     """
     width = len(ORDER_COLUMNS)
     good = _with_header(lines, file_col).where(_reason(F.col("line")).isNull())
@@ -105,19 +103,60 @@ def typed_orders(lines: DataFrame, file_col: str = "file_name", keep=()) -> Data
     # Pick, clean and type in separate projections so each step's result is computed
     # once and reused, instead of being inlined into every later expression.
     picked = fields.select(file_col, "line_no", *keep, *[_pick(n).alias(n) for n in ORDER_COLUMNS])
-    cleaned = picked.select(
+    return picked.select(
         file_col, "line_no", *keep, *[missing_to_null(F.col(n)).alias(n) for n in ORDER_COLUMNS]
     )
-    cols = []
-    for name in ORDER_COLUMNS:
-        if name in _LONG:
-            value = to_long(F.col(name))
-        elif name in _DOUBLE:
-            value = to_double(F.col(name))
-        else:
-            value = F.col(name)
-        cols.append(value.alias(name))
-    return cleaned.select(file_col, "line_no", *keep, *cols)
+
+
+def typed(name: str) -> Column:
+    """The value of a written order column, null where the text isn't one."""
+    if name in _LONG:
+        return to_long(F.col(name))
+    return to_double(F.col(name)) if name in _DOUBLE else F.col(name)
+
+
+def typed_orders(lines: DataFrame, file_col: str = "file_name", keep=()) -> DataFrame:
+    """Typed order rows for every good data line, keeping file, line_no and ``keep`` columns.
+
+    Integer columns take an optional sign and digits that fit 64 bits; the price takes a
+    finite decimal number with an optional exponent; anything else is null. Text stays as
+    written.
+    """
+    written = written_orders(lines, file_col, keep)
+    return written.select(file_col, "line_no", *keep, *[typed(name).alias(name) for name in ORDER_COLUMNS])
+
+
+def month_of(date: str) -> Column:
+    """YYYY-MM of a column of dates as text, null unless it is a real date written YYYY-MM-DD."""
+    is_date = F.col(date).rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.col(date).try_cast("date").isNotNull()
+    return F.when(is_date, F.substring(date, 1, 7))
+
+
+def field_quality(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
+    """(file, column_name, lines, missing, unreadable): lost values per export file and order column.
+
+    ``lines`` counts a file's good lines. A value is unreadable if its text is there but is no
+    number in a number column, or has no month in the date column. Files are counted in one
+    aggregation with all columns side by side, so no line is repeated for its columns.
+    """
+    value = lambda name: month_of(name) if name == "OrderDate" else typed(name)
+    counts = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(F.col(name).isNull()).alias("missing"),
+            F.count_if(F.col(name).isNotNull() & value(name).isNull()).alias("unreadable"),
+        )
+        for name in ORDER_COLUMNS
+    ]
+    found = written_orders(lines, file_col).groupBy(file_col).agg(F.count(F.lit(1)).alias("lines"), F.array(*counts).alias("_columns"))
+    none = F.array(*(F.struct(F.lit(name).alias("column_name"), F.lit(0).cast("bigint").alias("missing"), F.lit(0).cast("bigint").alias("unreadable")) for name in ORDER_COLUMNS))
+    return (
+        lines.select(file_col)
+        .distinct()
+        .join(found, file_col, "left")
+        .select(file_col, F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"), F.explode(F.coalesce("_columns", none)).alias("_column"))
+        .select(file_col, "_column.column_name", "lines", "_column.missing", "_column.unreadable")
+    )
 
 
 def electronics_paypal_over_300(orders: DataFrame, min_price: float = 300.0) -> DataFrame:
@@ -153,3 +192,46 @@ def newest_per_order(orders: DataFrame) -> DataFrame:
         F.max(F.struct("exported_at", "line_no", *[c for c in cols if c not in ("exported_at", "line_no")])).alias("_w")
     )
     return best.select("OrderID", "_w.*")
+
+
+def retention(orders: DataFrame) -> DataFrame:
+    """(first_month, month, customers, orders, share): who orders again, by the month of the first order.
+
+    ``orders`` has (CustomerID, month), each order once; rows with a null in either are left
+    out. Orders are counted by customer and month first, so a customer with a large share of
+    them has one row for each month from then on.
+    """
+    active = orders.dropna(subset=["CustomerID", "month"]).groupBy("CustomerID", "month").agg(F.count(F.lit(1)).alias("orders"))
+    first = F.min("month").over(Window.partitionBy("CustomerID")).alias("first_month")
+    cohorts = active.select(first, "month", "orders").groupBy("first_month", "month").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders")
+    )
+    size = F.max(F.when(F.col("month") == F.col("first_month"), F.col("customers"))).over(Window.partitionBy("first_month"))
+    return cohorts.select("first_month", "month", "customers", "orders", (F.col("customers") / size).alias("share"))
+
+
+def bought_together(orders: DataFrame) -> DataFrame:
+    """(product_a, product_b, customers_a, customers_b, customers_both, lift) of products with a common customer.
+
+    ``orders`` has (CustomerID, ProductName); rows with a null in either are left out. Repeated
+    purchases count once. Each customer's pairs are counted in the task that joins them, so
+    what is shuffled are counts of pairs. Above a ``lift`` of 1, more customers bought both than
+    if the purchases had nothing to do with each other.
+    """
+    bought = orders.select("CustomerID", F.col("ProductName").alias("product")).dropna().distinct().checkpoint()
+    buyers = broadcast_if_small(bought.groupBy("product").agg(F.count(F.lit(1)).alias("customers")))
+    everyone = bought.agg(F.count_distinct("CustomerID").alias("everyone"))
+    one, other = (bought.withColumnRenamed("product", f"product_{side}") for side in "ab")
+    pairs = (
+        one.join(other.hint("shuffle_hash"), "CustomerID")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("customers_both"))
+    )
+    for side in "ab":
+        pairs = pairs.join(buyers.select(F.col("product").alias(f"product_{side}"), F.col("customers").alias(f"customers_{side}")), f"product_{side}")
+    by_chance = F.col("customers_a").cast("double") * F.col("customers_b")
+    return pairs.crossJoin(F.broadcast(everyone)).select(
+        "product_a", "product_b", "customers_a", "customers_b", "customers_both",
+        (F.col("customers_both").cast("double") * F.col("everyone") / by_chance).alias("lift"),
+    )

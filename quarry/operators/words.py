@@ -18,13 +18,17 @@ from quarry.sources.tables import broadcast_if_small
 DEFAULT_POPULATION = 50_000
 
 
-def without_stop_words(words: Column, stop_words: DataFrame) -> Column:
-    """Keep the words that the list (``word``) lacks, in order, repeats included.
+def listed(stop_words: DataFrame) -> list[str]:
+    """The words of the list (``word``), a short dictionary of a language's commonest ones.
 
-    The list is a short dictionary of a language's commonest words. It travels with the
-    plan as a hashed set, so lines are neither shuffled nor joined.
+    It travels with the plan as a hashed set, so lines are neither shuffled nor joined.
     """
-    stop = [row["word"] for row in stop_words.where("word is not null").distinct().toLocalIterator()]
+    return [row["word"] for row in stop_words.where("word is not null").distinct().toLocalIterator()]
+
+
+def without_stop_words(words: Column, stop_words: DataFrame) -> Column:
+    """Keep the words that the list lacks, in order, repeats included."""
+    stop = listed(stop_words)
     return F.filter(words, lambda word: ~word.isin(stop)) if stop else words
 
 
@@ -45,14 +49,16 @@ def line_tokens(lines: DataFrame, stop_words: DataFrame, keys=("corpus", "line_n
     )
 
 
-def usable_lines(lines: DataFrame, population_cap: int = DEFAULT_POPULATION) -> DataFrame:
+def usable_lines(lines: DataFrame, population_cap: int = DEFAULT_POPULATION, length: Column | None = None) -> DataFrame:
     """Per corpus: total lines, first zero-length line, lines before it, sampling population.
 
+    ``length`` gives a line's length where ``lines`` has no text (``line``).
     Two small aggregations over (corpus, line_no, length(line)) only; both use partial
     aggregation on the map side, so the hot corpus is folded into one running count per
     task before anything is shuffled.
     """
-    slim = lines.select("corpus", "line_no", (F.length("line") == 0).alias("_empty"))
+    length = F.length("line") if length is None else length
+    slim = lines.select("corpus", "line_no", (length == 0).alias("_empty"))
     first = broadcast_if_small(
         slim.groupBy("corpus").agg(
             F.count(F.lit(1)).alias("total_lines"),
@@ -147,6 +153,50 @@ def distinctive_words(counts: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def neighbouring_words(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """(corpus, first_word, second_word): every two neighbouring words of a line, neither a stop word.
+
+    Stop words keep their place, so the words on both sides of one are no neighbours.
+    """
+    words = lines.select("corpus", tokenize(F.col("line")).alias("words"))
+    pairs = F.arrays_zip(F.col("words").alias("first_word"), F.slice("words", 2, F.size("words")).alias("second_word"))
+    pair = words.select("corpus", F.explode_outer(pairs).alias("pair")).select("corpus", "pair.*").dropna()
+    stop = listed(stop_words)
+    return pair.where(~F.col("first_word").isin(stop) & ~F.col("second_word").isin(stop)) if stop else pair
+
+
+def phrases(pairs: DataFrame, k: int = 20) -> DataFrame:
+    """Per corpus, the ``k`` two-word phrases whose words stand together most strikingly.
+
+    ``pairs`` has a row (corpus, first_word, second_word) for each occurrence. A phrase's score is
+    the log-likelihood ratio of its count against words that don't depend on each other; only phrases
+    more frequent than that take part. Ties go by the words in code-point order.
+    """
+    counts = pairs.groupBy("corpus", "first_word", "second_word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = lambda name, *keys: counts.groupBy("corpus", *keys).agg(F.sum("n").alias(name))
+    compared = (
+        counts.join(total("r", "first_word"), ["corpus", "first_word"])
+        .join(total("c", "second_word"), ["corpus", "second_word"])
+        .join(broadcast_if_small(total("total")), "corpus")
+    )
+    # The smaller total first, so that phrases with swapped totals get the same score to the last bit.
+    low, high, size, n = F.least("r", "c"), F.greatest("r", "c"), F.col("total"), F.col("n")
+    real = lambda count: count.cast("double")
+    cell = lambda found, a, b: F.when(found > 0, found * F.ln(found / (real(a) * real(b) / size))).otherwise(0.0)
+    score = 2 * (
+        cell(n, low, high) + cell(low - n, low, size - high) + cell(high - n, size - low, high) + cell(size - low - high + n, size - low, size - high)
+    )
+    whole = lambda count: count.cast("decimal(19,0)")
+    order = Window.partitionBy("corpus").orderBy(F.col("score").desc(), "first_word", "second_word")
+    return (
+        compared.where(whole(n) * whole(size) > whole(low) * whole(high))
+        .withColumn("score", score)
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("corpus", "rank", "first_word", "second_word", "n", "score")
+    )
+
+
 def sample_accuracy(sampled: DataFrame, exact: DataFrame, requests: DataFrame, k: int = 20) -> DataFrame:
     """How far each request's ``k`` most frequent sampled words are from an exact count.
 

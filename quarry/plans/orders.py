@@ -81,7 +81,7 @@ def merge_orders(spark: SparkSession, typed: DataFrame, table_path: str) -> Data
     old = spark.read.parquet(table_path)
     incoming = typed.where(F.col("OrderID").isNotNull()).select(*old.columns)
     winners = O.newest_per_order(old.unionByName(incoming)).select(*old.columns)
-    replace_table(winners.checkpoint(), table_path, ["OrderID"])
+    replace_table(winners, table_path, ["OrderID"])
     return spark.read.parquet(table_path)
 
 
@@ -98,11 +98,10 @@ def order_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     ``month`` is null unless OrderDate is a real date written YYYY-MM-DD. Units count where
     the quantity is known, revenue where the price is known too.
     """
-    is_date = F.col("OrderDate").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.col("OrderDate").try_cast("date").isNotNull()
     typed = typed_rows(load(spark, data_dir, "order_lines"))
     return (
         O.newest_per_order(typed)
-        .withColumn("month", F.when(is_date, F.substring("OrderDate", 1, 7)))
+        .withColumn("month", O.month_of("OrderDate"))
         .groupBy("month", "Category", "OrderStatus")
         .agg(
             F.count(F.lit(1)).alias("orders"),
@@ -112,6 +111,22 @@ def order_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_export_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file and column, how many values are missing or unreadable, to correct the exporter."""
+    return O.field_quality(load(spark, data_dir, "order_lines"))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers order again in later months, by the month of their first order."""
+    orders = O.newest_per_order(typed_rows(load(spark, data_dir, "order_lines")))
+    return O.retention(orders.select("CustomerID", O.month_of("OrderDate").alias("month")))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products the same customers buy, and how much more often than by chance."""
+    return O.bought_together(O.newest_per_order(typed_rows(load(spark, data_dir, "order_lines"))))
+
+
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per OrderID, its statuses in export order, to audit how orders move between exports.
 
@@ -206,3 +221,51 @@ SELECT OrderID, list(OrderStatus ORDER BY exported_at, file_name, line_no) AS st
        count(*)::BIGINT AS exports, count(DISTINCT OrderStatus)::BIGINT AS distinct_statuses,
        min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at
 FROM typed WHERE OrderID IS NOT NULL GROUP BY OrderID"""
+
+# Orders as last exported, with the month of those that have a real date.
+_MERGED_SQL = f"""{_ORDERS_SQL},
+merged AS (
+  SELECT *, CASE WHEN regexp_full_match(OrderDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_cast(OrderDate AS DATE) IS NOT NULL
+                 THEN OrderDate[1:7] END AS month
+  FROM (SELECT *, row_number() OVER (PARTITION BY OrderID ORDER BY exported_at DESC, line_no DESC) AS r
+        FROM typed WHERE OrderID IS NOT NULL) WHERE r = 1)
+"""
+
+ORDER_EXPORT_QUALITY_SQL = f"""WITH {_ORDERS_SQL},
+columns AS (
+  SELECT unnest(['OrderID', 'CustomerID', 'ProductName', 'Category', 'Price', 'OrderDate',
+                 'Quantity', 'City', 'PaymentMethod', 'OrderStatus']) AS column_name, unnest(range(1, 11)) AS i),
+fields AS (
+  SELECT p.file_name, c.column_name, p.v[c.i] AS written,
+         CASE c.column_name WHEN 'OrderID' THEN t.OrderID IS NULL WHEN 'CustomerID' THEN t.CustomerID IS NULL
+              WHEN 'Quantity' THEN t.Quantity IS NULL WHEN 'Price' THEN t.Price IS NULL
+              WHEN 'OrderDate' THEN NOT regexp_full_match(t.OrderDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                                    OR try_cast(t.OrderDate AS DATE) IS NULL
+              ELSE false END AS unusable
+  FROM picked p JOIN typed t USING (file_name, line_no), columns c)
+SELECT n.file_name, c.column_name, count(f.file_name)::BIGINT AS lines,
+       count(*) FILTER (WHERE f.file_name IS NOT NULL AND f.written IS NULL)::BIGINT AS missing,
+       count(*) FILTER (WHERE f.written IS NOT NULL AND f.unusable)::BIGINT AS unreadable
+FROM (SELECT DISTINCT file_name FROM order_lines) n CROSS JOIN columns c
+LEFT JOIN fields f ON f.file_name = n.file_name AND f.column_name = c.column_name
+GROUP BY ALL"""
+
+CUSTOMER_RETENTION_SQL = f"""WITH {_MERGED_SQL},
+dated AS (
+  SELECT CustomerID, month, min(month) OVER (PARTITION BY CustomerID) AS first_month
+  FROM merged WHERE CustomerID IS NOT NULL AND month IS NOT NULL)
+SELECT d.first_month, d.month, count(DISTINCT d.CustomerID)::BIGINT AS customers, count(*)::BIGINT AS orders,
+       count(DISTINCT d.CustomerID) / any_value(s.size) AS share
+FROM dated d JOIN (SELECT first_month, count(DISTINCT CustomerID) AS size FROM dated GROUP BY ALL) s USING (first_month)
+GROUP BY d.first_month, d.month"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH {_MERGED_SQL},
+bought AS (
+  SELECT DISTINCT CustomerID, ProductName AS product FROM merged
+  WHERE CustomerID IS NOT NULL AND ProductName IS NOT NULL),
+buyers AS (SELECT product, count(*) AS n FROM bought GROUP BY ALL)
+SELECT a.product AS product_a, b.product AS product_b, any_value(x.n)::BIGINT AS customers_a,
+       any_value(y.n)::BIGINT AS customers_b, count(*)::BIGINT AS customers_both,
+       count(*)::DOUBLE * (SELECT count(DISTINCT CustomerID) FROM bought) / (any_value(x.n)::DOUBLE * any_value(y.n)) AS lift
+FROM bought a JOIN bought b ON a.CustomerID = b.CustomerID AND a.product < b.product
+JOIN buyers x ON x.product = a.product JOIN buyers y ON y.product = b.product GROUP BY a.product, b.product"""

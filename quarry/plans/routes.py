@@ -81,6 +81,12 @@ def graph_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.request_summary(_graphs(spark, data_dir).checkpoint())
 
 
+def route_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every route of each valid graph, how many city pairs suffer if it closes."""
+    effects = G.closure_effects(_graphs(spark, data_dir))
+    return effects.withColumnsRenamed({"source": "src", "destination": "dst"})
+
+
 def approx_reachable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected ordered pairs per valid graph, counted without listing them."""
     return graph_request_summary(spark, data_dir).select(

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import sampling, words
 from quarry.session import work_path
+from quarry.sources.line_index import fetch_lines, line_positions
 from quarry.sources.lines import read_numbered_lines
-from quarry.sources.tables import broadcast_if_small, load
+from quarry.sources.tables import broadcast_if_small, load, replace_table
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -36,6 +37,32 @@ def read_corpus_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("corpus", "line_no", "line")
 
 
+def index_texts(spark: SparkSession, texts_path: str, table_path: str) -> DataFrame:
+    """Index plain text files by the byte position of every line and store the index as a table.
+
+    The folder holds one ``corpus=<name>`` subfolder with one file for each text. The table is
+    keyed by (corpus, line_no) and has each line's file, ``byte_offset`` and ``n_bytes``.
+    """
+    positions = line_positions(spark, texts_path, "value STRING, corpus STRING")
+    rows = positions.select("corpus", "line_no", "byte_offset", "n_bytes", "file_path")
+    replace_table(rows, table_path, ["corpus", "line_no"])
+    return spark.read.parquet(table_path)
+
+
+def sampled_lines_by_index(index: DataFrame, requests: DataFrame) -> DataFrame:
+    """(request_id, draw_id, line_no, line): the line behind every seeded draw, fetched through an index.
+
+    ``index`` is that of :func:`index_texts`. It also tells where each text's first empty line
+    is, so the texts themselves are read only where drawn lines are. A line drawn more than
+    once is read once.
+    """
+    usable = words.usable_lines(index, length=F.col("n_bytes"))
+    draws = sampling.seed_draws(requests, usable).checkpoint()
+    drawn = draws.select("corpus", "line_no").distinct()
+    positions = index.where(F.col("line_no") < words.DEFAULT_POPULATION).join(drawn.hint("shuffle_hash"), ["corpus", "line_no"])
+    return sampling.sampled_lines(draws, fetch_lines(positions))
+
+
 def corpus_usable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corpus: total lines, first empty line, usable lines and sampling population."""
     return words.usable_lines(load(spark, data_dir, "corpus_lines"))
@@ -63,6 +90,12 @@ def corpus_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.distinctive_words(corpus_word_counts(spark, data_dir))
 
 
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 two-word phrases of each corpus whose words stand together most strikingly."""
+    lines, stop = _inputs(spark, data_dir)
+    return words.phrases(words.neighbouring_words(words.lines_before_first_empty(lines), stop))
+
+
 def _requests(spark: SparkSession, data_dir: str):
     lines = load(spark, data_dir, "corpus_lines")
     requests = load(spark, data_dir, "sample_requests")
@@ -308,6 +341,30 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY corpus ORDER BY round(score, 8) DESC, word) AS rank FROM scored)
 SELECT corpus, rank::INT AS rank, word, a::BIGINT AS n, score FROM ranked WHERE rank <= 20"""
 
+CORPUS_PHRASES_SQL = f"""WITH {_TOKENS_SQL},
+placed AS (
+  SELECT corpus, line_no, word, row_number() OVER (PARTITION BY corpus, line_no ORDER BY i) AS pos
+  FROM raw_tokens JOIN usable USING (corpus)
+  WHERE word <> '' AND (first_empty_line_no IS NULL OR line_no < first_empty_line_no)),
+pairs AS (
+  SELECT a.corpus, a.word AS first_word, b.word AS second_word, count(*) AS n
+  FROM placed a JOIN placed b ON a.corpus = b.corpus AND a.line_no = b.line_no AND b.pos = a.pos + 1
+  WHERE a.word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+    AND b.word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL) GROUP BY ALL),
+totals AS (
+  SELECT *, sum(n) OVER (PARTITION BY corpus, first_word)::DOUBLE AS r,
+         sum(n) OVER (PARTITION BY corpus, second_word)::DOUBLE AS c, sum(n) OVER (PARTITION BY corpus)::DOUBLE AS t
+  FROM pairs),
+scored AS (
+  SELECT *, 2 * (n * ln(n / (r * c / t)) + CASE WHEN r > n THEN (r - n) * ln((r - n) / (r * (t - c) / t)) ELSE 0 END
+                 + CASE WHEN c > n THEN (c - n) * ln((c - n) / ((t - r) * c / t)) ELSE 0 END
+                 + CASE WHEN t - r - c + n > 0
+                        THEN (t - r - c + n) * ln((t - r - c + n) / ((t - r) * (t - c) / t)) ELSE 0 END) AS score
+  FROM totals WHERE n * t > r * c),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY corpus ORDER BY round(score, 7) DESC, first_word, second_word) AS rank FROM scored)
+SELECT corpus, rank::INT AS rank, first_word, second_word, n::BIGINT AS n, score FROM ranked WHERE rank <= 20"""
+
 SEED_DRAWS_SQL = f"WITH {_TOKENS_SQL} SELECT request_id, draw_id, line_no FROM draws"
 
 SAMPLED_LINES_SQL = f"""WITH {_TOKENS_SQL}
@@ -338,5 +395,10 @@ WHERE s.rank <= 20 GROUP BY ALL"""
 
 WORD_COUNT_STREAM_SQL = f"WITH {_TOKENS_SQL} SELECT corpus, word, count(*)::BIGINT AS n FROM tokens GROUP BY ALL"
 
+TEXT_LINE_INDEX_SQL = """
+SELECT corpus, line_no, (sum(strlen(line) + 1) OVER (PARTITION BY corpus ORDER BY line_no) - strlen(line) - 1)::BIGINT AS byte_offset,
+       strlen(line)::BIGINT AS n_bytes
+FROM corpus_lines"""
+
 # Corpus files written from corpus_lines and read back give corpus_lines itself.
 CORPUS_LINE_SCAN_SQL = "SELECT corpus, line_no, line FROM corpus_lines"

@@ -11,6 +11,7 @@ CASES = [
     (W.corpus_word_counts, W.CORPUS_WORD_COUNTS_SQL),
     (W.corpus_top_words, W.CORPUS_TOP_WORDS_SQL),
     (W.corpus_distinctive_words, W.CORPUS_DISTINCTIVE_WORDS_SQL),
+    (W.corpus_phrases, W.CORPUS_PHRASES_SQL),
     (W.seed_draws, W.SEED_DRAWS_SQL),
     (W.sampled_lines, W.SAMPLED_LINES_SQL),
     (W.sampled_word_counts, W.SAMPLED_WORD_COUNTS_SQL),
