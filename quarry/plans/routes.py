@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from quarry.operators import graph as G
 from quarry.operators.asof import asof_max
 from quarry.operators.names import closest_names
-from quarry.operators.networks import network_distances
+from quarry.operators.networks import network_distances, updated_distances
 from quarry.session import work_path
-from quarry.sources.tables import ensure_table, load, replace_table
+from quarry.sources.tables import ensure_table, load, replace_table, scan_table
 
 DISTANCE_SCHEMA = "source STRING, destination STRING, distance BIGINT"
 MERGED_SCHEMA = (
@@ -214,6 +214,19 @@ def store_network_distances(spark: SparkSession, edges: DataFrame, starts: DataF
     return spark.read.parquet(table_path)
 
 
+def refresh_network_distances(
+    spark: SparkSession, before: DataFrame, after: DataFrame, starts: DataFrame, table_path: str
+) -> DataFrame:
+    """Bring a table of :func:`store_network_distances` up to date after an edit of its edges.
+
+    ``before`` and ``after`` are the edge tables around the edit. Only the places whose distances it can
+    change are searched from again; the table is replaced in one write.
+    """
+    rows = updated_distances(scan_table(spark, table_path), before, after, starts)
+    replace_table(rows, table_path, ["graph", "source", "destination"])
+    return spark.read.parquet(table_path)
+
+
 def refresh_named_tables(spark: SparkSession, requests: DataFrame, table_name: Column, folder: str) -> DataFrame:
     """Replay requests into named distance tables under ``folder``; returns all tables' rows.
 

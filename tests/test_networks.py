@@ -58,3 +58,23 @@ def test_a_long_route_is_followed_to_its_end_and_stored(spark, scratch_dir, monk
     assert {(r.destination, r.distance) for r in table.collect()} == {(str(k), k) for k in range(12)}
     empty = networks.network_distances(spark.createDataFrame([], EDGES), starts)
     assert empty.count() == 0
+
+
+def test_edits_are_followed_from_affected_starts_only(spark):
+    chance, names = random.Random(5), [str(k) for k in range(0, 60, 4)] + ["new", "nowhere"]
+    starts = spark.createDataFrame([(s,) for s in names], "place string")
+    table = lambda edges: spark.createDataFrame(edges, EDGES)
+    edges = sorted({e for e in random_edges(3) if None not in e})
+    closing = [e for e in edges if chance.random() < 0.04 or e[0] == "c"]
+    opening = [(g, str(chance.randrange(60)), str(chance.randrange(60))) for g in "ab"] + [("b", "new", "8"), ("d", "4", "4")]
+    left = [e for e in edges if e not in closing]
+    for after, exact in ((edges + opening, True), (left, True), (left + opening, False), (edges + edges[:3], True)):
+        old, new = searched(edges, set(names)), searched(after, set(names))
+        known = spark.createDataFrame(sorted(old), "graph string, source string, destination string, distance long")
+        changed = {row[:2] for row in old ^ new}
+        found = {tuple(r) for r in networks.affected_starts(known, table(edges), table(after), starts).collect()}
+        assert found == changed if exact else changed <= found
+        assert len(found) < len({row[:2] for row in old | new})
+        if not exact:
+            rows = [tuple(r) for r in networks.updated_distances(known, table(edges), table(after), starts).collect()]
+            assert len(rows) == len(new) and set(rows) == new
