@@ -117,3 +117,18 @@ def test_word_order_counts(spark, make_docs, invented):
     found = {r.doc_id: r for r in rows}
     assert found[1000].base_score == pytest.approx(found[1001].base_score)
     assert found[1000].score > found[1001].score + 40
+
+
+def test_word_chances_are_averaged_over_seatings(spark, monkeypatch):
+    # Equal contexts have equal chances; those of a single random seating lie further apart.
+    rows = spark.range(800).selectExpr("id as last", "explode(array(0L, 1L)) as dish").selectExpr("last", "dish", "12 - 4 * dish as n")
+    base = spark.createDataFrame([(0, 0.3), (1, 0.3)], "dish long, prior double")
+
+    def spread():
+        found = language_model.served(rows, ["last"], base).where("dish = 0").collect()
+        assert len(found) == 800 and all(0 < r.prior < 1 for r in found)
+        return np.std([r.prior for r in found])
+
+    averaged = spread()
+    monkeypatch.setattr(language_model, "WORD_SWEEPS", language_model.WORD_BURN_IN + 1)
+    assert 0 < averaged < 0.7 * spread()
