@@ -1,7 +1,9 @@
 """Seeded draws: hashed draws and Python's string-seeded generator."""
 
 import random
+from collections import Counter
 
+from quarry.functions.draws import generated_lines, hashed_lines
 from quarry.operators import sampling
 
 
@@ -62,3 +64,24 @@ def test_top_words_for_one_seed_match_the_request_job(spark, sf001, scratch_dir)
     assert sorted((r.rank, r.word, r.n) for r in top) == sorted((r.rank, r.word, r.n) for r in batch)
     written = [r.value for r in spark.read.text(out).collect()]
     assert written == [w for _, w, _ in sorted((r.rank, r.word, r.n) for r in top)]
+
+
+def _counted(spark, requests, most=None, draw=hashed_lines):
+    lines = [("c", i, ["b", "a", f"w{i}"] if i else []) for i in range(7)]
+    lines = spark.createDataFrame(lines, "corpus string, line_no long, words array<string>")
+    rows = sampling.sampled_words(requests, lines, _usable(spark, 7), draw, most).collect()
+    return {(r.request_id, r.word): (r.n, r.total) for r in rows}
+
+
+def _expected(drawn):
+    counts = Counter(w for i in drawn if i for w in ("a", "b", f"w{i}"))
+    return {w: (n, sum(counts.values())) for w, n in counts.items()}
+
+
+def test_words_are_weighted_by_their_draws(spark):
+    requests = _requests(spark, ["x", "y", None])
+    draws = sampling.seed_draws(requests, _usable(spark, 7)).collect()
+    want = {(i, w): n for i in (0, 1) for w, n in _expected([r.line_no for r in draws if r.request_id == i]).items()}
+    assert _counted(spark, requests) == want
+    first = _counted(spark, requests, most=1)
+    assert first == {k: n for k, n in want.items() if k[1] == "a"}
