@@ -85,3 +85,8 @@ def test_words_are_weighted_by_their_draws(spark):
     assert _counted(spark, requests) == want
     first = _counted(spark, requests, most=1)
     assert first == {k: n for k, n in want.items() if k[1] == "a"}
+
+
+def test_generated_draws_count_words(spark):
+    want = _expected(generated_lines("x", 7))
+    assert _counted(spark, _requests(spark, ["x"]), draw=generated_lines) == {(0, w): n for w, n in want.items()}
