@@ -87,6 +87,12 @@ def test_words_are_weighted_by_their_draws(spark):
     assert first == {k: n for k, n in want.items() if k[1] == "a"}
 
 
+def test_requests_with_one_id_are_counted_together(spark):
+    requests = _requests(spark, ["x", "y"]).selectExpr("0L as request_id", "user_id", "corpus")
+    want = _expected([*hashed_lines("x", 7), *hashed_lines("y", 7)])
+    assert _counted(spark, requests, most=1) == {(0, w): n for w, n in want.items()}
+
+
 def test_generated_draws_count_words(spark):
     want = _expected(generated_lines("x", 7))
     assert _counted(spark, _requests(spark, ["x"]), draw=generated_lines) == {(0, w): n for w, n in want.items()}
