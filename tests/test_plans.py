@@ -50,3 +50,9 @@ def test_line_bound_of_sampling_reaches_the_scan(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "LessThan(line_no,50000)" in plan
+
+
+def test_draws_are_made_beside_the_lines(spark, sf001):
+    for job in (W.sampled_top_words_accuracy,):
+        plan = plan_of(job(spark, sf001))
+        assert "CoGroup" in plan and "md5" not in plan
