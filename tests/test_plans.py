@@ -53,6 +53,6 @@ def test_line_bound_of_sampling_reaches_the_scan(spark, sf001):
 
 
 def test_draws_are_made_beside_the_lines(spark, sf001):
-    for job in (W.sampled_top_words_accuracy, W.sampled_word_counts):
+    for job in (W.sampled_top_words_accuracy, W.sampled_word_counts, W.sampled_lines):
         plan = plan_of(job(spark, sf001))
         assert "CoGroup" in plan and "md5" not in plan
