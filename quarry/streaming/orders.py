@@ -15,12 +15,13 @@ def start_order_filter(
     watch_dir: str,
     out_dir: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    batch_bytes: int = 256 << 20,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Filter every export file arriving under ``watch_dir`` into CSV under ``out_dir``.
 
-    Each file is read whole within one micro-batch (the source schema is one text line),
+    A micro-batch takes the files that wait, up to ``batch_bytes`` and at least one, so many small
+    exports need few batches. Each file is read whole within one of them (the source schema is one text line),
     its lines numbered, typed with its own header and filtered like the batch job. Kept
     rows go to ``out_dir/batch_id=N``; a replayed batch rewrites its own folder, and the
     checkpoint records which files were consumed, so nothing is lost or written twice.
@@ -29,7 +30,7 @@ def start_order_filter(
         spark.readStream.schema("value STRING")
         .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .text(watch_dir)
     )
 

@@ -5,6 +5,7 @@ import json
 import os
 
 from quarry.operators import registers as RG
+from quarry.streaming import orders as SO
 from quarry.streaming import registers as SR
 from quarry.streaming import routes as ST
 from quarry.streaming.common import run
@@ -134,3 +135,15 @@ def test_word_count_stream_totals_after_restart(spark, scratch_dir):
     got = {(r.corpus, r.word): r.n for r in spark.read.parquet(table).collect()}
     once = {("c1", w): 1 for w in ("dog", "e", "mail", "host", "org")}
     assert got == {("c1", "cat"): 3, ("c2", "strasse"): 3, **once}
+
+
+def test_waiting_exports_are_filtered_in_one_batch(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "waiting-exports")
+    os.makedirs(f"{root}/in")
+    names = "OrderID,CustomerID,ProductName,Category,Price,OrderDate,Quantity,City,PaymentMethod,OrderStatus"
+    for k in range(3):
+        with open(f"{root}/in/{k}.csv", "w") as f:
+            f.write(f"{names}\n{k},1,P,Electronics,400.0,2026-02-01,1,C,PayPal,Shipped\n{k},1,P,Books,400.0,2026-02-01,1,C,PayPal,Shipped\n")
+    run(SO.start_order_filter(spark, f"{root}/in", f"{root}/out", f"{root}/ck"))
+    assert sorted(r.OrderID for r in SO.read_filtered(spark, f"{root}/out").collect()) == [0, 1, 2]
+    assert [n for n in os.listdir(f"{root}/out") if n.startswith("batch_id=")] == ["batch_id=0"]
