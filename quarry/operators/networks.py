@@ -18,6 +18,8 @@ from quarry.sources.tables import MAX_BROADCAST_ROWS, broadcast_if_small
 REACHED = ["graph", "source", "destination"]
 # Results of so many rounds are read side by side before they are stored as one.
 ROUNDS_APART = 16
+# Reached places that a task compares or stores together, about 50 MB in memory.
+ROWS_TOGETHER = 500_000
 
 
 def stored_and_counted(df: DataFrame) -> tuple[DataFrame, int]:
@@ -31,6 +33,26 @@ def stored_and_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return (F.broadcast(stored) if count <= MAX_BROADCAST_ROWS else stored), count
 
 
+def dealt(reached: list[DataFrame], rows: int) -> DataFrame:
+    """The results of all rounds as one table, in parts that keep their size as ``rows`` grow."""
+    whole = reduce(DataFrame.unionByName, reached)
+    cores = whole.sparkSession.sparkContext.defaultParallelism
+    return whole.repartition(max(cores, -(-rows // ROWS_TOGETHER)), *REACHED)
+
+
+def first_reached(found: DataFrame, count: int, reached: list[DataFrame], rows: int) -> DataFrame:
+    """The ``count`` rows of ``found`` that are in none of the ``rows`` rows of earlier rounds.
+
+    Few found places are broadcast to the earlier results. Many are dealt out with them: joined to each
+    round on its own, they would meet all rounds in the same tasks.
+    """
+    if count > MAX_BROADCAST_ROWS:
+        return dealt([found], rows + count).join(dealt([x.select(*REACHED) for x in reached], rows + count), REACHED, "left_anti")
+    earlier = reduce(DataFrame.unionByName, reached)
+    known, _ = stored_and_counted(earlier.join(found, REACHED, "left_semi").select(*REACHED))
+    return found.join(known, REACHED, "left_anti")
+
+
 def distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.select("graph", "src", "dst").dropna().distinct().checkpoint()
 
@@ -54,18 +76,17 @@ def network_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     newest, count = stored_and_counted(
         begun.select("graph", F.col("place").alias("source"), F.col("place").alias("destination"), F.lit(0).cast("bigint").alias("distance"))
     )
-    reached, distance = [newest], 0
+    reached, rows, distance = [newest], count, 0
     while count:
         distance += 1
         onward = arcs.join(newest.withColumnRenamed("destination", "src"), ["graph", "src"])
-        found, _ = stored_and_counted(onward.select("graph", "source", F.col("dst").alias("destination")).distinct())
-        earlier = reduce(DataFrame.unionByName, reached)
-        known, _ = stored_and_counted(earlier.join(found, REACHED, "left_semi").select(*REACHED))
-        further = found.join(known, REACHED, "left_anti").withColumn("distance", F.lit(distance).cast("bigint"))
-        newest, count = stored_and_counted(further)
+        found, candidates = stored_and_counted(onward.select("graph", "source", F.col("dst").alias("destination")).distinct())
+        further = first_reached(found, candidates, reached, rows)
+        newest, count = stored_and_counted(further.withColumn("distance", F.lit(distance).cast("bigint")))
         reached.append(newest)
+        rows += count
         if len(reached) > ROUNDS_APART:
-            reached = [reduce(DataFrame.unionByName, reached).repartition(*REACHED).checkpoint()]
+            reached = [dealt(reached, rows).checkpoint()]
     return reduce(DataFrame.unionByName, reached)
 
 

@@ -3,6 +3,8 @@
 import random
 from collections import deque
 
+from pyspark.sql import functions as F
+
 from quarry.operators import networks
 from quarry.plans.routes import store_network_distances
 
@@ -49,6 +51,16 @@ def test_distances_equal_a_search_in_memory(spark, monkeypatch):
         assert len(got) == len(set(got)) and set(got) == searched(edges, starts)
 
 
+def test_many_found_places_meet_all_rounds_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(networks, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(networks, "ROWS_TOGETHER", 20)
+    places = lambda first, end: spark.range(first, end).selectExpr("'a' graph", "'0' source", "cast(id as string) destination")
+    rounds = [places(k * 20, k * 20 + 20).withColumn("distance", F.lit(k)).checkpoint() for k in range(10)]
+    further = networks.first_reached(places(150, 250).checkpoint(), 100, rounds, 200)
+    assert {int(r.destination) for r in further.collect()} == set(range(200, 250))
+    assert further.rdd.getNumPartitions() == 15
+
+
 def test_a_long_route_is_followed_to_its_end_and_stored(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(networks, "ROUNDS_APART", 4)
     edges = [("line", str(k), str(k + 1)) for k in range(11)]
