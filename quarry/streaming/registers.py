@@ -10,7 +10,7 @@ from quarry.operators import registers as RG
 from quarry.operators.asof import asof_max
 from quarry.session import child_names, path_exists
 from quarry.sources.tables import broadcast_if_small, merge_into_buckets
-from quarry.streaming.common import batch_folder, earlier_batches, trigger_options
+from quarry.streaming.common import batch_folder, earlier_batches, state_on_disk, trigger_options
 
 UPDATE_SCHEMA = (
     "update_id BIGINT, key STRING, seq BIGINT, sent_at TIMESTAMP_NTZ, "
@@ -50,8 +50,9 @@ def start_registers(
     updates = spark.readStream.schema(UPDATE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(updates_dir)
     # The time of a batch, which stays the same when the batch is repeated.
     first = lambda name, held=None: F.min("batch" if held is None else F.when(held.isNotNull(), F.col("batch"))).alias(name)
+    # Dealt out by write before payloads are read, as a batch can be one large file.
     merged = RG.distinct_updates(
-        updates.withColumn("batch", F.current_timestamp()),
+        updates.repartition("update_id").withColumn("batch", F.current_timestamp()),
         first("seen"),
         first("with_key", F.col("key")),
         first("with_payload", F.col("payload")),
@@ -65,13 +66,14 @@ def start_registers(
         new.write.mode("overwrite").parquet(batch_folder(acks_dir, batch_id))
         merge_latest(spark, RG.latest_values(acks), table_path)
 
-    return (
-        outcomes.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_options(available_now))
-        .start()
-    )
+    with state_on_disk(spark):  # a row for every write ever received
+        return (
+            outcomes.writeStream.outputMode("update")
+            .foreachBatch(apply)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger_options(available_now))
+            .start()
+        )
 
 
 def acknowledgements(spark: SparkSession, acks_dir: str) -> DataFrame:

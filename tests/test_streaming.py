@@ -147,3 +147,33 @@ def test_waiting_exports_are_filtered_in_one_batch(spark, scratch_dir):
     run(SO.start_order_filter(spark, f"{root}/in", f"{root}/out", f"{root}/ck"))
     assert sorted(r.OrderID for r in SO.read_filtered(spark, f"{root}/out").collect()) == [0, 1, 2]
     assert [n for n in os.listdir(f"{root}/out") if n.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def one_file_of_updates(spark, folder):
+    """40 accepted writes in a single file, made up for the test."""
+    write_updates(spark, folder, [(i, f"k{i % 3}", i, i, json.dumps({"num": i})) for i in range(1, 41)])
+
+
+def test_payloads_of_one_large_file_are_read_by_many_tasks(spark, scratch_dir, capsys):
+    root = os.path.join(scratch_dir, "register-one-file")
+    src, table, acks, ck = (os.path.join(root, n) for n in ("src", "table", "acks", "ck"))
+    one_file_of_updates(spark, f"{src}/c0")
+    query = run(SR.start_registers(spark, f"{src}/*", table, acks, ck))
+    query.explain()
+    # Read from the bottom: rows are dealt out before their payloads are parsed.
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(update_id") == 1
+    assert plan.rindex("Exchange hashpartitioning(update_id") > plan.rindex("Aggregate(")
+    assert {r.key: r.num for r in spark.read.parquet(table).collect()} == {"k0": 39, "k1": 40, "k2": 38}
+
+
+def test_register_state_is_kept_on_disk_and_settings_stay(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "register-state")
+    src, table, acks, ck = (os.path.join(root, n) for n in ("src", "table", "acks", "ck"))
+    one_file_of_updates(spark, f"{src}/c0")
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    query = run(SR.start_registers(spark, f"{src}/*", table, acks, ck))
+    state = [p["stateOperators"][0] for p in query.recentProgress if p["stateOperators"]]
+    assert any(name.startswith("rocksdb") for name in state[0]["customMetrics"])
+    assert spark.conf.get(provider) == before
