@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.operators import registers as RG
 from quarry.operators.asof import asof_max
 from quarry.session import child_names, path_exists
-from quarry.sources.tables import broadcast_if_small, merge_into_buckets
+from quarry.sources.tables import broadcast_if_small, merge_into_buckets, spread
 from quarry.streaming.common import batch_folder, earlier_batches, state_on_disk, trigger_options
 
 UPDATE_SCHEMA = (
@@ -152,7 +152,7 @@ def start_register_reads(
         return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint()
+        batch = spread(batch).checkpoint()  # a batch can be one large file
         ups = batch.where(F.col("_kind") == "u").drop("_kind", "read_id", "read_at")
         incomplete = left_by_last_batch(incomplete_dir, batch_id, UPDATE_SCHEMA)
         copies = incomplete.unionByName(ups)

@@ -177,3 +177,21 @@ def test_register_state_is_kept_on_disk_and_settings_stay(spark, scratch_dir):
     state = [p["stateOperators"][0] for p in query.recentProgress if p["stateOperators"]]
     assert any(name.startswith("rocksdb") for name in state[0]["customMetrics"])
     assert spark.conf.get(provider) == before
+
+
+def test_reads_stream_spreads_a_batch_of_one_file(spark, scratch_dir, monkeypatch):
+    root = os.path.join(scratch_dir, "reads-one-file")
+    usrc, rsrc, work, out, ck = (os.path.join(root, n) for n in ("updates", "reads", "work", "out", "ck"))
+    one_file_of_updates(spark, f"{usrc}/c0")
+    spark.createDataFrame([(1, "k1", dt.datetime(2100, 1, 1))], SR.READ_SCHEMA).write.parquet(f"{rsrc}/c0")
+    parts, distinct_updates = [], RG.distinct_updates
+
+    def spied(updates, *more):
+        parts.append(updates.selectExpr("spark_partition_id()").distinct().count())
+        return distinct_updates(updates, *more)
+
+    monkeypatch.setattr(RG, "distinct_updates", spied)
+    run(SR.start_register_reads(spark, f"{usrc}/*", f"{rsrc}/*", work, out, ck))
+    SR.drain_reads(spark, work, out)
+    assert max(parts) > 1
+    assert [tuple(r) for r in SR.read_answers(spark, out).collect()] == [(1, 40)]
